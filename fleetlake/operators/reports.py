@@ -23,6 +23,17 @@ def hours_between(start, end) -> F.Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / _MICROS_PER_HOUR
 
 
+def round_half_away(x, places: int) -> F.Column:
+    """Round half away from zero at the decimal value the mean stands for.
+
+    The mean of decimal readings is computed in binary floating point, so an
+    exact midpoint such as 85.025 may arrive as 85.02499999; rounding its
+    six-place decimal form restores the midpoint before rounding.
+    """
+    exact = F.round(x.try_cast("decimal(38,6)"), places).cast("double")
+    return F.coalesce(exact, F.round(x, places))
+
+
 # ---- checks over the daily fact -------------------------------------------------
 
 def hot_days(daily: DataFrame, threshold: float = 90.0, n: int = 10) -> DataFrame:
@@ -89,8 +100,9 @@ def orphan_readings(curated: DataFrame, vehicles: DataFrame) -> DataFrame:
 def vehicle_temp_speed(wide: DataFrame) -> DataFrame:
     """Mean engine temperature (2 places) and top speed per vehicle, hottest first."""
     return (wide.groupBy("vehicle_id")
-            .agg(F.round(F.avg("engine_temp_c"), 2).alias("avg_temp"),
-                 F.max("speed_kmph").alias("max_speed"))
+            .agg(F.avg("engine_temp_c").alias("_mean"), F.max("speed_kmph").alias("max_speed"))
+            .select("vehicle_id", round_half_away(F.col("_mean"), 2).alias("avg_temp"),
+                    "max_speed")
             .orderBy(F.col("avg_temp").desc()))
 
 

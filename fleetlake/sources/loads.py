@@ -101,8 +101,9 @@ def new_files(stage_lines: DataFrame, telemetry_lines: DataFrame,
               load_history: DataFrame) -> DataFrame:
     """Feed files that the load history has not recorded for their target."""
     loaded = load_history.select(F.col("path").alias("file_path"), "target").distinct()
-    return feed_files(stage_lines, telemetry_lines).join(
-        loaded, ["file_path", "target"], "left_anti")
+    return (feed_files(stage_lines, telemetry_lines)
+            .join(loaded, ["file_path", "target"], "left_anti")
+            .select("target", "file_path", "arrived_ts"))
 
 
 def recent_runs(load_history: DataFrame, n: int = 20) -> DataFrame:
