@@ -332,3 +332,105 @@ def depot_daily_summary(spark, tables_dir) -> DataFrame:
 def vehicle_health_scorecard(spark, tables_dir) -> DataFrame:
     m = model(spark, tables_dir)
     return rp.vehicle_health_scorecard(m.vehicles, m.fct_telemetry_daily, m.fct_maintenance)
+
+
+# ---- standing jobs, run to completion over the tables ------------------------------
+# Each run keeps its tables in a new folder under the session's checkpoint
+# folder.  The streams use an available-now trigger here; in production the
+# same start_* functions run with their five-minute (or one-minute) triggers.
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _store(spark: SparkSession, name: str):
+    from fleetlake.session import work_dir
+    from fleetlake.storage import TableStore
+    return TableStore(spark, work_dir(spark, name))
+
+
+def _bulk_land(store, spark, tables_dir, targets, load_ts=None):
+    """Land every file of the given feeds, each file stamped with its arrival."""
+    from fleetlake.sources import landing
+    for target in targets:
+        lines = (telemetry_lines(spark, tables_dir) if target == stage.TELEMETRY_TARGET
+                 else stage_lines(spark, tables_dir))
+        landing.land(store, lines, target, batch="bulk-000000001", load_id=1, load_ts=load_ts)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _ckpt(store, name: str) -> str:
+    return f"{store.root}/_checkpoints/{name}"
+
+
+def telemetry_incremental(spark, tables_dir) -> DataFrame:
+    """Curated readings after the five-minute job has consumed every landed document."""
+    from fleetlake.streaming import incremental, tables
+    store = _store(spark, "telemetry-incremental")
+    _bulk_land(store, spark, tables_dir, [stage.TELEMETRY_TARGET])
+    _run(incremental.start_telemetry_incremental(
+        spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
+    return tables.read_telemetry(store)
+
+
+def maintenance_incremental(spark, tables_dir) -> DataFrame:
+    """Curated work orders after the five-minute job has consumed every landed row."""
+    from fleetlake.streaming import incremental, tables
+    store = _store(spark, "maintenance-incremental")
+    _bulk_land(store, spark, tables_dir, [stage.MAINTENANCE_TARGET])
+    _run(incremental.start_maintenance_incremental(
+        spark, store, _ckpt(store, "maintenance"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
+    return tables.read_maintenance(store)
+
+
+def vehicles_incremental(spark, tables_dir) -> DataFrame:
+    """Curated vehicles after the five-minute upsert job has consumed every landed row."""
+    from fleetlake.streaming import incremental, tables
+    store = _store(spark, "vehicles-incremental")
+    _bulk_land(store, spark, tables_dir, [stage.VEHICLES_TARGET])
+    _run(incremental.start_vehicles_incremental(
+        spark, store, _ckpt(store, "vehicles"), trigger=AVAILABLE_NOW, max_files_per_trigger=1))
+    return tables.read_vehicles(store)
+
+
+def telemetry_daily_stream(spark, tables_dir) -> DataFrame:
+    """The streamed daily rollup after every curated reading has been consumed."""
+    from fleetlake.streaming import incremental, rollups, tables
+    store = _store(spark, "telemetry-daily")
+    _bulk_land(store, spark, tables_dir, [stage.TELEMETRY_TARGET])
+    _run(incremental.start_telemetry_incremental(
+        spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
+    _run(rollups.start_daily_rollup(spark, store, _ckpt(store, "daily"), trigger=AVAILABLE_NOW,
+                                    max_files_per_trigger=1))
+    return tables.read_daily(store)
+
+
+def active_alerts_stream(spark, tables_dir) -> DataFrame:
+    """The streamed active alerts after all readings and vehicle upserts are consumed."""
+    from fleetlake.streaming import incremental, rollups, tables
+    store = _store(spark, "active-alerts")
+    _bulk_land(store, spark, tables_dir, [stage.VEHICLES_TARGET, stage.TELEMETRY_TARGET])
+    _run(incremental.start_vehicles_incremental(
+        spark, store, _ckpt(store, "vehicles"), trigger=AVAILABLE_NOW, max_files_per_trigger=1))
+    _run(incremental.start_telemetry_incremental(
+        spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
+    _run(rollups.start_active_alerts(spark, store, _ckpt(store, "alerts"), trigger=AVAILABLE_NOW,
+                                     max_files_per_trigger=1))
+    return tables.read_active_alerts(store)
+
+
+def fleet_refresh(spark, tables_dir, role: str | None = DEFAULT_ROLE) -> DataFrame:
+    """Refresh from empty tables, then refresh again with no new files.
+
+    The second refresh changes nothing and returns the same alerts.
+    """
+    from fleetlake.plans.refresh import refresh
+    store = _store(spark, "refresh")
+    stage_df, tel_df = stage_lines(spark, tables_dir), telemetry_lines(spark, tables_dir)
+    refresh(store, stage_df, tel_df, load_ts=latest_arrival(stage_df.unionByName(tel_df)),
+            role=role)
+    return refresh(store, stage_df, tel_df, role=role)

@@ -519,6 +519,15 @@ FROM vehicles v WHERE v.vehicle_id IS NOT NULL
 """)
 
 
+# Standing jobs end in the same tables as their batch counterparts.
+TELEMETRY_INCREMENTAL_SQL = TELEMETRY_BACKFILL_SQL
+MAINTENANCE_INCREMENTAL_SQL = _q("SELECT * FROM maint")
+VEHICLES_INCREMENTAL_SQL = VEHICLE_UPSERT_SQL
+TELEMETRY_DAILY_STREAM_SQL = FCT_TELEMETRY_DAILY_SQL
+ACTIVE_ALERTS_STREAM_SQL = ACTIVE_ALERTS_SQL
+FLEET_REFRESH_SQL = ACTIVE_ALERTS_SQL
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake import schemas
 from fleetlake.functions import json_fields as J
@@ -102,3 +103,64 @@ def fct_telemetry_daily(curated: DataFrame) -> DataFrame:
     """
     return (curated.groupBy("vehicle_id", F.to_date("event_ts").alias("event_date"))
             .agg(*daily_measures()))
+
+
+# ---- incremental daily rollup ---------------------------------------------------
+# The daily fact is kept current by merging mergeable partial aggregates
+# (sums, counts, extremes) rather than recomputing it from every reading.
+
+PARTIAL_KEYS = ["vehicle_id", "event_date"]
+
+
+def daily_partials(curated: DataFrame) -> DataFrame:
+    """Mergeable per vehicle-day aggregates of a set of curated readings."""
+    return (curated.groupBy("vehicle_id", F.to_date("event_ts").alias("event_date"))
+            .agg(F.sum("speed_kmph").alias("speed_sum"), F.count("speed_kmph").alias("speed_n"),
+                 F.max("speed_kmph").alias("speed_max"),
+                 F.sum("engine_temp_c").alias("temp_sum"), F.count("engine_temp_c").alias("temp_n"),
+                 F.max("engine_temp_c").alias("temp_max"),
+                 F.sum("fuel_pct").alias("fuel_sum"), F.count("fuel_pct").alias("fuel_n"),
+                 F.min("fuel_pct").alias("fuel_min"),
+                 F.count_if(F.col("harsh_braking")).alias("harsh_braking_events"),
+                 F.count_if(high_temp(F.col("engine_temp_c"))).alias("high_temp_events")))
+
+
+def merge_partials(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine two partial rollups; NULL keys group together as in the fact."""
+    both = current.unionByName(new)
+    return (both.groupBy(*PARTIAL_KEYS)
+            .agg(F.sum("speed_sum").alias("speed_sum"), F.sum("speed_n").alias("speed_n"),
+                 F.max("speed_max").alias("speed_max"),
+                 F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n"),
+                 F.max("temp_max").alias("temp_max"),
+                 F.sum("fuel_sum").alias("fuel_sum"), F.sum("fuel_n").alias("fuel_n"),
+                 F.min("fuel_min").alias("fuel_min"),
+                 F.sum("harsh_braking_events").alias("harsh_braking_events"),
+                 F.sum("high_temp_events").alias("high_temp_events")))
+
+
+def daily_from_partials(partials: DataFrame) -> DataFrame:
+    """The daily fact from a partial rollup."""
+    def mean(s, n):
+        return F.when(F.col(n) > 0, F.col(s) / F.col(n))
+    return partials.select(
+        "vehicle_id", "event_date", mean("speed_sum", "speed_n").alias("avg_speed_kmph"),
+        F.col("speed_max").alias("max_speed_kmph"),
+        mean("temp_sum", "temp_n").alias("avg_engine_temp_c"),
+        F.col("temp_max").alias("max_engine_temp_c"),
+        mean("fuel_sum", "fuel_n").alias("avg_fuel_pct"), F.col("fuel_min").alias("min_fuel_pct"),
+        F.col("harsh_braking_events").cast("bigint").alias("harsh_braking_events"),
+        F.col("high_temp_events").cast("bigint").alias("high_temp_events"))
+
+
+PARTIALS_SCHEMA = T.StructType([
+    T.StructField("vehicle_id", T.StringType()), T.StructField("event_date", T.DateType()),
+    T.StructField("speed_sum", T.DoubleType()), T.StructField("speed_n", T.LongType()),
+    T.StructField("speed_max", T.DoubleType()),
+    T.StructField("temp_sum", T.DoubleType()), T.StructField("temp_n", T.LongType()),
+    T.StructField("temp_max", T.DoubleType()),
+    T.StructField("fuel_sum", T.DoubleType()), T.StructField("fuel_n", T.LongType()),
+    T.StructField("fuel_min", T.DoubleType()),
+    T.StructField("harsh_braking_events", T.LongType()),
+    T.StructField("high_temp_events", T.LongType()),
+])

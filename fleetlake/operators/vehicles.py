@@ -41,15 +41,18 @@ def vehicle_upsert(landed: DataFrame) -> DataFrame:
 
 
 def apply_upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert one batch of landed rows into the current curated table.
+    """Upsert one batch of landed rows into a curated table that keeps order.
 
-    Matched keys take the batch's last row, new keys are inserted and
-    nothing is deleted; applying batches in order equals one upsert of all.
+    Both sides carry the arrival order (arrived_ts, file_path, line_no) of
+    each row, and the newest row per key wins.  Matched keys are overwritten,
+    new keys inserted and nothing is deleted; because the order travels with
+    the rows, any split of the landed rows into batches, applied in any
+    order, gives the same table as one upsert of all of them.
     """
-    incoming = vehicle_upsert(batch)
-    keys = incoming.where(F.col("vehicle_id").isNotNull()).select("vehicle_id")
-    kept = current.join(keys, "vehicle_id", "left_anti")
-    return kept.select(*schemas.VEHICLE_COLUMNS).unionByName(incoming)
+    cols = ARRIVAL_ORDER + schemas.VEHICLE_COLUMNS
+    rows = current.select(*cols).unionByName(batch.select(*cols))
+    return latest_per_key(rows, "vehicle_id", ARRIVAL_ORDER,
+                          ARRIVAL_ORDER + VALUE_COLUMNS).select(*cols)
 
 
 def vehicles_as_of(landed: DataFrame, as_of) -> DataFrame:
