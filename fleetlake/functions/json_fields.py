@@ -1,7 +1,9 @@
 """Typing of telemetry JSON fields with variant expressions.
 
-A document is parsed once into a VARIANT; each field is then read by path
-and typed by rules that tolerate the devices' habits:
+A document is parsed once into a VARIANT.  Typing then runs in two steps:
+:func:`field_lookups` reads each field once by path (as JSON text and as a
+string), and :func:`typed_fields` applies the rules below to those values.
+The rules tolerate the devices' habits:
 
 * numbers may be JSON numbers or strings holding a decimal number; anything
   else (``"n/a"``, booleans, objects) is NULL;
@@ -23,37 +25,61 @@ _NUMBER_TEXT = "^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _TIME_TEXT = ("^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]"
               "([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?$")
 
+# (name, JSON path, kind) of the wide reading, in output order.
+READING_FIELDS = [
+    ("vehicle_id", "$.vehicle_id", "string"),
+    ("event_ts", "$.event_ts", "time"),
+    ("timestamp", "$.timestamp", "time"),
+    ("gps_lat", "$.gps.lat", "number"),
+    ("gps_lon", "$.gps.lon", "number"),
+    ("speed_kmph", "$.speed_kmph", "number"),
+    ("engine_temp_c", "$.engine_temp_c", "number"),
+    ("rpm", "$.rpm", "whole"),
+    ("fuel_pct", "$.fuel_pct", "number"),
+    ("coolant_ok", "$.coolant_ok", "boolean"),
+    ("dtc_codes", "$.dtc_codes", "array"),
+    ("harsh_braking", "$.harsh_braking", "boolean"),
+]
+
 
 def field(doc: Column, path: str) -> Column:
     """The variant at a JSON path, NULL when absent."""
     return F.try_variant_get(doc, path, "variant")
 
 
-def _json_text(doc: Column, path: str) -> Column:
-    """The field rendered as JSON text (strings keep their quotes)."""
-    return F.to_json(field(doc, path))
+def has_key(doc: Column, key: str) -> Column:
+    """True when the object has the key, even if its value is JSON null."""
+    return field(doc, f"$.{key}").isNotNull()
 
 
-def string_field(doc: Column, path: str) -> Column:
-    """A JSON string value, exactly as sent; other JSON types give NULL."""
-    return F.when(F.startswith(_json_text(doc, path), F.lit('"')),
-                  F.try_variant_get(doc, path, "string"))
+def field_lookups(doc: Column) -> list[Column]:
+    """One path lookup per value the typing rules need.
 
+    ``_j_<name>`` is the field as JSON text (strings keep their quotes) and
+    ``_s_<name>`` the field cast to text.
+    """
+    out = []
+    for name, path, kind in READING_FIELDS:
+        if kind in ("string", "time", "boolean"):
+            out.append(F.to_json(field(doc, path)).alias(f"_j_{name}"))
+        if kind in ("string", "time", "number", "whole"):
+            out.append(F.try_variant_get(doc, path, "string").alias(f"_s_{name}"))
+        if kind == "array":
+            out.append(F.try_variant_get(doc, path, "array<string>").alias(f"_a_{name}"))
+    return out
 
-def number_field(doc: Column, path: str) -> Column:
-    """A double from a JSON number or a string holding a decimal number."""
-    text = F.try_variant_get(doc, path, "string")
-    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+
+def _string(name: str) -> Column:
+    return F.when(F.startswith(F.col(f"_j_{name}"), F.lit('"')), F.col(f"_s_{name}"))
 
 
-def rounded_long_field(doc: Column, path: str) -> Column:
-    """A number rounded half away from zero to a whole bigint."""
-    return F.round(number_field(doc, path), 0).try_cast("bigint")
+def _number(name: str) -> Column:
+    text = F.col(f"_s_{name}")
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
 
 
-def boolean_field(doc: Column, path: str) -> Column:
-    """JSON true or false; anything else, including the string "true", is NULL."""
-    text = _json_text(doc, path)
+def _boolean(name: str) -> Column:
+    text = F.col(f"_j_{name}")
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
 
 
@@ -65,16 +91,23 @@ def time_text(text: Column) -> Column:
                   F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
 
 
-def time_field(doc: Column, path: str) -> Column:
-    """A timestamp from a JSON string field; numbers and other types give NULL."""
-    return time_text(string_field(doc, path))
-
-
-def string_array_field(doc: Column, path: str) -> Column:
-    """A JSON array as array<string>; [] stays empty, non-arrays give NULL."""
-    return F.try_variant_get(doc, path, "array<string>")
-
-
-def has_key(doc: Column, key: str) -> Column:
-    """True when the object has the key, even if its value is JSON null."""
-    return field(doc, f"$.{key}").isNotNull()
+def typed_fields() -> list[Column]:
+    """The eleven wide reading columns from the lookups of :func:`field_lookups`.
+
+    event_ts comes from key event_ts when that yields a time, else from key
+    timestamp; rpm is rounded half away from zero.
+    """
+    return [
+        _string("vehicle_id").alias("vehicle_id"),
+        F.coalesce(time_text(_string("event_ts")), time_text(_string("timestamp")))
+        .alias("event_ts"),
+        _number("gps_lat").alias("gps_lat"),
+        _number("gps_lon").alias("gps_lon"),
+        _number("speed_kmph").alias("speed_kmph"),
+        _number("engine_temp_c").alias("engine_temp_c"),
+        F.round(_number("rpm"), 0).try_cast("bigint").alias("rpm"),
+        _number("fuel_pct").alias("fuel_pct"),
+        _boolean("coolant_ok").alias("coolant_ok"),
+        F.col("_a_dtc_codes").alias("dtc_codes"),
+        _boolean("harsh_braking").alias("harsh_braking"),
+    ]

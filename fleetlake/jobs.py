@@ -134,9 +134,8 @@ def telemetry_backfill(spark, tables_dir) -> DataFrame:
 def time_key_audit(spark, tables_dir) -> DataFrame:
     m = model(spark, tables_dir)
     docs = (m.telemetry_classified.where(F.col("kind") == feeds.ACCEPTED)
-            .select(F.try_parse_json("data").alias("_doc")))
-    parsed = docs.select("_doc", tel.wide_columns(F.col("_doc"))[1])
-    return rp.time_key_audit(parsed)
+            .select("file_path", "line_no", "_doc"))
+    return rp.time_key_audit(tel.flatten_docs(docs, keep=("_doc",)))
 
 
 def late_readings(spark, tables_dir) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from fleetlake import schemas
 from fleetlake.functions import json_fields as J
+from fleetlake.functions.once import compute_once
 
 # Alert and diagnostic thresholds of the reporting layer.
 HIGH_TEMP_C = 105.0
@@ -19,31 +20,22 @@ LOW_FUEL_PCT = 15.0
 HARSH_BRAKING_EVENTS = 4
 
 
-def wide_columns(doc) -> list:
-    """The eleven typed reading columns of one parsed document."""
-    return [
-        J.string_field(doc, "$.vehicle_id").alias("vehicle_id"),
-        F.coalesce(J.time_field(doc, "$.event_ts"),
-                   J.time_field(doc, "$.timestamp")).alias("event_ts"),
-        J.number_field(doc, "$.gps.lat").alias("gps_lat"),
-        J.number_field(doc, "$.gps.lon").alias("gps_lon"),
-        J.number_field(doc, "$.speed_kmph").alias("speed_kmph"),
-        J.number_field(doc, "$.engine_temp_c").alias("engine_temp_c"),
-        J.rounded_long_field(doc, "$.rpm").alias("rpm"),
-        J.number_field(doc, "$.fuel_pct").alias("fuel_pct"),
-        J.boolean_field(doc, "$.coolant_ok").alias("coolant_ok"),
-        J.string_array_field(doc, "$.dtc_codes").alias("dtc_codes"),
-        J.boolean_field(doc, "$.harsh_braking").alias("harsh_braking"),
-    ]
+def flatten_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed documents (file_path, line_no, `_doc` variant) to wide readings.
+
+    Field lookups are computed once per document; the typing rules then
+    work on those values.  Columns named in `keep` are carried along.
+    """
+    base = ["file_path", "line_no", *keep]
+    looked_up = compute_once(docs, base, J.field_lookups(F.col("_doc")))
+    return looked_up.select("file_path", "line_no", *J.typed_fields(), *keep)
 
 
 def flatten(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Raw landed documents (file_path, line_no, data) to wide readings.
-
-    Extra columns named in `keep` (such as the file's arrival) are carried.
-    """
-    parsed = raw.select("file_path", "line_no", *keep, F.try_parse_json("data").alias("_doc"))
-    return parsed.select("file_path", "line_no", *wide_columns(F.col("_doc")), *keep)
+    """Raw landed documents (file_path, line_no, data) to wide readings."""
+    parsed = compute_once(raw, ["file_path", "line_no", *keep],
+                          [F.try_parse_json("data").alias("_doc")])
+    return flatten_docs(parsed, keep)
 
 
 def curate(wide: DataFrame) -> DataFrame:

@@ -91,8 +91,8 @@ class FleetModel:
     def telemetry_wide(self) -> DataFrame:
         """Wide readings with their file's arrival time carried along."""
         docs = (self.telemetry_classified.where(F.col("kind") == feeds.ACCEPTED)
-                .select("file_path", "line_no", "data", "arrived_ts"))
-        return tel.flatten(docs, keep=("arrived_ts",))
+                .select("file_path", "line_no", "_doc", "arrived_ts"))
+        return tel.flatten_docs(docs, keep=("arrived_ts",))
 
     @cached_property
     def telemetry(self) -> DataFrame:

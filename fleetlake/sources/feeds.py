@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
+from fleetlake.functions.once import compute_once
 from fleetlake.sources import stage
 
 HEADER, BLANK, ACCEPTED, REJECTED = "header", "blank", "accepted", "rejected"
@@ -151,11 +152,14 @@ def classify_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
                     record.alias("record")))
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")),
                                       F.lit(_FIELD_AFTER_COMMA), 1)
-    with_fields = base.withColumn("_fields", F.transform(raw_fields, _unquote))
+    keep = ["file_path", "line_no", "arrived_ts", "record"]
+    with_fields = compute_once(base, keep, [
+        F.transform(raw_fields, _unquote).alias("_fields"),
+        F.col("record").rlike(_WELL_FORMED).alias("_well_formed")])
     fields = F.col("_fields")
     n = len(feed.columns)
     checks = [
-        F.when(~F.col("record").rlike(_WELL_FORMED), F.lit("malformed quoting")),
+        F.when(~F.col("_well_formed"), F.lit("malformed quoting")),
         F.when(F.size(fields) != n,
                F.concat(F.lit(f"expected {n} fields, found "), F.size(fields).cast("string"))),
     ]
@@ -163,27 +167,28 @@ def classify_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
     for i, (name, kind) in enumerate(feed.columns):
         raw = F.get(fields, i)
         value, ok = _typed(raw, kind, feed.date_formats)
-        typed.append((name, value))
+        typed.append(value.alias(name))
         if kind != "string":
             checks.append(F.when(~ok, F.concat(F.lit(f"bad {name}: "), raw)))
-    error = F.coalesce(*checks)
+    checked = compute_once(with_fields, keep, [F.coalesce(*checks).alias("_error"), *typed])
+    error = F.col("_error")
     kind_col = (F.when(F.col("line_no") == 1, F.lit(HEADER))
                 .when(F.col("record").rlike(_BLANK), F.lit(BLANK))
                 .when(error.isNull(), F.lit(ACCEPTED))
                 .otherwise(F.lit(REJECTED)))
-    out = with_fields.select(
+    return checked.select(
         F.lit(feed.target).alias("target"), "file_path", "line_no", "arrived_ts",
         "record", kind_col.alias("kind"),
         F.when(kind_col == REJECTED, error).alias("error"),
-        *[F.when(kind_col == ACCEPTED, v).alias(name) for name, v in typed])
-    return out
+        *[F.when(kind_col == ACCEPTED, F.col(name)).alias(name) for name in feed.names])
 
 
-def is_json_document(line: Column) -> Column:
-    """True when the text is exactly one complete JSON value.
+def closes_its_value(line: Column) -> Column:
+    """True when the trimmed text ends with the character that closes the
+    JSON value it starts (or is one whole scalar).
 
-    The variant parser stops after the first value, so trailing text is
-    caught by checking that the trimmed text closes the value it opens.
+    The variant parser stops after the first value, so this catches
+    trailing text after a parsed document.
     """
     text = F.regexp_replace(line, "^\\s+|\\s+$", "")
     first = F.substring(text, 1, 1)
@@ -193,7 +198,12 @@ def is_json_document(line: Column) -> Column:
               .when(first == '"', (last == '"') & (F.length(text) >= 2))
               .otherwise(text.rlike(
                   "^(?:-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$")))
-    return F.try_parse_json(line).isNotNull() & closes
+    return closes
+
+
+def is_json_document(line: Column) -> Column:
+    """True when the text is exactly one complete JSON value."""
+    return F.try_parse_json(line).isNotNull() & closes_its_value(line)
 
 
 def classify_json_lines(lines: DataFrame, pattern: str = stage.TELEMETRY_PATTERN,
@@ -201,20 +211,26 @@ def classify_json_lines(lines: DataFrame, pattern: str = stage.TELEMETRY_PATTERN
     """Sort telemetry lines into blank, accepted and rejected documents.
 
     Returns ``target, file_path, line_no, arrived_ts, record, kind, error,
-    data``; `data` is the line's text unchanged for accepted documents.
+    data, _doc``; `data` is the line's text unchanged and `_doc` its parsed
+    variant, both set for accepted documents only.  Each line is parsed once.
     """
     record = F.regexp_replace(F.col("line"), "\r$", "")
+    base = (lines.where(stage.matches_pattern(F.col("path"), pattern))
+            .select(F.lit(target).alias("target"), F.col("path").alias("file_path"),
+                    "line_no", "arrived_ts", record.alias("record"), "line"))
+    parsed = compute_once(base, base.columns, [F.try_parse_json("line").alias("_doc")])
     kind_col = (F.when(F.col("line").rlike(_BLANK), F.lit(BLANK))
-                .when(is_json_document(F.col("line")), F.lit(ACCEPTED))
+                .when(F.col("_doc").isNotNull() & closes_its_value(F.col("line")),
+                      F.lit(ACCEPTED))
                 .otherwise(F.lit(REJECTED)))
-    return (lines.where(stage.matches_pattern(F.col("path"), pattern))
-            .select(F.lit(target).alias("target"), F.col("path").alias("file_path"),
-                    "line_no", "arrived_ts", record.alias("record"),
-                    kind_col.alias("kind"), F.col("line"))
-            .select("target", "file_path", "line_no", "arrived_ts", "record", "kind",
-                    F.when(F.col("kind") == REJECTED, F.lit("not a complete JSON value"))
-                    .alias("error"),
-                    F.when(F.col("kind") == ACCEPTED, F.col("line")).alias("data")))
+    kinds = compute_once(parsed, ["target", "file_path", "line_no", "arrived_ts", "record",
+                                  "line", "_doc"], [kind_col.alias("kind")])
+    accepted = F.col("kind") == ACCEPTED
+    return kinds.select(
+        "target", "file_path", "line_no", "arrived_ts", "record", "kind",
+        F.when(F.col("kind") == REJECTED, F.lit("not a complete JSON value")).alias("error"),
+        F.when(accepted, F.col("line")).alias("data"),
+        F.when(accepted, F.col("_doc")).alias("_doc"))
 
 
 def landed_rows(classified: DataFrame, columns: list[str], load_ts) -> DataFrame:

@@ -40,14 +40,28 @@ def matches_pattern(path: Column, pattern: str) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a line table (path, line_no, line, arrived_ts) from Parquet."""
-    df = spark.read.parquet(path)
-    return df.select(
+    """Read a line table (path, line_no, line, arrived_ts) from Parquet.
+
+    Parsing lines costs far more than reading them, so a table that the
+    scan splits into fewer tasks than the cluster has cores (a small file
+    written as one row group, say) is spread round-robin over the cores
+    first.  Large tables already scan in many splits and are left alone.
+    """
+    df = spark.read.parquet(path).select(
         F.col("path").cast("string").alias("path"),
         F.col("line_no").cast("bigint").alias("line_no"),
         F.col("line").cast("string").alias("line"),
         F.col("arrived_ts").cast("timestamp_ntz").alias("arrived_ts"),
     )
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the default parallelism when it has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def files_to_lines(files: DataFrame, root: str | None = None) -> DataFrame:
