@@ -433,3 +433,14 @@ def fleet_refresh(spark, tables_dir, role: str | None = DEFAULT_ROLE) -> DataFra
     refresh(store, stage_df, tel_df, load_ts=latest_arrival(stage_df.unionByName(tel_df)),
             role=role)
     return refresh(store, stage_df, tel_df, role=role)
+
+
+# ---- predictive maintenance -------------------------------------------------------
+
+def maintenance_risk_model(spark, tables_dir) -> DataFrame:
+    """Each known vehicle's risk of an unplanned repair in the week after its latest week."""
+    from fleetlake.operators import risk
+    m = model(spark, tables_dir)
+    features = risk.feature_rows(m.telemetry_wide, m.fct_maintenance).cache()
+    fitted = risk.train(features)
+    return risk.score_latest(fitted, features, m.vehicles)
