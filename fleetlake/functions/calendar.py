@@ -26,3 +26,9 @@ def date_attributes(d: Column) -> list[Column]:
         F.date_format(d, "EEE").alias("day_name"),
         week_start(d).alias("week_start"),
     ]
+
+
+def minutes_before(minutes: int, now: Column | None = None) -> Column:
+    """The zone-less time `minutes` before `now` (default: the query's start)."""
+    start = F.localtimestamp() if now is None else now
+    return F.timestamp_add("MINUTE", F.lit(-minutes), start)

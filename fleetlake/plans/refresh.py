@@ -5,10 +5,11 @@ One call of :func:`refresh` does what the standing pipeline does over time:
 1. find the feed files that the load history does not yet record;
 2. land them (vehicles, maintenance, telemetry), recording rejected lines;
 3. upsert the curated vehicles and append curated readings and work orders;
-4. merge the new readings into the daily rollup and publish the daily fact,
-   the date dimension and the active alerts as new versions, and register
-   dim_vehicle, fct_telemetry, fct_telemetry_daily, fct_maintenance, dim_date
-   and the alerts as temporary views;
+4. merge the new readings into the day-partitioned rollup (only the days
+   they touch are rewritten), publish the date dimension and the active
+   alerts as new versions, and register dim_vehicle, fct_telemetry,
+   fct_telemetry_daily (over the rollup), fct_maintenance, dim_date and the
+   alerts as temporary views;
 5. append one load-history row per landed file.
 
 A refresh with no new files writes nothing and returns the published alerts
@@ -32,7 +33,6 @@ from fleetlake.storage import TableStore
 from fleetlake.streaming import tables
 
 DIM_DATE = "dim_date"
-DAILY_FACT = "fct_telemetry_daily"
 
 
 def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFrame, *,
@@ -68,7 +68,6 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
         tables.TELEMETRY_CURATED, f"{tables.generation_prefix(gen)}{batch}"))
     tables.update_rollup(store, tables.DAILY_ROLLUP, new_readings, load_id)
     daily = tables.read_daily(store)
-    store.write_version(DAILY_FACT, daily, load_id)
     store.write_version(DIM_DATE, dim_date(daily, mt.fct_maintenance(tables.read_maintenance(store))),
                         load_id)
     tables.publish_active_alerts(store, daily, load_id)
@@ -82,9 +81,8 @@ def _register_views(store: TableStore, role: str | None) -> None:
     vh.dim_vehicle(tables.read_vehicles(store), role).createOrReplaceTempView("dim_vehicle")
     tel.fct_telemetry(tables.read_telemetry(store)).createOrReplaceTempView("fct_telemetry")
     mt.fct_maintenance(tables.read_maintenance(store)).createOrReplaceTempView("fct_maintenance")
-    if store.latest_version(DAILY_FACT) is not None:
-        spark.read.parquet(store.version_path(DAILY_FACT, store.latest_version(DAILY_FACT))) \
-            .createOrReplaceTempView("fct_telemetry_daily")
+    tables.read_daily(store).createOrReplaceTempView("fct_telemetry_daily")
+    if store.latest_version(DIM_DATE) is not None:
         spark.read.parquet(store.version_path(DIM_DATE, store.latest_version(DIM_DATE))) \
             .createOrReplaceTempView("dim_date")
     tables.read_active_alerts(store).createOrReplaceTempView("vw_active_alerts")

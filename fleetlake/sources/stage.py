@@ -131,3 +131,20 @@ def stage_listing(stages: dict[str, DataFrame]) -> DataFrame:
                            "line_count", "size_bytes"))
         out = listing if out is None else out.unionByName(listing)
     return out
+
+
+def list_stage(spark: SparkSession, root: str) -> DataFrame:
+    """The files of a real stage folder: relative path, arrival and size.
+
+    Only file metadata is read (the binary-file source skips the content
+    when it is not selected), so listing a large stage is cheap.
+    """
+    prefix = _qualified_root(spark, root).rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "modificationTime", "length"))
+    return files.select(
+        F.when(F.startswith("path", F.lit(prefix)),
+               F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
+        .alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_ts"),
+        F.col("length").alias("size_bytes"))

@@ -7,6 +7,10 @@ view without one:
   whole.  Version ``n`` lives in ``<table>/v-<n>``; it is written under a
   staging name and renamed into place, so readers only ever see complete
   versions and always read the newest one.
+* **day-partitioned** tables (the daily rollup) replace only the days a
+  batch touches.  Each day's rows live in ``<table>/day=<d>/v-<n>``, and a
+  small versioned manifest ``<table>/_manifest`` maps every day to its
+  current folder; readers follow the newest manifest.
 * **append** tables (landing tables, curated readings and work orders) grow
   by batches.  Batch ``<name>`` lives in ``<table>/batch-<name>``, written
   the same way.  Writing a batch that already exists does nothing, which
@@ -138,3 +142,67 @@ class TableStore:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- day-partitioned tables -------------------------------------------------------
+    _MANIFEST = T.StructType([T.StructField("day", T.StringType()),
+                              T.StructField("path", T.StringType())])
+
+    def _manifest_table(self, table: str) -> str:
+        return f"{table}/_manifest"
+
+    def day_versions(self, table: str) -> list[int]:
+        return self.versions(self._manifest_table(table))
+
+    def day_paths(self, table: str, days: list[str] | None = None) -> list[str]:
+        """Current folders of the table's days (all days, or the given ones)."""
+        latest = self.latest_version(self._manifest_table(table))
+        if latest is None:
+            return []
+        manifest = self.read_version(self._manifest_table(table), self._MANIFEST, latest)
+        if days is not None:
+            manifest = manifest.where(manifest["day"].isin(days))
+        return [r["path"] for r in manifest.collect()]
+
+    def read_days(self, table: str, schema: T.StructType,
+                  days: list[str] | None = None) -> DataFrame:
+        paths = self.day_paths(table, days)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def replace_days(self, table: str, df: DataFrame, day_col: str, version: int) -> int:
+        """Write the days present in `df` as new versions of those days.
+
+        Days are named by the text of `day_col` (``null`` for NULL).  Days
+        not in `df` keep their current folders.  A version that already
+        exists is left as it is.
+        """
+        from pyspark.sql import functions as F
+        manifest_table = self._manifest_table(table)
+        if version in self.versions(manifest_table):
+            return version
+        staging = f"{self.root}/{table}/{_STAGING}/{uuid.uuid4().hex}"
+        day = F.coalesce(F.col(day_col).cast("string"), F.lit("null"))
+        df.withColumn("_day", day).write.partitionBy("_day").parquet(staging)
+        fs, staging_path = self._fs(staging)
+        written = {}
+        for st in fs.listStatus(staging_path):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("_day="):
+                value = name[len("_day="):]
+                value = "null" if value == "__HIVE_DEFAULT_PARTITION__" else value
+                final = f"{self.path(table)}/day={value}/{_VERSION_PREFIX}{version:012d}"
+                if not self.exists(final):
+                    fs.mkdirs(self._Path(final).getParent())
+                    if not fs.rename(st.getPath(), self._Path(final)):
+                        raise OSError(f"could not move {st.getPath()} to {final}")
+                written[value] = final
+        current = {}
+        latest = self.latest_version(manifest_table)
+        if latest is not None:
+            for r in self.read_version(manifest_table, self._MANIFEST, latest).collect():
+                current[r["day"]] = r["path"]
+        current.update(written)
+        manifest = self.spark.createDataFrame(sorted(current.items()), self._MANIFEST)
+        self.write_version(manifest_table, manifest.coalesce(1), version)
+        return version

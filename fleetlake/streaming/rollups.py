@@ -67,6 +67,5 @@ def start_active_alerts(spark: SparkSession, store: TableStore, checkpoint: str,
 
 def republish_active_alerts(store: TableStore, rollup_version: int | None = None) -> int:
     """Publish a new version of the active alerts from the newest rollup."""
-    daily = tables.tel.daily_from_partials(
-        store.read_version(ALERTS_ROLLUP, tables.tel.PARTIALS_SCHEMA, rollup_version))
-    return tables.publish_active_alerts(store, daily)
+    return tables.publish_active_alerts(store, tables.read_daily(store, ALERTS_ROLLUP),
+                                        rollup_version)

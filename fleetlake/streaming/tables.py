@@ -91,16 +91,30 @@ def read_maintenance(store: TableStore) -> DataFrame:
 # -- daily rollup and alerts ----------------------------------------------------------
 
 def update_rollup(store: TableStore, table: str, readings: DataFrame, version: int) -> int:
-    """Merge the partial aggregates of new readings into a rollup version."""
-    if version in store.versions(table):
+    """Merge the partial aggregates of new readings into the rollup.
+
+    Only the days the readings touch are read, merged and rewritten, so a
+    micro-batch costs in proportion to the days it covers (late readings
+    included), not to the whole history.
+    """
+    if version in store.day_versions(table):
         return version
-    current = store.read_version(table, tel.PARTIALS_SCHEMA)
-    merged = tel.merge_partials(current, tel.daily_partials(readings))
-    return store.write_version(table, merged, version)
+    partials = tel.daily_partials(readings).cache()
+    days = [("null" if r[0] is None else str(r[0]))
+            for r in partials.select("event_date").distinct().collect()]
+    current = store.read_days(table, tel.PARTIALS_SCHEMA, days)
+    merged = tel.merge_partials(current, partials)
+    store.replace_days(table, merged, "event_date", version)
+    partials.unpersist()
+    return version
+
+
+def read_partials(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
+    return store.read_days(table, tel.PARTIALS_SCHEMA)
 
 
 def read_daily(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
-    return tel.daily_from_partials(store.read_version(table, tel.PARTIALS_SCHEMA))
+    return tel.daily_from_partials(read_partials(store, table))
 
 
 def publish_active_alerts(store: TableStore, daily: DataFrame, version: int | None = None) -> int:
