@@ -125,3 +125,22 @@ def test_refresh_twice_changes_nothing(spark, scratch, data_root):
     ok, msg = rows_match(first, _duck_rows(folder, jobs_sql.ACTIVE_ALERTS_SQL))
     assert ok, msg
     assert spark.table("dim_vehicle").first()["vin"] == "*" * 12
+
+
+def test_bulk_load_reports_counts_and_lands_once(spark, scratch, data_root):
+    from fleetlake.plans.bulk import WIDE_TELEMETRY, bulk_load, publish_wide_telemetry
+    folder = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, scratch)
+    st, tl = jobs.stage_lines(spark, folder), jobs.telemetry_lines(spark, folder)
+    report = bulk_load(store, st, tl, load_id=1)
+    assert report["vehicles"]["landed"] == jobs.load_vehicles(spark, folder).count()
+    assert report["telemetry_raw"]["landed"] == jobs.load_telemetry_raw(spark, folder).count()
+    total_rejects = jobs.load_rejects(spark, folder).count()
+    assert sum(r["rejected"] for r in report.values()) == total_rejects
+    again = bulk_load(store, st, tl, load_id=2)
+    assert all(r == {"landed": 0, "rejected": 0} for r in again.values())
+    v1 = publish_wide_telemetry(store)
+    v2 = publish_wide_telemetry(store)
+    assert v2 == v1 + 1
+    assert store.read_version(WIDE_TELEMETRY, spark.read.parquet(
+        store.version_path(WIDE_TELEMETRY, v2)).schema).count() == report["telemetry_raw"]["landed"]
