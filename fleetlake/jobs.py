@@ -444,3 +444,19 @@ def maintenance_risk_model(spark, tables_dir) -> DataFrame:
     features = risk.feature_rows(m.telemetry_wide, m.fct_maintenance).cache()
     fitted = risk.train(features)
     return risk.score_latest(fitted, features, m.vehicles)
+
+
+# ---- further fleet reports ----------------------------------------------------------
+
+def fault_code_follow_up(spark, tables_dir) -> DataFrame:
+    m = model(spark, tables_dir)
+    return rp.fault_code_follow_up(m.telemetry_wide, m.fct_maintenance)
+
+
+def vehicle_utilisation(spark, tables_dir) -> DataFrame:
+    return rp.vehicle_utilisation(model(spark, tables_dir).telemetry)
+
+
+def depot_service_backlog(spark, tables_dir) -> DataFrame:
+    m = model(spark, tables_dir)
+    return al.depot_service_backlog(m.alert_history, m.fct_maintenance)

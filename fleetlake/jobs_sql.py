@@ -528,6 +528,47 @@ ACTIVE_ALERTS_STREAM_SQL = ACTIVE_ALERTS_SQL
 FLEET_REFRESH_SQL = ACTIVE_ALERTS_SQL
 
 
+FAULT_CODE_FOLLOW_UP_SQL = _q("""
+, reports AS (
+  SELECT DISTINCT vehicle_id, CAST(event_ts AS DATE) AS day, code
+  FROM (SELECT vehicle_id, event_ts, unnest(dtc_codes) AS code FROM tel_wide
+        WHERE vehicle_id IS NOT NULL AND event_ts IS NOT NULL)
+  WHERE code IS NOT NULL
+), lead AS (
+  SELECT r.code, r.vehicle_id, r.day,
+         (SELECT min(m.service_date) FROM fct_maint m
+          WHERE m.vehicle_id = r.vehicle_id AND m.service_date >= r.day) - r.day AS d
+  FROM reports r
+)
+SELECT code, CAST(count(*) AS BIGINT) AS vehicle_days,
+       CAST(sum(CASE WHEN d <= 14 THEN 1 ELSE 0 END) AS BIGINT) AS followed_up,
+       sum(CASE WHEN d <= 14 THEN 1 ELSE 0 END) / count(*) AS follow_up_rate,
+       avg(CASE WHEN d <= 14 THEN d END) AS avg_days_to_service
+FROM lead GROUP BY code
+""".replace("\n, reports AS", ", reports AS", 1))
+VEHICLE_UTILISATION_SQL = _q("""
+SELECT vehicle_id, CAST(event_ts AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS readings,
+       CAST(sum(CASE WHEN speed_kmph > 5 THEN 1 ELSE 0 END) AS BIGINT) AS moving_readings,
+       CAST(sum(CASE WHEN speed_kmph = 0 THEN 1 ELSE 0 END) AS BIGINT) AS idle_readings,
+       min(event_ts) AS first_reading, max(event_ts) AS last_reading,
+       date_diff('microsecond', min(event_ts), max(event_ts)) / 3600e6 AS active_span_hours,
+       sum(CASE WHEN speed_kmph > 5 THEN 1 ELSE 0 END) / count(*) AS moving_share
+FROM curated WHERE vehicle_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1, 2
+""")
+DEPOT_SERVICE_BACKLOG_SQL = _q("""
+, lead AS (
+  SELECT a.depot, CAST(date_trunc('week', a.event_date) AS DATE) AS week_start,
+         (SELECT min(m.service_date) FROM fct_maint m
+          WHERE m.vehicle_id = a.vehicle_id AND m.service_date >= a.event_date) - a.event_date AS d
+  FROM alert_hist a WHERE a.event_date IS NOT NULL
+)
+SELECT depot, week_start, CAST(count(*) AS BIGINT) AS alerts,
+       CAST(sum(CASE WHEN d <= 7 THEN 1 ELSE 0 END) AS BIGINT) AS serviced,
+       CAST(sum(CASE WHEN d <= 7 THEN 0 ELSE 1 END) AS BIGINT) AS backlog
+FROM lead GROUP BY 1, 2
+""".replace("\n, lead AS", ", lead AS", 1))
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

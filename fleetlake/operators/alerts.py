@@ -70,35 +70,60 @@ def alerts_by_depot(active: DataFrame) -> DataFrame:
     return active.groupBy("depot", "alert_type").agg(F.count(F.lit(1)).alias("alerts"))
 
 
-def alert_to_service(history: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """For each dated alert, the first work order of the vehicle on or after it.
-
-    This is a forward as-of join.  Work orders are first reduced to one row
-    per vehicle and service day (the least work order id), then alerts and
-    service days are merged in one date-ordered window per vehicle, so no
-    pairs of alerts and work orders are ever formed and each window partition
-    holds at most two rows per calendar day.
+def next_service(events: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Forward as-of join: for each (vehicle_id, day) event, the vehicle's first
+    work order on or after that day (least service date, then least id).
+
+    `events` has vehicle_id and day plus any other columns; the result adds
+    work_order_id, service_date and days_to_service (NULL when none follows).
+    Work orders are first reduced to one row per vehicle and service day,
+    then events and service days are merged in one date-ordered window per
+    vehicle, so no pairs of events and work orders are ever formed and a
+    window partition holds at most the vehicle's event and service days.
     """
-    alerts = (history.where(F.col("event_date").isNotNull())
-              .select("vehicle_id", F.col("event_date").alias("day"), "alert_type",
-                      F.lit(0).alias("_kind"),
-                      F.lit(None).cast("string").alias("work_order_id")))
+    extra = [c for c in events.columns if c not in ("vehicle_id", "day")]
+    ev = events.select("vehicle_id", "day", F.lit(0).alias("_kind"),
+                       F.struct(*extra).alias("_payload") if extra else
+                       F.lit(None).cast("struct<x:int>").alias("_payload"),
+                       F.lit(None).cast("string").alias("_wo"))
     services = (maintenance.where(F.col("vehicle_id").isNotNull()
                                   & F.col("service_date").isNotNull())
                 .groupBy("vehicle_id", F.col("service_date").alias("day"))
-                .agg(F.min("work_order_id").alias("work_order_id"))
-                .select("vehicle_id", "day", F.lit(None).cast("string").alias("alert_type"),
-                        F.lit(1).alias("_kind"), "work_order_id"))
-    # Alerts sort before service days of the same date, so a frame from the
-    # alert onwards sees same-day and later services in date order.
+                .agg(F.min("work_order_id").alias("_wo")))
+    sv = services.select("vehicle_id", "day", F.lit(1).alias("_kind"),
+                         F.lit(None).cast(ev.schema["_payload"].dataType).alias("_payload"),
+                         "_wo")
+    # Events sort before service days of the same date, so a frame from the
+    # event onwards sees same-day and later services in date order.
     w = (Window.partitionBy("vehicle_id").orderBy("day", "_kind")
          .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    nxt = F.first(F.when(F.col("_kind") == 1, F.struct("day", "work_order_id")),
-                  ignorenulls=True).over(w)
-    merged = alerts.unionByName(services).withColumn("_next", nxt)
-    return (merged.where(F.col("_kind") == 0)
-            .select("vehicle_id", F.col("day").alias("event_date"), "alert_type",
-                    F.col("_next.work_order_id").alias("work_order_id"),
-                    F.col("_next.day").alias("service_date"),
-                    F.date_diff(F.col("_next.day"), F.col("day")).cast("int")
-                    .alias("days_to_service")))
+    nxt = F.first(F.when(F.col("_kind") == 1, F.struct("day", "_wo")), ignorenulls=True).over(w)
+    merged = ev.unionByName(sv).withColumn("_next", nxt).where(F.col("_kind") == 0)
+    return merged.select(
+        "vehicle_id", "day", *[F.col("_payload")[c].alias(c) for c in extra],
+        F.col("_next._wo").alias("work_order_id"), F.col("_next.day").alias("service_date"),
+        F.date_diff(F.col("_next.day"), F.col("day")).cast("int").alias("days_to_service"))
+
+
+def alert_to_service(history: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """For each dated alert, the first work order of the vehicle on or after it."""
+    alerts = (history.where(F.col("event_date").isNotNull())
+              .select("vehicle_id", F.col("event_date").alias("day"), "alert_type"))
+    return next_service(alerts, maintenance).select(
+        "vehicle_id", F.col("day").alias("event_date"), "alert_type", "work_order_id",
+        "service_date", "days_to_service")
+
+
+def depot_service_backlog(history: DataFrame, maintenance: DataFrame,
+                          within_days: int = 7) -> DataFrame:
+    """Per depot and alert week: dated alerts, those serviced within `within_days`
+    days, and the backlog left without a work order in that time."""
+    from fleetlake.functions.calendar import week_start
+    served = alert_to_service(history.where(F.col("event_date").isNotNull()), maintenance)
+    depots = history.select("vehicle_id", "event_date", "depot")
+    rows = served.join(depots, ["vehicle_id", "event_date"], "inner")
+    on_time = F.coalesce(F.col("days_to_service") <= within_days, F.lit(False))
+    return (rows.groupBy("depot", week_start(F.col("event_date")).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.count_if(on_time).alias("serviced"),
+                 F.count_if(~on_time).alias("backlog")))

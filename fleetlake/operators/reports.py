@@ -260,3 +260,42 @@ def vehicle_health_scorecard(vehicles: DataFrame, daily: DataFrame,
         F.coalesce("work_orders", F.lit(0)).cast("bigint").alias("work_orders"),
         F.coalesce("total_downtime_hours", F.lit(0.0)).alias("total_downtime_hours"),
         F.coalesce("total_parts_cost", F.lit(0)).cast("decimal(38,0)").alias("total_parts_cost"))
+
+
+def fault_code_follow_up(wide: DataFrame, maintenance: DataFrame,
+                         within_days: int = 14) -> DataFrame:
+    """Per fault code: vehicle-days reporting it, how many were followed by a
+    work order within `within_days` days, the rate, and the mean lead time."""
+    reports = (wide.where(F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull())
+               .select("vehicle_id", F.to_date("event_ts").alias("day"),
+                       F.explode("dtc_codes").alias("code"))
+               .where(F.col("code").isNotNull()).distinct())
+    days = reports.select("vehicle_id", "day").distinct()
+    served = al.next_service(days, maintenance).select("vehicle_id", "day", "days_to_service")
+    rows = reports.join(served, ["vehicle_id", "day"], "inner")
+    followed = F.coalesce(F.col("days_to_service") <= within_days, F.lit(False))
+    return (rows.groupBy("code")
+            .agg(F.count(F.lit(1)).alias("vehicle_days"),
+                 F.count_if(followed).alias("followed_up"),
+                 F.avg(F.when(followed, F.col("days_to_service"))).alias("avg_days_to_service"))
+            .withColumn("follow_up_rate", F.col("followed_up") / F.col("vehicle_days"))
+            .select("code", "vehicle_days", "followed_up", "follow_up_rate",
+                    "avg_days_to_service"))
+
+
+MOVING_KMPH = 5.0
+
+
+def vehicle_utilisation(curated: DataFrame) -> DataFrame:
+    """Per vehicle and day: readings, moving and idle readings, the span
+    between first and last reading in hours, and the moving share."""
+    rows = curated.where(F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull())
+    return (rows.groupBy("vehicle_id", F.to_date("event_ts").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(F.col("speed_kmph") > MOVING_KMPH).alias("moving_readings"),
+                 F.count_if(F.col("speed_kmph") == 0).alias("idle_readings"),
+                 F.min("event_ts").alias("first_reading"),
+                 F.max("event_ts").alias("last_reading"))
+            .withColumn("active_span_hours",
+                        hours_between(F.col("first_reading"), F.col("last_reading")))
+            .withColumn("moving_share", F.col("moving_readings") / F.col("readings")))
