@@ -94,7 +94,12 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
         raise ValueError(f"on_error must be {CONTINUE!r} or {SKIP_FILE!r}")
     loaded = read_history(store).where(F.col("target") == target).select(
         F.col("path").alias("file_path")).distinct()
-    fresh = classify(lines, target).join(loaded, "file_path", "left_anti")
+    classified = classify(lines, target)
+    # Keep the text once: as landed data for accepted lines, as the reject
+    # record for rejected ones; the parsed variant is not needed downstream.
+    slim = [F.when(F.col("kind") == feeds.REJECTED, F.col("record")).alias("record")
+            if c == "record" else F.col(c) for c in classified.columns if c != "_doc"]
+    fresh = classified.select(*slim).join(loaded, "file_path", "left_anti")
     staged_table = f"_staged_{target}"
     store.append(staged_table, fresh, batch)
     staged = store.spark.read.parquet(store.batch_path(staged_table, batch))
