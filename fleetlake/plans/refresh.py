@@ -24,10 +24,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions import calendar
 from fleetlake.operators import maintenance as mt
 from fleetlake.operators import telemetry as tel
 from fleetlake.operators import vehicles as vh
-from fleetlake.plans.model import dim_date
 from fleetlake.sources import landing, loads, stage
 from fleetlake.storage import TableStore
 from fleetlake.streaming import tables
@@ -66,15 +66,30 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
 
     new_readings = spark.read.parquet(store.batch_path(
         tables.TELEMETRY_CURATED, f"{tables.generation_prefix(gen)}{batch}"))
-    tables.update_rollup(store, tables.DAILY_ROLLUP, new_readings, load_id)
-    daily = tables.read_daily(store)
-    store.write_version(DIM_DATE, dim_date(daily, mt.fct_maintenance(tables.read_maintenance(store))),
-                        load_id)
-    tables.publish_active_alerts(store, daily, load_id)
+    _, days = tables.update_rollup_days(store, tables.DAILY_ROLLUP, new_readings, load_id)
+    tables.advance_alerts(store, tables.DAILY_ROLLUP, days, load_id)
+    _publish_dim_date(store, days, landed[stage.MAINTENANCE_TARGET], load_id)
+    tables.publish_alert_state(store, load_id)
     _register_views(store, role)
     return tables.read_active_alerts(store)
 
 
+def _publish_dim_date(store: TableStore, reading_days: list[str], new_orders: DataFrame,
+                      version: int) -> None:
+    """Add the dates of the new readings and work orders to the date dimension."""
+    spark = store.spark
+    days = spark.createDataFrame([(d,) for d in reading_days if d != "null"], "d string")
+    dates = (days.select(F.col("d").cast("date").alias("date_key"))
+             .unionByName(new_orders.select(F.col("service_date").alias("date_key"))))
+    latest = store.latest_version(DIM_DATE)
+    if latest is not None:
+        dates = dates.unionByName(
+            spark.read.parquet(store.version_path(DIM_DATE, latest)).select("date_key"))
+    dates = dates.where(F.col("date_key").isNotNull()).distinct()
+    store.write_version(DIM_DATE, dates.select(
+        "date_key", *calendar.date_attributes(F.col("date_key"))), version)
+
+
 def _register_views(store: TableStore, role: str | None) -> None:
     """Expose the star schema of the store as temporary views."""
     spark = store.spark

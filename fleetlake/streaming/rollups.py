@@ -51,13 +51,16 @@ def start_active_alerts(spark: SparkSession, store: TableStore, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Republish each vehicle's active alert after every micro-batch of readings.
 
-    Alerts are computed from the merged rollup and the newest curated
-    vehicles, so vehicle upserts are picked up at the next publish; call
-    :func:`republish_active_alerts` after a vehicle version to publish at once.
+    A micro-batch merges its readings into the rollup, advances the
+    per-vehicle alert state from the days it touched and publishes the
+    state joined with the newest curated vehicles, so vehicle upserts are
+    picked up at the next publish; call :func:`republish_active_alerts`
+    after a vehicle version to publish at once.
     """
     def merge_and_publish(batch: DataFrame, batch_id: int) -> None:
-        version = tables.update_rollup(store, ALERTS_ROLLUP, batch, batch_id)
-        republish_active_alerts(store, version)
+        version, days = tables.update_rollup_days(store, ALERTS_ROLLUP, batch, batch_id)
+        tables.advance_alerts(store, ALERTS_ROLLUP, days, version)
+        tables.publish_alert_state(store, version)
 
     return (curated_stream(spark, store, max_files_per_trigger)
             .writeStream.queryName("active_alerts_stream")
@@ -65,7 +68,6 @@ def start_active_alerts(spark: SparkSession, store: TableStore, checkpoint: str,
             .trigger(**(trigger or FIVE_MINUTES)).start())
 
 
-def republish_active_alerts(store: TableStore, rollup_version: int | None = None) -> int:
-    """Publish a new version of the active alerts from the newest rollup."""
-    return tables.publish_active_alerts(store, tables.read_daily(store, ALERTS_ROLLUP),
-                                        rollup_version)
+def republish_active_alerts(store: TableStore) -> int:
+    """Publish a new version of the active alerts with the newest vehicles."""
+    return tables.publish_alert_state(store)

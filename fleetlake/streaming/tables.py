@@ -97,16 +97,21 @@ def update_rollup(store: TableStore, table: str, readings: DataFrame, version: i
     micro-batch costs in proportion to the days it covers (late readings
     included), not to the whole history.
     """
-    if version in store.day_versions(table):
-        return version
+    return update_rollup_days(store, table, readings, version)[0]
+
+
+def update_rollup_days(store: TableStore, table: str, readings: DataFrame,
+                       version: int) -> tuple[int, list[str]]:
+    """As :func:`update_rollup`, also returning the days the readings touched."""
     partials = tel.daily_partials(readings).cache()
     days = [("null" if r[0] is None else str(r[0]))
             for r in partials.select("event_date").distinct().collect()]
-    current = store.read_days(table, tel.PARTIALS_SCHEMA, days)
-    merged = tel.merge_partials(current, partials)
-    store.replace_days(table, merged, "event_date", version)
+    if version not in store.day_versions(table):
+        current = store.read_days(table, tel.PARTIALS_SCHEMA, days)
+        merged = tel.merge_partials(current, partials)
+        store.replace_days(table, merged, "event_date", version)
     partials.unpersist()
-    return version
+    return version, days
 
 
 def read_partials(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
@@ -123,6 +128,49 @@ def publish_active_alerts(store: TableStore, daily: DataFrame, version: int | No
     return store.write_version(ACTIVE_ALERTS, alerts, version)
 
 
+ALERT_STATE = "alert_state"
+ALERT_STATE_SCHEMA = T.StructType([
+    T.StructField("vehicle_id", T.StringType()), T.StructField("event_date", T.DateType()),
+    T.StructField("alert_type", T.StringType()),
+])
+
+
+def advance_alerts(store: TableStore, rollup_table: str, days: list[str], version: int) -> int:
+    """Advance the per-vehicle latest alerting day from the days a batch touched.
+
+    Appending readings can only raise a day's maximum temperature and
+    braking count and lower its minimum fuel, so a day that alerts keeps
+    alerting; only its label can move up the priority order.  The state
+    therefore needs only the touched days: a vehicle's latest alerting day
+    is the later of its stored day and its latest touched alerting day (the
+    touched one when the dates are equal, a NULL date counting as latest).
+    The state covers every vehicle id; the vehicle table is joined when the
+    alerts are published, so vehicles that arrive later are picked up then.
+    """
+    if version in store.versions(ALERT_STATE):
+        return version
+    touched = tel.daily_from_partials(store.read_days(rollup_table, tel.PARTIALS_SCHEMA, days))
+    fresh = (touched.where(F.col("vehicle_id").isNotNull())
+             .select("vehicle_id", "event_date", al.alert_type().alias("alert_type"))
+             .where(F.col("alert_type").isNotNull()).withColumn("_fresh", F.lit(1)))
+    state = store.read_version(ALERT_STATE, ALERT_STATE_SCHEMA).withColumn("_fresh", F.lit(0))
+    order = F.struct(F.col("event_date").isNull(), F.col("event_date"), F.col("_fresh"))
+    latest = (state.unionByName(fresh).groupBy("vehicle_id")
+              .agg(F.max_by(F.struct("event_date", "alert_type"), order).alias("a"))
+              .select("vehicle_id", "a.event_date", "a.alert_type"))
+    return store.write_version(ALERT_STATE, latest, version)
+
+
+def publish_alert_state(store: TableStore, version: int | None = None) -> int:
+    """Publish the active alerts of known vehicles from the alert state."""
+    state = store.read_version(ALERT_STATE, ALERT_STATE_SCHEMA)
+    dim = read_vehicles(store).where(F.col("vehicle_id").isNotNull()).select(
+        "vehicle_id", "depot", "make", "model")
+    alerts = state.join(dim, "vehicle_id", "inner").select(
+        "vehicle_id", "depot", "make", "model", "alert_type", "event_date")
+    return store.write_version(ACTIVE_ALERTS, alerts, version)
+
+
 def read_active_alerts(store: TableStore) -> DataFrame:
     return store.read_version(ACTIVE_ALERTS, ACTIVE_ALERTS_SCHEMA)
 

@@ -144,3 +144,15 @@ def test_bulk_load_reports_counts_and_lands_once(spark, scratch, data_root):
     assert v2 == v1 + 1
     assert store.read_version(WIDE_TELEMETRY, spark.read.parquet(
         store.version_path(WIDE_TELEMETRY, v2)).schema).count() == report["telemetry_raw"]["landed"]
+
+
+def test_refresh_publishes_the_batch_date_dimension(spark, scratch, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, scratch)
+    refresh(store, jobs.stage_lines(spark, folder), jobs.telemetry_lines(spark, folder))
+    got = [tuple(r) for r in spark.table("dim_date").collect()]
+    ok, msg = rows_match(got, _duck_rows(folder, jobs_sql.DIM_DATE_SQL))
+    assert ok, msg
+    daily = [tuple(r) for r in spark.table("fct_telemetry_daily").collect()]
+    ok, msg = rows_match(daily, _duck_rows(folder, jobs_sql.FCT_TELEMETRY_DAILY_SQL))
+    assert ok, msg
