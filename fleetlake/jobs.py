@@ -404,7 +404,7 @@ def telemetry_daily_stream(spark, tables_dir) -> DataFrame:
     _run(incremental.start_telemetry_incremental(
         spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
     _run(rollups.start_daily_rollup(spark, store, _ckpt(store, "daily"), trigger=AVAILABLE_NOW,
-                                    max_files_per_trigger=1))
+                                    max_files_per_trigger=4))
     return tables.read_daily(store)
 
 
@@ -418,7 +418,7 @@ def active_alerts_stream(spark, tables_dir) -> DataFrame:
     _run(incremental.start_telemetry_incremental(
         spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
     _run(rollups.start_active_alerts(spark, store, _ckpt(store, "alerts"), trigger=AVAILABLE_NOW,
-                                     max_files_per_trigger=1))
+                                     max_files_per_trigger=4))
     return tables.read_active_alerts(store)
 
 

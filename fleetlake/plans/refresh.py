@@ -13,8 +13,10 @@ One call of :func:`refresh` does what the standing pipeline does over time:
 5. append one load-history row per landed file.
 
 A refresh with no new files writes nothing and returns the published alerts
-unchanged.  Every write is keyed by the load id, so rerunning a refresh that
-failed part-way completes it without doubling rows.
+unchanged.  Each refresh first records the files it will land under its
+load id, and every later write is keyed by that id; a refresh that stopped
+part-way is finished by the next call with the same files and id, so no
+step is repeated and no row is doubled.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.functions import calendar
 from fleetlake.operators import maintenance as mt
@@ -33,20 +36,32 @@ from fleetlake.storage import TableStore
 from fleetlake.streaming import tables
 
 DIM_DATE = "dim_date"
+# One version per refresh: the files it lands; marked done when it completes.
+LOAD_RUNS = "load_runs"
+RUN_FILES_SCHEMA = T.StructType([
+    T.StructField("target", T.StringType()), T.StructField("file_path", T.StringType()),
+    T.StructField("arrived_ts", T.TimestampNTZType()),
+])
 
 
 def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFrame, *,
             load_ts: dt.datetime | None = None, role: str | None = None) -> DataFrame:
     """Run one refresh over the stages; returns the published active alerts."""
     spark = store.spark
-    history = landing.read_history(store)
-    new = loads.new_files(stage_lines, telemetry_lines, history)
-    if new.isEmpty():
-        _register_views(store, role)
-        return tables.read_active_alerts(store)
-
-    last = history.agg(F.max("load_id")).first()[0]
-    load_id = 1 if last is None else int(last) + 1
+    pending = store.latest_version(LOAD_RUNS)
+    if pending is not None and not store.marked(store.version_path(LOAD_RUNS, pending)):
+        # An earlier refresh stopped part-way: finish it with the same files
+        # and load id, so every step it completed is skipped.
+        load_id = pending
+        new = store.read_version(LOAD_RUNS, RUN_FILES_SCHEMA, load_id)
+    else:
+        new = loads.new_files(stage_lines, telemetry_lines, landing.read_history(store))
+        if new.isEmpty():
+            _register_views(store, role)
+            return tables.read_active_alerts(store)
+        load_id = 1 if pending is None else pending + 1
+        store.write_version(LOAD_RUNS, new.select("target", "file_path", "arrived_ts"), load_id)
+        new = store.read_version(LOAD_RUNS, RUN_FILES_SCHEMA, load_id)
     batch = f"load-{load_id:09d}"
     paths = new.select(F.col("file_path").alias("path"))
     landed = {}
@@ -70,6 +85,7 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
     tables.advance_alerts(store, tables.DAILY_ROLLUP, days, load_id)
     _publish_dim_date(store, days, landed[stage.MAINTENANCE_TARGET], load_id)
     tables.publish_alert_state(store, load_id)
+    store.mark(store.version_path(LOAD_RUNS, load_id))
     _register_views(store, role)
     return tables.read_active_alerts(store)
 

@@ -81,6 +81,14 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def mark(self, path: str, name: str = "_DONE") -> None:
+        """Leave an empty marker file in a folder."""
+        fs, p = self._fs(f"{path}/{name}")
+        fs.create(p, True).close()
+
+    def marked(self, path: str, name: str = "_DONE") -> bool:
+        return self.exists(f"{path}/{name}")
+
     # -- versioned tables ---------------------------------------------------------
     def versions(self, table: str) -> list[int]:
         out = []

@@ -156,3 +156,28 @@ def test_refresh_publishes_the_batch_date_dimension(spark, scratch, data_root):
     daily = [tuple(r) for r in spark.table("fct_telemetry_daily").collect()]
     ok, msg = rows_match(daily, _duck_rows(folder, jobs_sql.FCT_TELEMETRY_DAILY_SQL))
     assert ok, msg
+
+
+def test_refresh_finishes_a_run_that_stopped_part_way(spark, scratch, data_root):
+    from fleetlake.plans import refresh as rf
+    folder = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, scratch)
+    st, tl = jobs.stage_lines(spark, folder), jobs.telemetry_lines(spark, folder)
+    original = rf.tables.publish_alert_state
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    rf.tables.publish_alert_state = stop
+    try:
+        refresh(store, st, tl)
+    except RuntimeError:
+        pass
+    finally:
+        rf.tables.publish_alert_state = original
+    alerts = sorted(tuple(r) for r in refresh(store, st, tl).collect())
+    ok, msg = rows_match(alerts, _duck_rows(folder, jobs_sql.ACTIVE_ALERTS_SQL))
+    assert ok, msg
+    raw = landing.read_landing(store, stage.TELEMETRY_TARGET)
+    assert raw.count() == jobs.load_telemetry_raw(spark, folder).count()
+    assert store.versions(rf.LOAD_RUNS) == [1]
