@@ -17,7 +17,7 @@ from fleetlake.operators import maintenance as mt
 from fleetlake.operators import telemetry as tel
 from fleetlake.sources import feeds, landing, stage
 from fleetlake.storage import TableStore
-from fleetlake.streaming import tables
+from fleetlake.streaming import runlog, tables
 
 FIVE_MINUTES = {"processingTime": "5 minutes"}
 
@@ -32,9 +32,11 @@ def landing_stream(spark: SparkSession, store: TableStore, target: str,
         "_raw_batch", tables.raw_batch_of(F.col("_metadata.file_path")))
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, fn, trigger) -> StreamingQuery:
+def _start(df: DataFrame, name: str, checkpoint: str, fn, trigger,
+           store: TableStore) -> StreamingQuery:
     return (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-            .foreachBatch(fn).trigger(**(trigger or FIVE_MINUTES)).start())
+            .foreachBatch(runlog.logged(store, name, fn))
+            .trigger(**(trigger or FIVE_MINUTES)).start())
 
 
 def start_telemetry_incremental(spark: SparkSession, store: TableStore, checkpoint: str, *,
@@ -56,7 +58,7 @@ def start_telemetry_incremental(spark: SparkSession, store: TableStore, checkpoi
         store.append(tables.TELEMETRY_CURATED, tel.backfill(rows),
                      f"{tables.generation_prefix(gen)}incr-{batch_id:09d}")
 
-    return _start(src, "telemetry_incremental", checkpoint, append, trigger)
+    return _start(src, "telemetry_incremental", checkpoint, append, trigger, store)
 
 
 def _covered(store: TableStore, generation: int) -> DataFrame:
@@ -93,7 +95,7 @@ def start_maintenance_incremental(spark: SparkSession, store: TableStore, checkp
     def append(batch: DataFrame, batch_id: int) -> None:
         store.append(tables.MAINTENANCE_CURATED, mt.curate(batch), f"incr-{batch_id:09d}")
 
-    return _start(src, "maintenance_incremental", checkpoint, append, trigger)
+    return _start(src, "maintenance_incremental", checkpoint, append, trigger, store)
 
 
 def start_vehicles_incremental(spark: SparkSession, store: TableStore, checkpoint: str, *,
@@ -113,4 +115,4 @@ def start_vehicles_incremental(spark: SparkSession, store: TableStore, checkpoin
         if on_version is not None:
             on_version(version)
 
-    return _start(src, "vehicles_incremental", checkpoint, upsert, trigger)
+    return _start(src, "vehicles_incremental", checkpoint, upsert, trigger, store)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import schemas
 from fleetlake.storage import TableStore
-from fleetlake.streaming import tables
+from fleetlake.streaming import runlog, tables
 
 FIVE_MINUTES = {"processingTime": "5 minutes"}
 
@@ -39,7 +39,8 @@ def start_daily_rollup(spark: SparkSession, store: TableStore, checkpoint: str,
 
     return (curated_stream(spark, store, max_files_per_trigger)
             .writeStream.queryName("telemetry_daily_stream")
-            .option("checkpointLocation", checkpoint).foreachBatch(merge)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(runlog.logged(store, "telemetry_daily_stream", merge))
             .trigger(**(trigger or FIVE_MINUTES)).start())
 
 
@@ -64,7 +65,8 @@ def start_active_alerts(spark: SparkSession, store: TableStore, checkpoint: str,
 
     return (curated_stream(spark, store, max_files_per_trigger)
             .writeStream.queryName("active_alerts_stream")
-            .option("checkpointLocation", checkpoint).foreachBatch(merge_and_publish)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(runlog.logged(store, "active_alerts_stream", merge_and_publish))
             .trigger(**(trigger or FIVE_MINUTES)).start())
 
 

@@ -122,12 +122,6 @@ def read_daily(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
     return tel.daily_from_partials(read_partials(store, table))
 
 
-def publish_active_alerts(store: TableStore, daily: DataFrame, version: int | None = None) -> int:
-    """Write the active alerts over a daily fact and the current vehicles."""
-    alerts = al.active_alerts(al.alert_history(al.daily_with_vehicle(daily, read_vehicles(store))))
-    return store.write_version(ACTIVE_ALERTS, alerts, version)
-
-
 ALERT_STATE = "alert_state"
 ALERT_STATE_SCHEMA = T.StructType([
     T.StructField("vehicle_id", T.StringType()), T.StructField("event_date", T.DateType()),

@@ -181,3 +181,18 @@ def test_refresh_finishes_a_run_that_stopped_part_way(spark, scratch, data_root)
     raw = landing.read_landing(store, stage.TELEMETRY_TARGET)
     assert raw.count() == jobs.load_telemetry_raw(spark, folder).count()
     assert store.versions(rf.LOAD_RUNS) == [1]
+
+
+def test_standing_jobs_log_each_micro_batch_once(spark, scratch, data_root):
+    from fleetlake.streaming import runlog
+    folder = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, scratch)
+    landing.land(store, jobs.stage_lines(spark, folder), stage.MAINTENANCE_TARGET, batch="b",
+                 load_id=1)
+    q = incremental.start_maintenance_incremental(spark, store, f"{scratch}/ck", trigger=NOW,
+                                                  max_files_per_trigger=1)
+    q.awaitTermination()
+    runs = runlog.recent_stream_runs(store, 50).collect()
+    assert runs and all(r["job"] == "maintenance_incremental" for r in runs)
+    assert len({r["batch_id"] for r in runs}) == len(runs)
+    assert all(r["finished_ts"] >= r["started_ts"] for r in runs)
