@@ -53,20 +53,17 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def _children(self, path: str, prefix: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        names = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(prefix):
-                names.append(name)
-        return sorted(names)
-
     def _complete(self, path: str) -> bool:
         return self.exists(f"{path}/_SUCCESS")
 
+    def _complete_children(self, path: str, prefix: str) -> list[str]:
+        """Names of child folders with a success marker, in one glob call."""
+        fs, p = self._fs(f"{path}/{prefix}*/_SUCCESS")
+        found = fs.globStatus(p)
+        if found is None:
+            return []
+        return sorted(st.getPath().getParent().getName() for st in found)
+
     def _write_then_rename(self, df: DataFrame, final: str, table: str, partition_by=None) -> None:
         staging = f"{self.root}/{table}/{_STAGING}/{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
@@ -91,11 +88,8 @@ class TableStore:
 
     # -- versioned tables ---------------------------------------------------------
     def versions(self, table: str) -> list[int]:
-        out = []
-        for name in self._children(self.path(table), _VERSION_PREFIX):
-            if self._complete(f"{self.path(table)}/{name}"):
-                out.append(int(name[len(_VERSION_PREFIX):]))
-        return sorted(out)
+        return sorted(int(name[len(_VERSION_PREFIX):])
+                      for name in self._complete_children(self.path(table), _VERSION_PREFIX))
 
     def latest_version(self, table: str) -> int | None:
         v = self.versions(table)
@@ -141,8 +135,8 @@ class TableStore:
         return True
 
     def batches(self, table: str) -> list[str]:
-        return [n[len(_BATCH_PREFIX):] for n in self._children(self.path(table), _BATCH_PREFIX)
-                if self._complete(f"{self.path(table)}/{n}")]
+        return [n[len(_BATCH_PREFIX):]
+                for n in self._complete_children(self.path(table), _BATCH_PREFIX)]
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All complete batches of an append table (empty if there are none)."""
