@@ -94,7 +94,9 @@ def read_stage_files(spark: SparkSession, root: str) -> DataFrame:
 
     A file's arrival time is its modification time in the store.  Each file
     is read whole (feed files are small compared to a task), which is what
-    gives exact line numbers.
+    gives exact line numbers.  Like every Spark file source, the listing
+    skips names that start with ``_`` or ``.``; no feed pattern matches such
+    names, so loads are unaffected.
     """
     files = (spark.read.format("text").option("wholetext", "true")
              .option("recursiveFileLookup", "true").load(root)
@@ -137,7 +139,8 @@ def list_stage(spark: SparkSession, root: str) -> DataFrame:
     """The files of a real stage folder: relative path, arrival and size.
 
     Only file metadata is read (the binary-file source skips the content
-    when it is not selected), so listing a large stage is cheap.
+    when it is not selected), so listing a large stage is cheap.  Names that
+    start with ``_`` or ``.`` are hidden from Spark's file listing.
     """
     prefix = _qualified_root(spark, root).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
