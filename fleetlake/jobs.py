@@ -108,16 +108,26 @@ def load_table(spark, tables_dir, target: str = "vehicles",
 
 
 def row_counts(spark, tables_dir) -> DataFrame:
+    """Rows of the three landing and three curated tables after a full load.
+
+    Each feed is classified once: its accepted lines give the landing count,
+    which is also the curated count for readings and work orders (one
+    curated row per landed row); curated vehicles come from the upsert.
+    """
     m = model(spark, tables_dir)
-    counts = [("vehicles", m.vehicles_landing), ("maintenance", m.maintenance_landing),
-              ("telemetry_raw", m.telemetry_raw), ("vehicles_processed", m.vehicles),
-              ("maintenance_processed", m.maintenance), ("telemetry_processed", m.telemetry)]
-    out = None
-    for name, df in counts:
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-        out = one if out is None else out.unionByName(one)
-    return out
+
+    def counted(classified, names):
+        n = F.count_if(F.col("kind") == feeds.ACCEPTED)
+        return classified.agg(n.alias("n")).select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.col("n").alias("row_count"))
+            for name in names])).alias("r")).select("r.*")
+
+    return (counted(m.vehicles_classified, ["vehicles"])
+            .unionByName(counted(m.maintenance_classified,
+                                 ["maintenance", "maintenance_processed"]))
+            .unionByName(counted(m.telemetry_classified, ["telemetry_raw", "telemetry_processed"]))
+            .unionByName(m.vehicles.agg(F.count(F.lit(1)).alias("row_count"))
+                         .select(F.lit("vehicles_processed").alias("table_name"), "row_count")))
 
 
 # ---- telemetry ----------------------------------------------------------------
