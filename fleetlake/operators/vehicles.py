@@ -25,13 +25,16 @@ VALUE_COLUMNS = [c for c in schemas.VEHICLE_COLUMNS if c != "vehicle_id"]
 
 def latest_per_key(rows: DataFrame, key: str, order: list[str],
                    values: list[str]) -> DataFrame:
-    """The last row per non-NULL key in `order`; NULL-key rows stay as they are."""
-    keyed = (rows.where(F.col(key).isNotNull())
-             .groupBy(key)
-             .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
-             .select(key, *[F.col("_last")[c].alias(c) for c in values]))
-    unkeyed = rows.where(F.col(key).isNull()).select(key, *values)
-    return keyed.unionByName(unkeyed)
+    """The last row per non-NULL key in `order`; NULL-key rows stay as they are.
+
+    One aggregate does both: a NULL-key row is grouped with its own position
+    in `order` (which identifies a row), so it forms a group of one.  The
+    input is therefore read once.
+    """
+    own_row = F.when(F.col(key).isNull(), F.struct(*order))
+    return (rows.groupBy(key, own_row.alias("_own_row"))
+            .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+            .select(key, *[F.col("_last")[c].alias(c) for c in values]))
 
 
 def vehicle_upsert(landed: DataFrame) -> DataFrame:
