@@ -456,6 +456,14 @@ def maintenance_risk_model(spark, tables_dir) -> DataFrame:
     return risk.score_latest(fitted, features, m.vehicles)
 
 
+def maintenance_risk_evaluation(spark, tables_dir) -> DataFrame:
+    """Held-out quality of the maintenance risk model on its last labelled week."""
+    from fleetlake.operators import risk
+    m = model(spark, tables_dir)
+    features = risk.feature_rows(m.telemetry_wide, m.fct_maintenance).cache()
+    return risk.evaluate(risk.train(features), features)
+
+
 # ---- further fleet reports ----------------------------------------------------------
 
 def fault_code_follow_up(spark, tables_dir) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.calendar import week_start
@@ -33,7 +34,7 @@ UNPLANNED_WORK_TYPES = ["Brake Service", "Coolant Flush", "Electrical Repair",
 FEATURES = ["readings", "reporting_days", "avg_engine_temp_c", "max_engine_temp_c",
             "high_temp_readings", "min_fuel_pct", "low_fuel_readings", "harsh_braking_events",
             "avg_speed_kmph", "fault_codes", "coolant_faults", "work_orders_this_week",
-            "unplanned_this_week", "unplanned_last_week"]
+            "unplanned_this_week", "unplanned_last_week", "unplanned_before", "weeks_seen"]
 
 
 def weekly_telemetry(wide: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def weekly_maintenance(maintenance: DataFrame) -> DataFrame:
 def feature_rows(wide: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Feature row per vehicle-week with the next week's unplanned-repair label.
 
-    `label` is NULL for weeks whose following week is not yet observed.
+    `label` is NULL for weeks whose following week is not yet fully observed.
     """
     telemetry = weekly_telemetry(wide)
     work = weekly_maintenance(maintenance)
@@ -76,12 +77,21 @@ def feature_rows(wide: DataFrame, maintenance: DataFrame) -> DataFrame:
                        F.col("unplanned").alias("unplanned_last_week"))
     following = work.select("vehicle_id", F.date_sub("week_start", 7).alias("week_start"),
                             (F.col("unplanned") > 0).cast("double").alias("_next"))
-    # The newest week with service records: later weeks have no known outcome.
-    last_week = maintenance.agg(F.max(week_start(F.col("service_date")))).first()[0]
+    # The last day with service records: a week is labelled only when the
+    # whole week after it has been observed.
+    last_day = maintenance.agg(F.max("service_date")).first()[0]
     rows = (telemetry.join(this, ["vehicle_id", "week_start"], "left")
             .join(last, ["vehicle_id", "week_start"], "left")
             .join(following, ["vehicle_id", "week_start"], "left"))
-    label = F.when(F.col("week_start") < F.lit(last_week), F.coalesce("_next", F.lit(0.0)))
+    observed = F.date_add(F.col("week_start"), 13) <= F.lit(last_day)
+    label = F.when(observed, F.coalesce("_next", F.lit(0.0)))
+    # History of the vehicle up to this week (one row per vehicle and week,
+    # so each window partition is bounded by the weeks a vehicle reported).
+    history = Window.partitionBy("vehicle_id").orderBy("week_start").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    rows = (rows.withColumn("unplanned_before",
+                            F.sum(F.coalesce("unplanned_this_week", F.lit(0))).over(history))
+            .withColumn("weeks_seen", F.count(F.lit(1)).over(history)))
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]
     return rows.select("vehicle_id", "week_start", *filled, label.alias("label"))
 
@@ -128,3 +138,26 @@ def score_latest(model: RiskModel, features: DataFrame, vehicles: DataFrame) ->
     return (scored.join(dim, "vehicle_id", "inner")
             .select("vehicle_id", "depot", "make", "model", "week_start", "risk_score",
                     band.alias("risk_band")))
+
+
+def evaluate(model: RiskModel, features: DataFrame) -> DataFrame:
+    """Held-out quality of a trained model, as one row.
+
+    Over the held-out week: vehicles scored, vehicles that did need an
+    unplanned repair the week after (and their share, the base rate), the
+    area under the ROC curve, and the share of repairs among the tenth of
+    vehicles with the highest scores.
+    """
+    held = features.where(F.col("label").isNotNull()
+                          & (F.col("week_start") == F.lit(model.holdout_week)))
+    scored = model.model.transform(held).select(
+        "label", vector_to_array("probability")[1].alias("score"))
+    top = scored.withColumn("_decile", F.ntile(10).over(
+        Window.orderBy(F.col("score").desc())))
+    return (top.agg(F.count(F.lit(1)).alias("vehicles"),
+                    F.sum("label").cast("bigint").alias("repairs"),
+                    F.avg("label").alias("base_rate"),
+                    F.avg(F.when(F.col("_decile") == 1, F.col("label"))).alias("top_decile_rate"))
+            .select(F.lit(model.holdout_week).cast("date").alias("holdout_week"), "vehicles",
+                    "repairs", "base_rate", F.lit(model.holdout_auc).cast("double").alias("auc"),
+                    "top_decile_rate"))

@@ -37,6 +37,9 @@ def test_model_finds_planted_signal_on_held_out_week(spark):
     assert fitted.holdout_auc is not None and fitted.holdout_auc > 0.9
     vehicles = spark.createDataFrame([(f"VH{v:04d}", "D1", "M", "X") for v in range(60)],
                                      "vehicle_id string, depot string, make string, model string")
+    report = risk.evaluate(fitted, features).first()
+    assert report["auc"] == fitted.holdout_auc
+    assert report["top_decile_rate"] > report["base_rate"]
     scores = risk.score_latest(fitted, features, vehicles).collect()
     assert len(scores) == 60
     assert all(0.0 <= r["risk_score"] <= 1.0 for r in scores)
