@@ -225,20 +225,26 @@ def harsh_braking_rates(fact: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def engine_temp_quantiles_approx(fact: DataFrame, vehicles: DataFrame,
-                                 accuracy: int = 10000) -> DataFrame:
+                                 k: int = 1000) -> DataFrame:
     """Approximate median, 95th and 99th percentile engine temperature per make.
 
-    The percentile sketch merges partial results, so the per-make groups are
-    aggregated map-side before the shuffle.
+    Readings are first summarised per vehicle into mergeable KLL quantile
+    sketches (combined map-side, so a vehicle with a large share of the
+    readings costs no more than any other); only one sketch per vehicle meets
+    the vehicle table, and the sketches of a make are merged.  With k = 1000
+    the rank error stays well inside 1% of the readings; the count is exact.
     """
+    per_vehicle = (fact.where(F.col("engine_temp_c").isNotNull())
+                   .groupBy("vehicle_id")
+                   .agg(F.kll_sketch_agg_double("engine_temp_c", F.lit(k)).alias("sketch")))
     dim = vehicles.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "make")
-    temps = (fact.where(F.col("engine_temp_c").isNotNull())
-             .select("vehicle_id", "engine_temp_c").join(dim, "vehicle_id", "inner"))
-    q = F.percentile_approx("engine_temp_c", [0.5, 0.95, 0.99], accuracy)
-    return (temps.groupBy("make")
-            .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
-            .select("make", "readings", F.col("q")[0].alias("p50"),
-                    F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99")))
+    per_make = (per_vehicle.join(dim, "vehicle_id", "inner").groupBy("make")
+                .agg(F.kll_merge_agg_double("sketch").alias("sketch")))
+    sketch = F.col("sketch")
+    return per_make.select(
+        "make", F.kll_sketch_get_n_double(sketch).cast("bigint").alias("readings"),
+        *[F.kll_sketch_get_quantile_double(sketch, F.lit(q)).alias(name)
+          for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99"))])
 
 
 def vehicle_health_scorecard(vehicles: DataFrame, daily: DataFrame,
