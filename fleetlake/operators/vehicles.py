@@ -126,16 +126,36 @@ def snapshot_diff(landed: DataFrame, before: str, after: str) -> DataFrame:
         .otherwise(F.array().cast("array<string>")).alias("changed_columns"))
 
 
-def vehicle_change_log(landed: DataFrame) -> DataFrame:
+CHUNK_LINES = 10_000
+
+
+def vehicle_change_log(landed: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Insert and update events per vehicle across landed rows in arrival order.
 
-    A vehicle has one landed row per snapshot file, so each window partition
-    is bounded by the number of files it appears in.
+    Each row is compared with the vehicle's previous row.  To keep every
+    window partition small even when one vehicle holds a large share of the
+    rows, rows are cut into chunks (a vehicle's rows within `chunk_lines`
+    consecutive lines of one file): rows are compared within their chunk,
+    and the first row of a chunk is compared with the last row of the
+    vehicle's previous chunk, found in a window over one summary row per
+    chunk.
     """
-    w = Window.partitionBy("vehicle_id").orderBy(*ARRIVAL_ORDER)
+    chunk = F.struct("arrived_ts", "file_path",
+                     F.floor(F.col("line_no") / chunk_lines).alias("part"))
     rows = (landed.where(F.col("vehicle_id").isNotNull())
-            .select("vehicle_id", *ARRIVAL_ORDER, F.struct(*VALUE_COLUMNS).alias("cur"))
-            .withColumn("prev", F.lag("cur").over(w)))
+            .select("vehicle_id", *ARRIVAL_ORDER, chunk.alias("chunk"),
+                    F.struct(*VALUE_COLUMNS).alias("cur")))
+    within = Window.partitionBy("vehicle_id", "chunk").orderBy("line_no")
+    rows = (rows.withColumn("_prev_in_chunk", F.lag("cur").over(within))
+            .withColumn("_first_in_chunk", F.row_number().over(within) == 1))
+    chunks = (rows.groupBy("vehicle_id", "chunk")
+              .agg(F.max_by("cur", "line_no").alias("_last")))
+    across = Window.partitionBy("vehicle_id").orderBy("chunk")
+    before = chunks.select("vehicle_id", "chunk",
+                           F.lag("_last").over(across).alias("_prev_chunk_last"))
+    rows = rows.join(before, ["vehicle_id", "chunk"], "left").withColumn(
+        "prev", F.when(F.col("_first_in_chunk"), F.col("_prev_chunk_last"))
+        .otherwise(F.col("_prev_in_chunk")))
     changed = _changed_columns(F.col("cur"), F.col("prev"))
     out = rows.select(
         "vehicle_id", "file_path", "line_no", "arrived_ts",

@@ -143,3 +143,30 @@ def test_snapshot_diff_and_change_log(spark):
            for r in vh.vehicle_change_log(df).orderBy("vehicle_id", "arrived_ts").collect()]
     assert log == [("VH1", "insert", []), ("VH1", "update", ["registration_no"]),
                    ("VH2", "insert", []), ("VH3", "insert", []), ("VH4", "insert", [])]
+
+
+def test_change_log_is_the_same_with_tiny_chunks(spark):
+    t = dt.datetime(2025, 6, 1)
+    rng = random.Random(11)
+    rows = []
+    for f in range(4):
+        for line in range(2, 40):
+            vid = "HOT" if rng.random() < 0.6 else rng.choice(["VH1", "VH2"])
+            status = rng.choice(["ACTIVE", "IDLE"])
+            rows.append((t + dt.timedelta(days=f), f"fleet/vehicles_master_2025060{f + 1}_000_01.csv",
+                         line, vid, "V", None, "M", "X", 2020, "D1", status, 1, "DIESEL",
+                         D(2025, 6, 1)))
+    df = _arrivals(spark, rows)
+    big = sorted((tuple(r) for r in vh.vehicle_change_log(df).collect()), key=repr)
+    tiny = sorted((tuple(r) for r in vh.vehicle_change_log(df, chunk_lines=3).collect()), key=repr)
+    assert big == tiny
+    # brute force: compare each row with the previous row of its vehicle
+    last, expected = {}, []
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        prev = last.get(r[3])
+        if prev is None:
+            expected.append((r[3], r[1], r[2], "insert"))
+        elif prev[10] != r[10]:
+            expected.append((r[3], r[1], r[2], "update"))
+        last[r[3]] = r
+    assert sorted(expected) == sorted((x[0], x[1], x[2], x[4]) for x in big)
