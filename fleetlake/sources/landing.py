@@ -3,8 +3,9 @@
 One call lands one batch of lines (a bulk load, a refresh or a micro-batch
 of a standing ingest) into a :class:`~fleetlake.storage.TableStore`:
 
-1. lines of files that the load history already records for the target are
-   dropped, so bulk and streamed loads never land a file twice;
+1. files that the load history already records for the target are dropped
+   (decided per file, then applied to the lines), so bulk and streamed
+   loads never land a file twice;
 2. the lines are classified once and the result is written as a staged
    table, which cuts the lineage and lets the three outputs reuse it;
 3. accepted rows are appended to the landing table, rejected lines to the
@@ -92,14 +93,17 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
     """
     if on_error not in (CONTINUE, SKIP_FILE):
         raise ValueError(f"on_error must be {CONTINUE!r} or {SKIP_FILE!r}")
-    loaded = read_history(store).where(F.col("target") == target).select(
-        F.col("path").alias("file_path")).distinct()
-    classified = classify(lines, target)
+    # Work out new files at file level (one row per path) so that the history,
+    # which grows with every file ever loaded, never meets the lines; the
+    # lines then meet only the new files, usually few enough to broadcast.
+    loaded = read_history(store).where(F.col("target") == target).select("path").distinct()
+    new_paths = lines.select("path").distinct().join(loaded, "path", "left_anti")
+    classified = classify(lines.join(new_paths, "path", "left_semi"), target)
     # Keep the text once: as landed data for accepted lines, as the reject
     # record for rejected ones; the parsed variant is not needed downstream.
-    slim = [F.when(F.col("kind") == feeds.REJECTED, F.col("record")).alias("record")
-            if c == "record" else F.col(c) for c in classified.columns if c != "_doc"]
-    fresh = classified.select(*slim).join(loaded, "file_path", "left_anti")
+    fresh = classified.select(*[
+        F.when(F.col("kind") == feeds.REJECTED, F.col("record")).alias("record")
+        if c == "record" else F.col(c) for c in classified.columns if c != "_doc"])
     staged_table = f"_staged_{target}"
     store.append(staged_table, fresh, batch)
     staged = store.spark.read.parquet(store.batch_path(staged_table, batch))
