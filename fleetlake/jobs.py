@@ -412,9 +412,9 @@ def telemetry_daily_stream(spark, tables_dir) -> DataFrame:
     store = _store(spark, "telemetry-daily")
     _bulk_land(store, spark, tables_dir, [stage.TELEMETRY_TARGET])
     _run(incremental.start_telemetry_incremental(
-        spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
+        spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=4))
     _run(rollups.start_daily_rollup(spark, store, _ckpt(store, "daily"), trigger=AVAILABLE_NOW,
-                                    max_files_per_trigger=4))
+                                    max_files_per_trigger=8))
     return tables.read_daily(store)
 
 
@@ -426,9 +426,9 @@ def active_alerts_stream(spark, tables_dir) -> DataFrame:
     _run(incremental.start_vehicles_incremental(
         spark, store, _ckpt(store, "vehicles"), trigger=AVAILABLE_NOW, max_files_per_trigger=1))
     _run(incremental.start_telemetry_incremental(
-        spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=2))
+        spark, store, _ckpt(store, "telemetry"), trigger=AVAILABLE_NOW, max_files_per_trigger=4))
     _run(rollups.start_active_alerts(spark, store, _ckpt(store, "alerts"), trigger=AVAILABLE_NOW,
-                                     max_files_per_trigger=4))
+                                     max_files_per_trigger=8))
     return tables.read_active_alerts(store)
 
 
