@@ -75,7 +75,7 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
     tables.upsert_vehicles(store, landing.arrivals(store, stage.VEHICLES_TARGET, batch),
                            load_id)
     gen = tables.telemetry_generation(store)
-    store.append(tables.TELEMETRY_CURATED, tel.backfill(landed[stage.TELEMETRY_TARGET]),
+    store.append(tables.TELEMETRY_CURATED, landing.landed_readings(store, batch),
                  f"{tables.generation_prefix(gen)}{batch}")
     store.append(tables.MAINTENANCE_CURATED, mt.curate(landed[stage.MAINTENANCE_TARGET]), batch)
 

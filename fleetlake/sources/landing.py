@@ -99,6 +99,14 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
     loaded = read_history(store).where(F.col("target") == target).select("path").distinct()
     new_paths = lines.select("path").distinct().join(loaded, "path", "left_anti")
     classified = classify(lines.join(new_paths, "path", "left_semi"), target)
+    if target == stage.TELEMETRY_TARGET:
+        # Type the readings from the document parsed for classification, so
+        # curating them later needs no second parse.
+        from fleetlake.operators import telemetry as tel
+        others = tuple(c for c in classified.columns if c not in ("file_path", "line_no"))
+        classified = tel.flatten_docs(classified, keep=others).select(
+            "file_path", "line_no", *others,
+            *[F.col(c).alias(f"_typed_{c}") for c in schemas.CURATED_TELEMETRY_COLUMNS])
     # Keep the text once: as landed data for accepted lines, as the reject
     # record for rejected ones; the parsed variant is not needed downstream.
     fresh = classified.select(*[
@@ -135,6 +143,17 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
         store.batch_path(target, batch))
 
 
+def landed_readings(store: TableStore, batch: str) -> DataFrame:
+    """Curated readings of a landed telemetry batch, typed when it was landed."""
+    staged = store.spark.read.parquet(store.batch_path(f"_staged_{stage.TELEMETRY_TARGET}", batch))
+    landed = store.spark.read.parquet(store.batch_path(stage.TELEMETRY_TARGET, batch)).select(
+        "file_path", "line_no")
+    return (staged.where(F.col("kind") == feeds.ACCEPTED)
+            .join(landed, ["file_path", "line_no"], "left_semi")
+            .select("file_path", "line_no",
+                    *[F.col(f"_typed_{c}").alias(c) for c in schemas.CURATED_TELEMETRY_COLUMNS]))
+
+
 def arrivals(store: TableStore, target: str, batch: str) -> DataFrame:
     """Landed rows of a batch with their file arrival, for the vehicle upsert."""
     staged = store.spark.read.parquet(store.batch_path(f"_staged_{target}", batch))
