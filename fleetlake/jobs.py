@@ -475,6 +475,11 @@ def vehicle_utilisation(spark, tables_dir) -> DataFrame:
     return rp.vehicle_utilisation(model(spark, tables_dir).telemetry)
 
 
+def telemetry_quality_by_file(spark, tables_dir) -> DataFrame:
+    m = model(spark, tables_dir)
+    return rp.telemetry_quality_by_file(m.telemetry_classified, m.telemetry_wide)
+
+
 def depot_service_backlog(spark, tables_dir) -> DataFrame:
     m = model(spark, tables_dir)
     return al.depot_service_backlog(m.alert_history, m.fct_maintenance)

@@ -569,6 +569,39 @@ FROM lead GROUP BY 1, 2
 """.replace("\n, lead AS", ", lead AS", 1))
 
 
+TELEMETRY_QUALITY_BY_FILE_SQL = _q("""
+, lines AS (
+  SELECT file_path, max(arrived_ts) AS arrived_ts,
+         CAST(sum(CASE WHEN kind IN ('accepted', 'rejected') THEN 1 ELSE 0 END) AS BIGINT) AS data_lines,
+         CAST(sum(CASE WHEN kind = 'rejected' THEN 1 ELSE 0 END) AS BIGINT) AS rejected,
+         CAST(sum(CASE WHEN kind = 'accepted' THEN 1 ELSE 0 END) AS BIGINT) AS documents,
+         CAST(sum(CASE WHEN kind = 'accepted' AND NOT starts_with(ltrim(line), '{') THEN 1 ELSE 0 END)
+              AS BIGINT) AS not_objects
+  FROM tel_class GROUP BY file_path
+), docs AS (
+  SELECT file_path,
+         sum(CASE WHEN vehicle_id IS NULL THEN 1 ELSE 0 END) AS without_vehicle,
+         sum(CASE WHEN event_ts IS NULL THEN 1 ELSE 0 END) AS without_time,
+         sum(CASE WHEN fuel_pct > 100 OR engine_temp_c > 150 THEN 1 ELSE 0 END) AS implausible,
+         sum(CASE WHEN date_diff('microsecond', event_ts, arrived_ts) > 24 * 3600e6 THEN 1 ELSE 0 END)
+           AS late
+  FROM tel_wide GROUP BY file_path
+), copies AS (
+  SELECT file_path, sum(n - 1) AS repeated_documents
+  FROM (SELECT file_path, line, count(*) AS n FROM tel_class WHERE kind = 'accepted'
+        GROUP BY file_path, line)
+  GROUP BY file_path
+)
+SELECT l.file_path, l.arrived_ts, l.data_lines, l.rejected, l.documents, l.not_objects,
+       CAST(coalesce(d.without_vehicle, 0) AS BIGINT) AS without_vehicle,
+       CAST(coalesce(d.without_time, 0) AS BIGINT) AS without_time,
+       CAST(coalesce(d.implausible, 0) AS BIGINT) AS implausible,
+       CAST(coalesce(d.late, 0) AS BIGINT) AS late,
+       CAST(coalesce(c.repeated_documents, 0) AS BIGINT) AS repeated_documents
+FROM lines l LEFT JOIN docs d USING (file_path) LEFT JOIN copies c USING (file_path)
+""".replace("\n, lines AS", ", lines AS", 1))
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

@@ -305,3 +305,41 @@ def vehicle_utilisation(curated: DataFrame) -> DataFrame:
             .withColumn("active_span_hours",
                         hours_between(F.col("first_reading"), F.col("last_reading")))
             .withColumn("moving_share", F.col("moving_readings") / F.col("readings")))
+
+
+def telemetry_quality_by_file(classified: DataFrame, wide: DataFrame,
+                              max_lag_hours: float = 24.0) -> DataFrame:
+    """Per telemetry file: how clean its documents are.
+
+    data_lines are non-blank lines and rejected those that are not one JSON
+    value; of the accepted documents: not_objects (arrays or scalars),
+    without_vehicle and without_time (no usable vehicle id or time),
+    implausible (fuel above 100 or temperature above 150), late (the file
+    arrived more than `max_lag_hours` after the reading) and
+    repeated_documents (exact copies of a document earlier in the file).
+    """
+    from fleetlake.sources import feeds
+    kind = F.col("kind")
+    accepted = kind == feeds.ACCEPTED
+    lines = (classified.groupBy("file_path")
+             .agg(F.max("arrived_ts").alias("arrived_ts"),
+                  F.count_if(kind.isin(feeds.ACCEPTED, feeds.REJECTED)).alias("data_lines"),
+                  F.count_if(kind == feeds.REJECTED).alias("rejected"),
+                  F.count_if(accepted).alias("documents"),
+                  F.count_if(accepted & ~F.ltrim("data").startswith("{")).alias("not_objects")))
+    lag = hours_between(F.col("event_ts"), F.col("arrived_ts"))
+    docs = (wide.groupBy("file_path")
+            .agg(F.count_if(F.col("vehicle_id").isNull()).alias("without_vehicle"),
+                 F.count_if(F.col("event_ts").isNull()).alias("without_time"),
+                 F.count_if((F.col("fuel_pct") > 100) | (F.col("engine_temp_c") > 150))
+                 .alias("implausible"),
+                 F.count_if(lag > max_lag_hours).alias("late")))
+    copies = (classified.where(accepted).groupBy("file_path", "data")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("file_path").agg(F.sum(F.col("n") - 1).alias("repeated_documents")))
+    out = lines.join(docs, "file_path", "left").join(copies, "file_path", "left")
+    zero = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("without_vehicle", "without_time", "implausible", "late",
+                      "repeated_documents")]
+    return out.select("file_path", "arrived_ts", "data_lines", "rejected", "documents",
+                      "not_objects", *zero)
