@@ -64,13 +64,15 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
         new = store.read_version(LOAD_RUNS, RUN_FILES_SCHEMA, load_id)
     batch = f"load-{load_id:09d}"
     paths = new.select(F.col("file_path").alias("path"))
-    landed = {}
+    landed, staged_here = {}, []
     for target, lines in ((stage.VEHICLES_TARGET, stage_lines),
                           (stage.MAINTENANCE_TARGET, stage_lines),
                           (stage.TELEMETRY_TARGET, telemetry_lines)):
+        if not store.has_batch(landing.staged_table(target), batch):
+            staged_here.append(target)
         fresh = lines.join(paths, "path", "left_semi")
         landed[target] = landing.land(store, fresh, target, batch=batch, load_id=load_id,
-                                      load_ts=load_ts)
+                                      load_ts=load_ts, keep_staged=True)
 
     tables.upsert_vehicles(store, landing.arrivals(store, stage.VEHICLES_TARGET, batch),
                            load_id)
@@ -86,6 +88,8 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
     _publish_dim_date(store, days, landed[stage.MAINTENANCE_TARGET], load_id)
     tables.publish_alert_state(store, load_id)
     store.mark(store.version_path(LOAD_RUNS, load_id))
+    for target in staged_here:
+        landing.remove_staged(store, target, batch)
     _register_views(store, role)
     return tables.read_active_alerts(store)
 

@@ -82,8 +82,13 @@ def latest_rejects(store: TableStore) -> DataFrame:
     return rejects.join(newest, "load_id", "left_semi").drop("load_id")
 
 
+def staged_table(target: str) -> str:
+    return f"_staged_{target}"
+
+
 def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_id: int,
-         load_ts: dt.datetime | None = None, on_error: str = CONTINUE) -> DataFrame:
+         load_ts: dt.datetime | None = None, on_error: str = CONTINUE,
+         keep_staged: bool = False) -> DataFrame:
     """Land one batch of lines of a feed; returns the landed rows as stored.
 
     Rows are stamped with `load_ts`, or with their file's arrival when it is
@@ -112,9 +117,8 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
     fresh = classified.select(*[
         F.when(F.col("kind") == feeds.REJECTED, F.col("record")).alias("record")
         if c == "record" else F.col(c) for c in classified.columns if c != "_doc"])
-    staged_table = f"_staged_{target}"
-    store.append(staged_table, fresh, batch)
-    staged = store.spark.read.parquet(store.batch_path(staged_table, batch))
+    made = store.append(staged_table(target), fresh, batch)
+    staged = store.spark.read.parquet(store.batch_path(staged_table(target), batch))
 
     data_kinds = F.col("kind").isin(feeds.ACCEPTED, feeds.REJECTED)
     if on_error == SKIP_FILE:
@@ -139,13 +143,21 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
     store.append(HISTORY_TABLE, landed_files.select(
         F.lit(load_id).cast("bigint").alias("load_id"), F.col("file_path").alias("path"),
         F.lit(target).alias("target"), ts.alias("loaded_ts")), f"{target}-{batch}")
+    if made and not keep_staged:
+        store.remove_batch(staged_table(target), batch)
     return store.spark.read.schema(LANDING_SCHEMAS[target]).parquet(
         store.batch_path(target, batch))
 
 
+def remove_staged(store: TableStore, target: str, batch: str) -> None:
+    """Drop a staged classification once the run that wrote it has finished."""
+    if store.has_batch(staged_table(target), batch):
+        store.remove_batch(staged_table(target), batch)
+
+
 def landed_readings(store: TableStore, batch: str) -> DataFrame:
     """Curated readings of a landed telemetry batch, typed when it was landed."""
-    staged = store.spark.read.parquet(store.batch_path(f"_staged_{stage.TELEMETRY_TARGET}", batch))
+    staged = store.spark.read.parquet(store.batch_path(staged_table(stage.TELEMETRY_TARGET), batch))
     landed = store.spark.read.parquet(store.batch_path(stage.TELEMETRY_TARGET, batch)).select(
         "file_path", "line_no")
     return (staged.where(F.col("kind") == feeds.ACCEPTED)
@@ -156,7 +168,7 @@ def landed_readings(store: TableStore, batch: str) -> DataFrame:
 
 def arrivals(store: TableStore, target: str, batch: str) -> DataFrame:
     """Landed rows of a batch with their file arrival, for the vehicle upsert."""
-    staged = store.spark.read.parquet(store.batch_path(f"_staged_{target}", batch))
+    staged = store.spark.read.parquet(store.batch_path(staged_table(target), batch))
     landed = store.spark.read.parquet(store.batch_path(target, batch)).select(
         "file_path", "line_no")
     return staged.where(F.col("kind") == feeds.ACCEPTED).join(

@@ -134,6 +134,12 @@ class TableStore:
         self._write_then_rename(df, final, table)
         return True
 
+    def remove_batch(self, table: str, batch: str) -> None:
+        """Delete one batch folder.  Callers remove only batches they wrote
+        themselves in the same run (scratch tables, never data of others)."""
+        fs, p = self._fs(self.batch_path(table, batch))
+        fs.delete(p, True)
+
     def batches(self, table: str) -> list[str]:
         return [n[len(_BATCH_PREFIX):]
                 for n in self._complete_children(self.path(table), _BATCH_PREFIX)]

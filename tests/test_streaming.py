@@ -156,6 +156,8 @@ def test_refresh_publishes_the_batch_date_dimension(spark, scratch, data_root):
     daily = [tuple(r) for r in spark.table("fct_telemetry_daily").collect()]
     ok, msg = rows_match(daily, _duck_rows(folder, jobs_sql.FCT_TELEMETRY_DAILY_SQL))
     assert ok, msg
+    for target in (stage.VEHICLES_TARGET, stage.MAINTENANCE_TARGET, stage.TELEMETRY_TARGET):
+        assert store.batches(landing.staged_table(target)) == []
 
 
 def test_refresh_finishes_a_run_that_stopped_part_way(spark, scratch, data_root):
