@@ -471,6 +471,11 @@ def fault_code_follow_up(spark, tables_dir) -> DataFrame:
     return rp.fault_code_follow_up(m.telemetry_wide, m.fct_maintenance)
 
 
+def fault_code_work_types(spark, tables_dir) -> DataFrame:
+    m = model(spark, tables_dir)
+    return rp.fault_code_work_types(m.telemetry_wide, m.fct_maintenance)
+
+
 def vehicle_utilisation(spark, tables_dir) -> DataFrame:
     return rp.vehicle_utilisation(model(spark, tables_dir).telemetry)
 

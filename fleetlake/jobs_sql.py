@@ -602,6 +602,29 @@ FROM lines l LEFT JOIN docs d USING (file_path) LEFT JOIN copies c USING (file_p
 """.replace("\n, lines AS", ", lines AS", 1))
 
 
+FAULT_CODE_WORK_TYPES_SQL = _q("""
+, reports AS (
+  SELECT DISTINCT vehicle_id, CAST(event_ts AS DATE) AS day, code
+  FROM (SELECT vehicle_id, event_ts, unnest(dtc_codes) AS code FROM tel_wide
+        WHERE vehicle_id IS NOT NULL AND event_ts IS NOT NULL)
+  WHERE code IS NOT NULL
+), firsts AS (
+  SELECT r.code, r.vehicle_id, r.day, m.work_order_id, m.service_date, m.work_type
+  FROM reports r
+  JOIN LATERAL (
+    SELECT work_order_id, service_date, work_type FROM fct_maint m
+    WHERE m.vehicle_id = r.vehicle_id AND m.service_date >= r.day
+    ORDER BY service_date, work_order_id NULLS LAST, work_type LIMIT 1) m ON true
+  WHERE m.service_date - r.day <= 14
+), per_type AS (
+  SELECT code, work_type, CAST(count(*) AS BIGINT) AS vehicle_days FROM firsts GROUP BY 1, 2
+)
+SELECT code, work_type, vehicle_days,
+       vehicle_days / sum(vehicle_days) OVER (PARTITION BY code) AS share
+FROM per_type
+""".replace("\n, reports AS", ", reports AS", 1))
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

@@ -289,6 +289,39 @@ def fault_code_follow_up(wide: DataFrame, maintenance: DataFrame,
                     "avg_days_to_service"))
 
 
+def fault_code_work_types(wide: DataFrame, maintenance: DataFrame,
+                          within_days: int = 14) -> DataFrame:
+    """Per fault code and work type: how many reporting vehicle-days had that
+    type as their first work order within `within_days` days, and the share
+    of the code's followed-up vehicle-days it makes up."""
+    reports = (wide.where(F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull())
+               .select("vehicle_id", F.to_date("event_ts").alias("day"),
+                       F.explode("dtc_codes").alias("code"))
+               .where(F.col("code").isNotNull()).distinct())
+    days = reports.select("vehicle_id", "day").distinct()
+    served = (al.next_service(days, maintenance)
+              .where(F.col("days_to_service") <= within_days)
+              .select("vehicle_id", "day", "work_order_id", "service_date"))
+    # The work type of the chosen order (least id on its first service day).
+    types = (maintenance.where(F.col("vehicle_id").isNotNull()
+                               & F.col("service_date").isNotNull())
+             .select("vehicle_id", "work_order_id", "service_date", "work_type")
+             .groupBy("vehicle_id", "service_date", "work_order_id")
+             .agg(F.min("work_type").alias("work_type")))
+    hits = reports.join(served, ["vehicle_id", "day"], "inner")
+    t = types.alias("t")
+    followed = hits.alias("h").join(
+        t, (F.col("h.vehicle_id") == F.col("t.vehicle_id"))
+        & (F.col("h.service_date") == F.col("t.service_date"))
+        & F.col("h.work_order_id").eqNullSafe(F.col("t.work_order_id")), "left").select(
+        "h.code", "t.work_type")
+    per_type = followed.groupBy("code", "work_type").agg(F.count(F.lit(1)).alias("vehicle_days"))
+    totals = per_type.groupBy("code").agg(F.sum("vehicle_days").alias("_total"))
+    return (per_type.join(totals, "code", "inner")
+            .select("code", "work_type", "vehicle_days",
+                    (F.col("vehicle_days") / F.col("_total")).alias("share")))
+
+
 MOVING_KMPH = 5.0
 
 
