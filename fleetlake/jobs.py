@@ -27,20 +27,24 @@ DEFAULT_SNAPSHOTS = ("20250601", "20250615")
 
 
 def stage_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the CSV stage (vehicle snapshots, maintenance logs, strays)."""
     return stage.read_lines(spark, f"{tables_dir}/stage_lines.parquet")
 
 
 def telemetry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the telemetry stage (JSON documents, strays)."""
     return stage.read_lines(spark, f"{tables_dir}/telemetry_lines.parquet")
 
 
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files loaded by earlier runs, one row per file and run."""
     return spark.read.parquet(f"{tables_dir}/load_history.parquet").select(
         F.col("load_id").cast("bigint"), F.col("path").cast("string"),
         F.col("target").cast("string"), F.col("loaded_ts").cast("timestamp_ntz"))
 
 
 def model(spark: SparkSession, tables_dir: str, load_ts=None) -> FleetModel:
+    """The lazy fleet model over the folder's line tables."""
     return FleetModel(stage_lines(spark, tables_dir), telemetry_lines(spark, tables_dir),
                       load_ts)
 
@@ -57,43 +61,51 @@ def latest_arrival(lines: DataFrame):
 # ---- loads ----------------------------------------------------------------------
 
 def load_vehicles(spark, tables_dir, load_ts=None) -> DataFrame:
+    """Vehicle landing rows of every snapshot file, one per accepted line."""
     lines = stage_lines(spark, tables_dir)
     ts = latest_arrival(lines) if load_ts is None else load_ts
     return loads.load_vehicles(lines, ts)
 
 
 def load_maintenance(spark, tables_dir, load_ts=None) -> DataFrame:
+    """Work-order landing rows of every maintenance file, one per accepted line."""
     lines = stage_lines(spark, tables_dir)
     ts = latest_arrival(lines) if load_ts is None else load_ts
     return loads.load_maintenance(lines, ts)
 
 
 def load_telemetry_raw(spark, tables_dir, load_ts=None) -> DataFrame:
+    """Raw telemetry documents, one per accepted line, unparsed."""
     lines = telemetry_lines(spark, tables_dir)
     ts = latest_arrival(lines) if load_ts is None else load_ts
     return loads.load_telemetry_raw(lines, ts)
 
 
 def load_rejects(spark, tables_dir) -> DataFrame:
+    """Every rejected line of the three feeds with a short reason."""
     return loads.load_rejects(stage_lines(spark, tables_dir), telemetry_lines(spark, tables_dir))
 
 
 def file_load_summary(spark, tables_dir) -> DataFrame:
+    """Per feed file: data lines, accepted rows and rejected rows."""
     return loads.file_load_summary(stage_lines(spark, tables_dir),
                                    telemetry_lines(spark, tables_dir))
 
 
 def stage_listing(spark, tables_dir) -> DataFrame:
+    """Every file of both stages with arrival time, line count and size."""
     return stage.stage_listing({"fleet": stage_lines(spark, tables_dir),
                                 "telemetry": telemetry_lines(spark, tables_dir)})
 
 
 def load_new_files(spark, tables_dir) -> DataFrame:
+    """Feed files that the load history does not record for their target."""
     return loads.new_files(stage_lines(spark, tables_dir), telemetry_lines(spark, tables_dir),
                            load_history(spark, tables_dir))
 
 
 def recent_runs(spark, tables_dir) -> DataFrame:
+    """The 20 most recent load runs, newest first."""
     return loads.recent_runs(load_history(spark, tables_dir))
 
 
@@ -133,15 +145,18 @@ def row_counts(spark, tables_dir) -> DataFrame:
 # ---- telemetry ----------------------------------------------------------------
 
 def telemetry_flatten(spark, tables_dir) -> DataFrame:
+    """Wide typed readings, one per accepted document."""
     return model(spark, tables_dir).telemetry_wide.select(
         *schemas.SOURCE_COLUMNS, *schemas.WIDE_TELEMETRY_COLUMNS)
 
 
 def telemetry_backfill(spark, tables_dir) -> DataFrame:
+    """Curated seven-column readings, one per accepted document."""
     return model(spark, tables_dir).telemetry
 
 
 def time_key_audit(spark, tables_dir) -> DataFrame:
+    """Which time key documents use, and how many yield a time."""
     m = model(spark, tables_dir)
     docs = (m.telemetry_classified.where(F.col("kind") == feeds.ACCEPTED)
             .select("file_path", "line_no", "_doc"))
@@ -149,81 +164,100 @@ def time_key_audit(spark, tables_dir) -> DataFrame:
 
 
 def late_readings(spark, tables_dir) -> DataFrame:
+    """Readings whose file arrived more than a day after them."""
     return rp.late_readings(model(spark, tables_dir).telemetry_wide)
 
 
 def vehicle_temp_speed(spark, tables_dir) -> DataFrame:
+    """Mean engine temperature and top speed per vehicle, hottest first."""
     return rp.vehicle_temp_speed(model(spark, tables_dir).telemetry_wide)
 
 
 def fault_code_counts(spark, tables_dir) -> DataFrame:
+    """Occurrences, vehicles and first and last time per fault code."""
     return rp.fault_code_counts(model(spark, tables_dir).telemetry_wide)
 
 
 def last_known_position(spark, tables_dir) -> DataFrame:
+    """Each vehicle's latest GPS fix."""
     return rp.last_known_position(model(spark, tables_dir).telemetry_wide)
 
 
 def sensor_outliers(spark, tables_dir) -> DataFrame:
+    """Readings with fuel above 100 or temperature above 150, highest fuel first."""
     return rp.sensor_outliers(model(spark, tables_dir).telemetry)
 
 
 def duplicate_readings(spark, tables_dir) -> DataFrame:
+    """Curated readings that occur more than once, with their copies."""
     return rp.duplicate_readings(model(spark, tables_dir).telemetry)
 
 
 def telemetry_freshness(spark, tables_dir) -> DataFrame:
+    """The newest reading time."""
     return rp.telemetry_freshness(model(spark, tables_dir).telemetry)
 
 
 def reporting_gaps(spark, tables_dir) -> DataFrame:
+    """Periods of more than a day without readings, per vehicle."""
     return rp.reporting_gaps(model(spark, tables_dir).telemetry)
 
 
 def orphan_readings(spark, tables_dir) -> DataFrame:
+    """Readings of vehicle ids unknown to the curated vehicles, per id."""
     m = model(spark, tables_dir)
     return rp.orphan_readings(m.telemetry, m.vehicles)
 
 
 def fct_telemetry(spark, tables_dir) -> DataFrame:
+    """Reading-level fact with date and high-temperature and low-fuel flags."""
     return model(spark, tables_dir).fct_telemetry
 
 
 def fct_telemetry_daily(spark, tables_dir) -> DataFrame:
+    """Per vehicle and day: speed, temperature and fuel statistics and event counts."""
     return model(spark, tables_dir).fct_telemetry_daily
 
 
 def hot_days(spark, tables_dir) -> DataFrame:
+    """Up to ten vehicle-days hotter than 90 degrees."""
     return rp.hot_days(model(spark, tables_dir).fct_telemetry_daily)
 
 
 def preview_rows(spark, tables_dir, n: int = 10) -> DataFrame:
+    """The first `n` daily rows in key order."""
     return rp.preview(model(spark, tables_dir).fct_telemetry_daily, n,
                       ["vehicle_id", "event_date"])
 
 
 def risky_days(spark, tables_dir) -> DataFrame:
+    """Vehicle-days failing the diagnostic test, newest first."""
     return rp.risky_days(model(spark, tables_dir).fct_telemetry_daily)
 
 
 def fleet_extremes(spark, tables_dir) -> DataFrame:
+    """Hottest daily maximum, lowest daily fuel and most brakings in a day."""
     return rp.fleet_extremes(model(spark, tables_dir).fct_telemetry_daily)
 
 
 def daily_fleet_summary(spark, tables_dir) -> DataFrame:
+    """Per day: vehicles reporting, readings and event counts."""
     return rp.daily_fleet_summary(model(spark, tables_dir).fct_telemetry)
 
 
 def reporting_vehicles_approx(spark, tables_dir) -> DataFrame:
+    """Approximate distinct vehicles reporting per day."""
     return rp.reporting_vehicles_approx(model(spark, tables_dir).fct_telemetry)
 
 
 def harsh_braking_rates(spark, tables_dir) -> DataFrame:
+    """Harsh brakings per thousand readings, per depot and month."""
     m = model(spark, tables_dir)
     return rp.harsh_braking_rates(m.fct_telemetry, m.vehicles)
 
 
 def engine_temp_quantiles_approx(spark, tables_dir) -> DataFrame:
+    """Approximate engine temperature quantiles per make."""
     m = model(spark, tables_dir)
     return rp.engine_temp_quantiles_approx(m.fct_telemetry, m.vehicles)
 
@@ -231,78 +265,96 @@ def engine_temp_quantiles_approx(spark, tables_dir) -> DataFrame:
 # ---- vehicles -------------------------------------------------------------------
 
 def vehicle_upsert(spark, tables_dir) -> DataFrame:
+    """Curated vehicles: the last landed version of each vehicle."""
     return model(spark, tables_dir).vehicles
 
 
 def vehicles_as_of(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Curated vehicles from the files that had arrived by `as_of`."""
     return vh.vehicles_as_of(model(spark, tables_dir).vehicles_arrivals, as_of)
 
 
 def landing_as_of(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Vehicle landing rows loaded by `as_of` (each file at its arrival)."""
     return vh.landing_as_of(model(spark, tables_dir).vehicles_landing, as_of)
 
 
 def vehicle_change_log(spark, tables_dir) -> DataFrame:
+    """Insert and update events per vehicle with the changed columns."""
     return vh.vehicle_change_log(model(spark, tables_dir).vehicles_arrivals)
 
 
 def masked_read(spark, tables_dir, role: str | None = DEFAULT_ROLE, load_ts=None) -> DataFrame:
+    """Vehicle landing rows as `role` sees them."""
     return vh.masked_read(load_vehicles(spark, tables_dir, load_ts), role)
 
 
 def dim_vehicle(spark, tables_dir, role: str | None = DEFAULT_ROLE) -> DataFrame:
+    """Vehicle dimension, masked for `role`."""
     return model(spark, tables_dir).dim_vehicle(role)
 
 
 def snapshot_diff(spark, tables_dir, before: str = DEFAULT_SNAPSHOTS[0],
                   after: str = DEFAULT_SNAPSHOTS[1]) -> DataFrame:
+    """New, dropped, changed and unchanged vehicles between two snapshot dates."""
     return vh.snapshot_diff(model(spark, tables_dir).vehicles_arrivals, before, after)
 
 
 def vehicles_per_depot(spark, tables_dir) -> DataFrame:
+    """Vehicle landing rows per depot, largest first."""
     return vh.vehicles_per_depot(model(spark, tables_dir).vehicles_landing)
 
 
 def fleet_status_by_depot(spark, tables_dir) -> DataFrame:
+    """Current fleet size per depot, status and fuel type."""
     return vh.fleet_status_by_depot(model(spark, tables_dir).vehicles)
 
 
 def vehicle_data_quality(spark, tables_dir) -> DataFrame:
+    """Curated vehicles with implausible or missing values, per issue."""
     return vh.vehicle_data_quality(model(spark, tables_dir).vehicles)
 
 
 # ---- maintenance ----------------------------------------------------------------
 
 def fct_maintenance(spark, tables_dir) -> DataFrame:
+    """Work-order fact, repeats and corrections kept."""
     return model(spark, tables_dir).fct_maintenance
 
 
 def maintenance_by_depot_month(spark, tables_dir) -> DataFrame:
+    """Work orders, labour, parts cost and downtime per depot and month."""
     m = model(spark, tables_dir)
     return mt.by_depot_month(m.fct_maintenance, m.vehicles)
 
 
 def maintenance_by_work_type(spark, tables_dir) -> DataFrame:
+    """Orders, mean hours and total parts cost per kind of work."""
     return mt.by_work_type(model(spark, tables_dir).fct_maintenance)
 
 
 def technician_workload(spark, tables_dir) -> DataFrame:
+    """Work orders, labour hours and vehicles per technician and month."""
     return mt.technician_workload(model(spark, tables_dir).fct_maintenance)
 
 
 def vehicle_downtime_ranking(spark, tables_dir) -> DataFrame:
+    """The ten vehicles with the most downtime."""
     return mt.downtime_ranking(model(spark, tables_dir).fct_maintenance)
 
 
 def duplicate_work_orders(spark, tables_dir) -> DataFrame:
+    """Work order ids landed more than once: copies, versions, files."""
     return mt.duplicate_work_orders(model(spark, tables_dir).maintenance_landing)
 
 
 def service_intervals(spark, tables_dir) -> DataFrame:
+    """Distinct service days and the mean gap between them, per vehicle."""
     return mt.service_intervals(model(spark, tables_dir).fct_maintenance)
 
 
 def orphan_work_orders(spark, tables_dir) -> DataFrame:
+    """Work orders of vehicle ids unknown to the curated vehicles, per id."""
     m = model(spark, tables_dir)
     return mt.orphan_work_orders(m.fct_maintenance, m.vehicles)
 
@@ -310,35 +362,43 @@ def orphan_work_orders(spark, tables_dir) -> DataFrame:
 # ---- star schema and alerts -------------------------------------------------------
 
 def dim_date(spark, tables_dir) -> DataFrame:
+    """Calendar rows for every date seen in telemetry or maintenance."""
     return model(spark, tables_dir).dim_date
 
 
 def daily_with_vehicle(spark, tables_dir) -> DataFrame:
+    """Daily facts of known vehicles with depot, make and model."""
     return model(spark, tables_dir).daily_with_vehicle
 
 
 def alert_history(spark, tables_dir) -> DataFrame:
+    """Every alerting vehicle-day with its label and measures."""
     return model(spark, tables_dir).alert_history
 
 
 def active_alerts(spark, tables_dir) -> DataFrame:
+    """Each vehicle's most recent alerting day (the flagship view)."""
     return model(spark, tables_dir).active_alerts
 
 
 def alerts_by_depot(spark, tables_dir) -> DataFrame:
+    """Active alerts per depot and alert type."""
     return al.alerts_by_depot(model(spark, tables_dir).active_alerts)
 
 
 def alert_to_service(spark, tables_dir) -> DataFrame:
+    """For each dated alert, the first work order on or after it."""
     m = model(spark, tables_dir)
     return al.alert_to_service(m.alert_history, m.fct_maintenance)
 
 
 def depot_daily_summary(spark, tables_dir) -> DataFrame:
+    """Per depot and day: vehicles, events and vehicles on an alerting day."""
     return rp.depot_daily_summary(model(spark, tables_dir).daily_with_vehicle)
 
 
 def vehicle_health_scorecard(spark, tables_dir) -> DataFrame:
+    """One line per vehicle: reporting and alert days, work orders, costs."""
     m = model(spark, tables_dir)
     return rp.vehicle_health_scorecard(m.vehicles, m.fct_telemetry_daily, m.fct_maintenance)
 
@@ -352,6 +412,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def _store(spark: SparkSession, name: str):
+    """A table store in a new folder of the session's working area."""
     from fleetlake.session import work_dir
     from fleetlake.storage import TableStore
     return TableStore(spark, work_dir(spark, name))
@@ -367,12 +428,14 @@ def _bulk_land(store, spark, tables_dir, targets, load_ts=None):
 
 
 def _run(query) -> None:
+    """Wait for a query to finish and raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def _ckpt(store, name: str) -> str:
+    """Checkpoint folder of one stream of a store."""
     return f"{store.root}/_checkpoints/{name}"
 
 
@@ -467,24 +530,29 @@ def maintenance_risk_evaluation(spark, tables_dir) -> DataFrame:
 # ---- further fleet reports ----------------------------------------------------------
 
 def fault_code_follow_up(spark, tables_dir) -> DataFrame:
+    """Per fault code: vehicle-days followed by a work order within 14 days."""
     m = model(spark, tables_dir)
     return rp.fault_code_follow_up(m.telemetry_wide, m.fct_maintenance)
 
 
 def fault_code_work_types(spark, tables_dir) -> DataFrame:
+    """Per fault code and work type: first work orders within 14 days."""
     m = model(spark, tables_dir)
     return rp.fault_code_work_types(m.telemetry_wide, m.fct_maintenance)
 
 
 def vehicle_utilisation(spark, tables_dir) -> DataFrame:
+    """Per vehicle and day: moving and idle readings and the active span."""
     return rp.vehicle_utilisation(model(spark, tables_dir).telemetry)
 
 
 def telemetry_quality_by_file(spark, tables_dir) -> DataFrame:
+    """Per telemetry file: rejects, incomplete, implausible, late and repeated documents."""
     m = model(spark, tables_dir)
     return rp.telemetry_quality_by_file(m.telemetry_classified, m.telemetry_wide)
 
 
 def depot_service_backlog(spark, tables_dir) -> DataFrame:
+    """Per depot and week: alerts serviced within a week and the backlog."""
     m = model(spark, tables_dir)
     return al.depot_service_backlog(m.alert_history, m.fct_maintenance)
