@@ -541,6 +541,11 @@ def fault_code_work_types(spark, tables_dir) -> DataFrame:
     return rp.fault_code_work_types(m.telemetry_wide, m.fct_maintenance)
 
 
+def fuel_anomalies(spark, tables_dir) -> DataFrame:
+    """Per vehicle and day: fuel rises while moving and steep fuel drops."""
+    return rp.fuel_anomalies(model(spark, tables_dir).telemetry)
+
+
 def vehicle_utilisation(spark, tables_dir) -> DataFrame:
     """Per vehicle and day: moving and idle readings and the active span."""
     return rp.vehicle_utilisation(model(spark, tables_dir).telemetry)

@@ -625,6 +625,28 @@ FROM per_type
 """.replace("\n, reports AS", ", reports AS", 1))
 
 
+FUEL_ANOMALIES_SQL = _q("""
+, ordered AS (
+  SELECT vehicle_id, CAST(event_ts AS DATE) AS event_date, event_ts, fuel_pct, speed_kmph,
+         lag(event_ts) OVER w AS prev_ts, lag(fuel_pct) OVER w AS prev_fuel
+  FROM curated
+  WHERE vehicle_id IS NOT NULL AND event_ts IS NOT NULL AND fuel_pct IS NOT NULL
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY event_ts, file_path, line_no)
+), pairs AS (
+  SELECT vehicle_id, event_date,
+         fuel_pct - prev_fuel > 5 AND coalesce(speed_kmph > 5, false) AS rise,
+         fuel_pct - prev_fuel < -10
+           AND date_diff('microsecond', prev_ts, event_ts) / 3600e6 <= 1 AS steep
+  FROM ordered WHERE prev_ts IS NOT NULL
+)
+SELECT vehicle_id, event_date, CAST(count(*) AS BIGINT) AS pairs,
+       CAST(sum(CASE WHEN rise THEN 1 ELSE 0 END) AS BIGINT) AS rises_while_moving,
+       CAST(sum(CASE WHEN steep THEN 1 ELSE 0 END) AS BIGINT) AS steep_drops
+FROM pairs GROUP BY 1, 2
+HAVING sum(CASE WHEN rise THEN 1 ELSE 0 END) > 0 OR sum(CASE WHEN steep THEN 1 ELSE 0 END) > 0
+""".replace("\n, ordered AS", ", ordered AS", 1))
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

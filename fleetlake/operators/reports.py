@@ -376,3 +376,49 @@ def telemetry_quality_by_file(classified: DataFrame, wide: DataFrame,
                       "repeated_documents")]
     return out.select("file_path", "arrived_ts", "data_lines", "rejected", "documents",
                       "not_objects", *zero)
+
+
+# Fuel anomaly thresholds: a rise of more than 5 points while moving, or a
+# drop of more than 10 points within an hour, between consecutive readings.
+FUEL_RISE_PCT = 5.0
+FUEL_DROP_PCT = 10.0
+FUEL_DROP_WITHIN_HOURS = 1.0
+
+
+def fuel_anomalies(curated: DataFrame) -> DataFrame:
+    """Per vehicle and day: consecutive-reading pairs where fuel rose while the
+    vehicle was moving, or fell steeply, counted under the later reading's day.
+
+    Readings are ordered by time, then file and line.  Pairs are formed
+    within each vehicle-day window; the first reading of a day is paired
+    with the last reading of the vehicle's previous reporting day, found in
+    a window over one summary row per vehicle-day.  No window partition
+    grows with a vehicle's total number of readings.
+    """
+    order = F.struct("event_ts", "file_path", "line_no")
+    rows = (curated.where(F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull()
+                          & F.col("fuel_pct").isNotNull())
+            .select("vehicle_id", F.to_date("event_ts").alias("event_date"), order.alias("o"),
+                    "event_ts", "fuel_pct", "speed_kmph"))
+    within = Window.partitionBy("vehicle_id", "event_date").orderBy("o")
+    point = F.struct("event_ts", "fuel_pct")
+    rows = (rows.withColumn("_prev_in_day", F.lag(point).over(within))
+            .withColumn("_first_in_day", F.row_number().over(within) == 1))
+    days = (rows.groupBy("vehicle_id", "event_date")
+            .agg(F.max_by(point, F.col("o")).alias("_last")))
+    across = Window.partitionBy("vehicle_id").orderBy("event_date")
+    before = days.select("vehicle_id", "event_date",
+                         F.lag("_last").over(across).alias("_prev_day_last"))
+    prev = F.when(F.col("_first_in_day"), F.col("_prev_day_last")).otherwise(
+        F.col("_prev_in_day"))
+    pairs = (rows.join(before, ["vehicle_id", "event_date"], "left")
+             .withColumn("_prev", prev).where(F.col("_prev").isNotNull()))
+    delta = F.col("fuel_pct") - F.col("_prev.fuel_pct")
+    hours = hours_between(F.col("_prev.event_ts"), F.col("event_ts"))
+    rise = (delta > FUEL_RISE_PCT) & F.coalesce(F.col("speed_kmph") > 5.0, F.lit(False))
+    drop = (delta < -FUEL_DROP_PCT) & (hours <= FUEL_DROP_WITHIN_HOURS)
+    return (pairs.groupBy("vehicle_id", "event_date")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.count_if(rise).alias("rises_while_moving"),
+                 F.count_if(drop).alias("steep_drops"))
+            .where((F.col("rises_while_moving") > 0) | (F.col("steep_drops") > 0)))
