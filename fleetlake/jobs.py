@@ -546,6 +546,11 @@ def fuel_anomalies(spark, tables_dir) -> DataFrame:
     return rp.fuel_anomalies(model(spark, tables_dir).telemetry)
 
 
+def idle_fuel_burn(spark, tables_dir) -> DataFrame:
+    """Per vehicle and day: pairs of idling readings, their hours and fuel used."""
+    return rp.idle_fuel_burn(model(spark, tables_dir).telemetry)
+
+
 def vehicle_utilisation(spark, tables_dir) -> DataFrame:
     """Per vehicle and day: moving and idle readings and the active span."""
     return rp.vehicle_utilisation(model(spark, tables_dir).telemetry)

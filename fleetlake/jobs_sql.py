@@ -647,6 +647,25 @@ HAVING sum(CASE WHEN rise THEN 1 ELSE 0 END) > 0 OR sum(CASE WHEN steep THEN 1 E
 """.replace("\n, ordered AS", ", ordered AS", 1))
 
 
+IDLE_FUEL_BURN_SQL = _q("""
+, ordered AS (
+  SELECT vehicle_id, CAST(event_ts AS DATE) AS event_date, event_ts, fuel_pct, speed_kmph, rpm,
+         lag(event_ts) OVER w AS prev_ts, lag(fuel_pct) OVER w AS prev_fuel,
+         lag(speed_kmph) OVER w AS prev_speed, lag(rpm) OVER w AS prev_rpm
+  FROM curated
+  WHERE vehicle_id IS NOT NULL AND event_ts IS NOT NULL AND fuel_pct IS NOT NULL
+    AND speed_kmph IS NOT NULL AND rpm IS NOT NULL
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY event_ts, file_path, line_no)
+)
+SELECT vehicle_id, event_date, CAST(count(*) AS BIGINT) AS idle_pairs,
+       sum(date_diff('microsecond', prev_ts, event_ts) / 3600e6) AS idle_hours,
+       sum(greatest(prev_fuel - fuel_pct, 0.0)) AS idle_fuel_used_pct
+FROM ordered
+WHERE prev_ts IS NOT NULL AND speed_kmph = 0 AND rpm > 0 AND prev_speed = 0 AND prev_rpm > 0
+GROUP BY 1, 2
+""".replace("\n, ordered AS", ", ordered AS", 1))
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

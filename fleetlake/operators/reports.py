@@ -385,23 +385,26 @@ FUEL_DROP_PCT = 10.0
 FUEL_DROP_WITHIN_HOURS = 1.0
 
 
-def fuel_anomalies(curated: DataFrame) -> DataFrame:
-    """Per vehicle and day: consecutive-reading pairs where fuel rose while the
-    vehicle was moving, or fell steeply, counted under the later reading's day.
-
-    Readings are ordered by time, then file and line.  Pairs are formed
-    within each vehicle-day window; the first reading of a day is paired
+def reading_pairs(curated: DataFrame, required: list[str], carried: list[str]) -> DataFrame:
+    """Consecutive readings of each vehicle as (previous, current) pairs.
+
+    Readings need a vehicle, a time and the `required` columns; they are
+    ordered by time, then file and line.  Returns vehicle_id, event_date and
+    event_ts of the current reading, its `carried` columns, and `_prev`, a
+    struct of the previous reading's event_ts and `carried` columns.  Pairs
+    are formed within vehicle-day windows; a day's first reading is paired
     with the last reading of the vehicle's previous reporting day, found in
-    a window over one summary row per vehicle-day.  No window partition
+    a window over one summary row per vehicle-day, so no window partition
     grows with a vehicle's total number of readings.
     """
+    cond = F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull()
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
     order = F.struct("event_ts", "file_path", "line_no")
-    rows = (curated.where(F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull()
-                          & F.col("fuel_pct").isNotNull())
-            .select("vehicle_id", F.to_date("event_ts").alias("event_date"), order.alias("o"),
-                    "event_ts", "fuel_pct", "speed_kmph"))
+    rows = curated.where(cond).select("vehicle_id", F.to_date("event_ts").alias("event_date"),
+                                      order.alias("o"), "event_ts", *carried)
     within = Window.partitionBy("vehicle_id", "event_date").orderBy("o")
-    point = F.struct("event_ts", "fuel_pct")
+    point = F.struct("event_ts", *carried)
     rows = (rows.withColumn("_prev_in_day", F.lag(point).over(within))
             .withColumn("_first_in_day", F.row_number().over(within) == 1))
     days = (rows.groupBy("vehicle_id", "event_date")
@@ -411,8 +414,15 @@ def fuel_anomalies(curated: DataFrame) -> DataFrame:
                          F.lag("_last").over(across).alias("_prev_day_last"))
     prev = F.when(F.col("_first_in_day"), F.col("_prev_day_last")).otherwise(
         F.col("_prev_in_day"))
-    pairs = (rows.join(before, ["vehicle_id", "event_date"], "left")
-             .withColumn("_prev", prev).where(F.col("_prev").isNotNull()))
+    return (rows.join(before, ["vehicle_id", "event_date"], "left")
+            .withColumn("_prev", prev).where(F.col("_prev").isNotNull())
+            .select("vehicle_id", "event_date", "event_ts", *carried, "_prev"))
+
+
+def fuel_anomalies(curated: DataFrame) -> DataFrame:
+    """Per vehicle and day: consecutive-reading pairs where fuel rose while the
+    vehicle was moving, or fell steeply, counted under the later reading's day."""
+    pairs = reading_pairs(curated, ["fuel_pct"], ["fuel_pct", "speed_kmph"])
     delta = F.col("fuel_pct") - F.col("_prev.fuel_pct")
     hours = hours_between(F.col("_prev.event_ts"), F.col("event_ts"))
     rise = (delta > FUEL_RISE_PCT) & F.coalesce(F.col("speed_kmph") > 5.0, F.lit(False))
@@ -422,3 +432,18 @@ def fuel_anomalies(curated: DataFrame) -> DataFrame:
                  F.count_if(rise).alias("rises_while_moving"),
                  F.count_if(drop).alias("steep_drops"))
             .where((F.col("rises_while_moving") > 0) | (F.col("steep_drops") > 0)))
+
+
+def idle_fuel_burn(curated: DataFrame) -> DataFrame:
+    """Per vehicle and day: fuel used between consecutive readings that both
+    show the engine idling (speed 0, rpm above 0), counted under the later
+    reading's day; only falls in fuel count as use."""
+    pairs = reading_pairs(curated, ["fuel_pct", "speed_kmph", "rpm"],
+                          ["fuel_pct", "speed_kmph", "rpm"])
+    idle = ((F.col("speed_kmph") == 0) & (F.col("rpm") > 0)
+            & (F.col("_prev.speed_kmph") == 0) & (F.col("_prev.rpm") > 0))
+    used = F.greatest(F.col("_prev.fuel_pct") - F.col("fuel_pct"), F.lit(0.0))
+    hours = hours_between(F.col("_prev.event_ts"), F.col("event_ts"))
+    return (pairs.where(idle).groupBy("vehicle_id", "event_date")
+            .agg(F.count(F.lit(1)).alias("idle_pairs"), F.sum(hours).alias("idle_hours"),
+                 F.sum(used).alias("idle_fuel_used_pct")))
