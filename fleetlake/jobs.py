@@ -562,6 +562,12 @@ def telemetry_quality_by_file(spark, tables_dir) -> DataFrame:
     return rp.telemetry_quality_by_file(m.telemetry_classified, m.telemetry_wide)
 
 
+def depot_weekly_kpis(spark, tables_dir) -> DataFrame:
+    """Per depot and week: reporting vehicles, alert days, lead time to service, downtime."""
+    m = model(spark, tables_dir)
+    return al.depot_weekly_kpis(m.daily_with_vehicle, m.fct_maintenance, m.vehicles)
+
+
 def depot_service_backlog(spark, tables_dir) -> DataFrame:
     """Per depot and week: alerts serviced within a week and the backlog."""
     m = model(spark, tables_dir)

@@ -666,6 +666,34 @@ GROUP BY 1, 2
 """.replace("\n, ordered AS", ", ordered AS", 1))
 
 
+DEPOT_WEEKLY_KPIS_SQL = _q("""
+, base AS (
+  SELECT depot, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
+         CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles,
+         CAST(sum(CASE WHEN max_engine_temp_c > 105 OR min_fuel_pct < 15
+                        OR harsh_braking_events >= 4 THEN 1 ELSE 0 END) AS BIGINT) AS alert_days
+  FROM dwv WHERE event_date IS NOT NULL GROUP BY 1, 2
+), lead AS (
+  SELECT a.depot, CAST(date_trunc('week', a.event_date) AS DATE) AS week_start,
+         avg((SELECT min(m.service_date) FROM fct_maint m
+              WHERE m.vehicle_id = a.vehicle_id AND m.service_date >= a.event_date)
+             - a.event_date) AS mean_days_to_service
+  FROM alert_hist a WHERE a.event_date IS NOT NULL GROUP BY 1, 2
+), down AS (
+  SELECT v.depot, CAST(date_trunc('week', m.service_date) AS DATE) AS week_start,
+         sum(m.downtime_hours) AS downtime_hours
+  FROM fct_maint m JOIN vehicles v ON m.vehicle_id = v.vehicle_id
+  WHERE m.service_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT b.depot, b.week_start, b.vehicles, b.alert_days,
+       b.alert_days / b.vehicles AS alert_days_per_vehicle, l.mean_days_to_service,
+       d.downtime_hours, d.downtime_hours / b.vehicles AS downtime_per_vehicle
+FROM base b
+LEFT JOIN lead l ON l.depot IS NOT DISTINCT FROM b.depot AND l.week_start = b.week_start
+LEFT JOIN down d ON d.depot IS NOT DISTINCT FROM b.depot AND d.week_start = b.week_start
+""".replace("\n, base AS", ", base AS", 1))
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

@@ -127,3 +127,43 @@ def depot_service_backlog(history: DataFrame, maintenance: DataFrame,
             .agg(F.count(F.lit(1)).alias("alerts"),
                  F.count_if(on_time).alias("serviced"),
                  F.count_if(~on_time).alias("backlog")))
+
+
+def depot_weekly_kpis(daily_vehicle: DataFrame, maintenance: DataFrame,
+                      vehicles: DataFrame) -> DataFrame:
+    """Per depot and week with readings: vehicles reporting, alert days, alert
+    days per vehicle, mean days from a dated alert to its first work order
+    (alerts without one are left out), and the downtime of the depot's work
+    orders serviced that week, in total and per reporting vehicle."""
+    from fleetlake.functions.calendar import week_start
+    dated = daily_vehicle.where(F.col("event_date").isNotNull()).withColumn(
+        "week_start", week_start(F.col("event_date")))
+    base = (dated.groupBy("depot", "week_start")
+            .agg(F.count_distinct("vehicle_id").alias("vehicles"),
+                 F.count_if(alert_type().isNotNull()).alias("alert_days")))
+    history = alert_history(daily_vehicle).where(F.col("event_date").isNotNull())
+    lead = (alert_to_service(history, maintenance)
+            .join(history.select("vehicle_id", "event_date", "depot"),
+                  ["vehicle_id", "event_date"], "inner")
+            .groupBy("depot", week_start(F.col("event_date")).alias("week_start"))
+            .agg(F.avg("days_to_service").alias("mean_days_to_service")))
+    dim = vehicles.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "depot")
+    downtime = (maintenance.where(F.col("service_date").isNotNull())
+                .groupBy("vehicle_id", week_start(F.col("service_date")).alias("week_start"))
+                .agg(F.sum("downtime_hours").alias("h"))
+                .join(dim, "vehicle_id", "inner")
+                .groupBy("depot", "week_start").agg(F.sum("h").alias("downtime_hours")))
+    b, le, d = base.alias("b"), lead.alias("l"), downtime.alias("d")
+
+    def same(other):
+        return (F.col("b.depot").eqNullSafe(F.col(f"{other}.depot"))
+                & (F.col("b.week_start") == F.col(f"{other}.week_start")))
+
+    out = (b.join(le, same("l"), "left").join(d, same("d"), "left")
+           .select("b.depot", "b.week_start", "b.vehicles", "b.alert_days",
+                   "l.mean_days_to_service", "d.downtime_hours"))
+    return out.select(
+        "depot", "week_start", "vehicles", "alert_days",
+        (F.col("alert_days") / F.col("vehicles")).alias("alert_days_per_vehicle"),
+        "mean_days_to_service", "downtime_hours",
+        (F.col("downtime_hours") / F.col("vehicles")).alias("downtime_per_vehicle"))
