@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 from pyspark import Broadcast
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -20,20 +21,55 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _byte_letters() -> dict[int, str]:
+    """Printable stand-ins for bytes in byte-level vocabularies: those that print stand for themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (byte for byte in range(256) if byte not in printable)
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
 class WordIds(dict):
-    """The ids of each word seen, as little-endian unsigned 32-bit numbers.
+    """The ids of each word seen, as unsigned 32-bit numbers (little-endian, as on all of Spark's platforms).
 
     For tokenizers that drop white space and join nothing across it: the ids of
     a text are then those of its words, and most words of a corpus are repeats.
+    A new word of Latin letters goes to the vocabulary's merges directly, which
+    is several times faster than the steps before them; trial words tell at the
+    start whether the tokenizer gives the same ids that way.
     """
 
+    LETTERS = _byte_letters()
+    #: Characters below this one have no marks to combine and one lower-case form.
+    LATIN_END = "\u0250"
+    TRIALS = ("the", "Word", "\u00c9t\u00e9", "Stra\u00dfe", "end.", "\u00f1o,")
+
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.direct = True
+        self.direct = all(self[word.encode()] == self._whole(word) for word in self.TRIALS)
+        self.clear()
+
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        found = self[word] = b"".join(number.to_bytes(4, "little") for number in ids)
+        text = word.decode("utf-8", "replace")
+        folded = text.lower()
+        stop = folded[-1] in ".," and len(folded) > 1
+        letters = folded[:-1] if stop else folded
+        if self.direct and letters.isalpha() and max(letters) < self.LATIN_END:
+            if stop:
+                found = self[letters.encode()] + self[word[-1:]]
+            elif folded != text:
+                found = self[letters.encode()]
+            else:
+                plain = text if text.isascii() else word.decode("latin-1").translate(self.LETTERS)
+                found = array("I", [token.id for token in self.model.tokenize(plain)]).tobytes()
+        else:
+            found = self._whole(text)
+        self[word] = found
         return found
 
     def encode(self, text: bytes | None) -> bytes:
