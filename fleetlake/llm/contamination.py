@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.words import letter_words, utf8
+from fleetlake.session import checkpoint_root
 
 WINDOW_WORDS = 10
 #: Benchmark words whose windows are searched in one pass; larger benchmarks take more passes.
@@ -143,7 +144,9 @@ def covered_words(spans: Column) -> Column:
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", pass_words: int = PASS_WORDS
+) -> DataFrame:
     """Rows (row, found): each row of `docs` as a struct, and the benchmark passages in its text.
 
     found holds n_words, spans (ranges of words inside occurring windows) and
@@ -151,10 +154,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     words; benchmark rows without an id or a text are left out.
     """
     result = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    for number, tables in enumerate(benchmark_passes(benchmark)):
+    for number, tables in enumerate(benchmark_passes(benchmark, pass_words=pass_words)):
         if number == 0:
             result = result.withColumn("found", _searched("text", tables))
         else:
+            checkpoint_root(docs.sparkSession)
             result = result.checkpoint().withColumn("more", _searched("text", tables))
             result = result.select("row", "text", _joined(F.array("found", "more")).alias("found"))
     return result.select("row", "found")

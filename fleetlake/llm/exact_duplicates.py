@@ -20,6 +20,11 @@ def normalised(text: str) -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[\\x20\\x09-\\x0D]+", " ")
 
 
+def row_key(id_col: str, content: str) -> Column:
+    """A column `key` that tells rows apart by id and content; never null, so that one shuffle serves all steps."""
+    return F.concat_ws(":", id_col, content).alias("key")
+
+
 def text_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per distinct normalised text: digest (SHA-256), keep_id, group_size.
 
@@ -64,20 +69,18 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "
     Dropped copies are looked up by id and digest, which spreads the copies of
     a popular text over all tasks.
     """
-    keys = [F.col(id_col).alias("id"), F.sha2(normalised(text), 256).alias("digest")]
+    digest = F.sha2(normalised(text), 256)
     groups = text_groups(docs, id_col, text).where("group_size > 1")
     dropped = (
-        docs.select(*keys)
+        docs.select(F.col(id_col).alias("id"), digest.alias("digest"))
         .join(groups, "digest")
         .where(~F.col("id").eqNullSafe(F.col("keep_id")))
-        .select(F.col("id").alias("lost_id"), F.col("digest").alias("lost_digest"))
+        .select(row_key("id", "digest"))
         .distinct()
     )
-    rows = docs.select(F.struct("*").alias("row"), *keys)
-    left = rows.join(
-        dropped, F.col("id").eqNullSafe(F.col("lost_id")) & (F.col("digest") == F.col("lost_digest")), "left_anti"
-    )
-    return left.dropDuplicates(["id", "digest"]).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), digest.alias("digest"))
+    left = rows.select("row", row_key("id", "digest")).join(dropped, "key", "left_anti")
+    return left.dropDuplicates(["key"]).select("row.*")
 
 
 #: The same result in DuckDB's SQL, over a view named documents.

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.exact_duplicates import row_key
 from fleetlake.llm.golay import nearby_indices
 from fleetlake.llm.words import spaced_words, utf8
 from fleetlake.session import work_dir
@@ -190,10 +191,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     dropped = (
         prints.join(near_duplicate_groups(prints), "print")
         .where(~F.col("id").eqNullSafe(F.col("component_id")) | (F.col("print") != F.col("keep_print")))
-        .select(F.col("id").alias("lost_id"), F.col("print").alias("lost_print"))
+        .select(row_key("id", "print"))
         .distinct()
     )
-    left = rows.join(
-        dropped, F.col("id").eqNullSafe(F.col("lost_id")) & (F.col("print") == F.col("lost_print")), "left_anti"
-    )
-    return left.dropDuplicates(["id", "print"]).select("row.*")
+    left = rows.select("row", row_key("id", "print")).join(dropped, "key", "left_anti")
+    return left.dropDuplicates(["key"]).select("row.*")

@@ -90,7 +90,7 @@ KINDS = [
     Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", _card),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban),
-    Kind("account", r"(?<![A-Za-z0-9.+-])[0-9]{6,12}+(?![A-Za-z0-9.-])", _account),
+    Kind("account", r"(?<![A-Za-z0-9.+-])[0-9]{6,12}+(?![A-Za-z0-9-]|\.[0-9])", _account),
 ]
 
 
