@@ -32,9 +32,10 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     smallest ids, alone and joined by an underscore; random strings are base64
     digests of as many numbers. `rows` bounds the sample.
     """
+    own = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    last = own.select("id").where("id is not null").orderBy("id").limit(rows).agg(F.max("id")).first()[0]
     words = (
-        docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-        .orderBy("id")
+        own.where(F.col("id") <= F.lit(last))
         .limit(rows)
         .select(F.regexp_extract_all("text", F.lit("[A-Za-z]+"), F.lit(0)).alias("words"))
     )
