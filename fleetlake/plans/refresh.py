@@ -59,7 +59,7 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
         if new.isEmpty():
             _register_views(store, role)
             return tables.read_active_alerts(store)
-        load_id = 1 if pending is None else pending + 1
+        load_id = max(pending or 0, landing.latest_load_id(store)) + 1
         store.write_version(LOAD_RUNS, new.select("target", "file_path", "arrived_ts"), load_id)
         new = store.read_version(LOAD_RUNS, RUN_FILES_SCHEMA, load_id)
     batch = f"load-{load_id:09d}"
@@ -75,18 +75,23 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
                                       load_ts=load_ts, keep_staged=True)
 
     tables.upsert_vehicles(store, landing.arrivals(store, stage.VEHICLES_TARGET, batch),
-                           load_id)
+                           batch)
     gen = tables.telemetry_generation(store)
     store.append(tables.TELEMETRY_CURATED, landing.landed_readings(store, batch),
                  f"{tables.generation_prefix(gen)}{batch}")
+    tables.record_batches(store, tables.TELEMETRY_CURATED, [batch],
+                          f"{tables.generation_prefix(gen)}{batch}")
     store.append(tables.MAINTENANCE_CURATED, mt.curate(landed[stage.MAINTENANCE_TARGET]), batch)
+    tables.record_batches(store, tables.MAINTENANCE_CURATED, [batch], batch)
 
     new_readings = spark.read.parquet(store.batch_path(
         tables.TELEMETRY_CURATED, f"{tables.generation_prefix(gen)}{batch}"))
-    _, days = tables.update_rollup_days(store, tables.DAILY_ROLLUP, new_readings, load_id)
-    tables.advance_alerts(store, tables.DAILY_ROLLUP, days, load_id)
+    rollup = tables.rollup_of(tables.DAILY_ROLLUP, gen)
+    _, days = tables.update_rollup_days(store, rollup, new_readings, batch)
+    tables.record_batches(store, rollup, [f"{tables.generation_prefix(gen)}{batch}"], batch)
+    tables.advance_alerts(store, rollup, days, batch)
     _publish_dim_date(store, days, landed[stage.MAINTENANCE_TARGET], load_id)
-    tables.publish_alert_state(store, load_id)
+    tables.publish_alert_state(store, batch)
     store.mark(store.version_path(LOAD_RUNS, load_id))
     for target in staged_here:
         landing.remove_staged(store, target, batch)

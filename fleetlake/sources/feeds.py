@@ -146,7 +146,7 @@ def classify_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
     Returns ``target, file_path, line_no, arrived_ts, record, kind, error``
     followed by the feed's typed columns (NULL unless accepted).
     """
-    record = F.regexp_replace(F.col("line"), "\r$", "")
+    record = F.regexp_replace(F.col("line"), "\r\\z", "")
     base = (lines.where(stage.matches_pattern(F.col("path"), feed.pattern))
             .select(F.col("path").alias("file_path"), "line_no", "arrived_ts",
                     record.alias("record")))
@@ -183,27 +183,22 @@ def classify_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
         *[F.when(kind_col == ACCEPTED, F.col(name)).alias(name) for name in feed.names])
 
 
-def closes_its_value(line: Column) -> Column:
-    """True when the trimmed text ends with the character that closes the
-    JSON value it starts (or is one whole scalar).
+# Follows each line inside a JSON list; no device sends it.
+_END_OF_LINE = "<end of telemetry line>"
 
-    The variant parser stops after the first value, so this catches
-    trailing text after a parsed document.
+
+def parsed_with_end(line: Column) -> Column:
+    """The text and an end mark as a JSON list; NULL when that isn't JSON.
+
+    The parser stops after the first value it finds, so a text alone would
+    pass with anything behind it; inside a list, the mark must come next.
     """
-    text = F.regexp_replace(line, "^\\s+|\\s+$", "")
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .when(first == '"', (last == '"') & (F.length(text) >= 2))
-              .otherwise(text.rlike(
-                  "^(?:-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$")))
-    return closes
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]')))
 
 
-def is_json_document(line: Column) -> Column:
-    """True when the text is exactly one complete JSON value."""
-    return F.try_parse_json(line).isNotNull() & closes_its_value(line)
+def holds_one_value(parsed: Column) -> Column:
+    """True when a list of :func:`parsed_with_end` holds one value and the mark."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END_OF_LINE, F.lit(False))
 
 
 def classify_json_lines(lines: DataFrame, pattern: str = stage.TELEMETRY_PATTERN,
@@ -214,17 +209,18 @@ def classify_json_lines(lines: DataFrame, pattern: str = stage.TELEMETRY_PATTERN
     data, _doc``; `data` is the line's text unchanged and `_doc` its parsed
     variant, both set for accepted documents only.  Each line is parsed once.
     """
-    record = F.regexp_replace(F.col("line"), "\r$", "")
+    record = F.regexp_replace(F.col("line"), "\r\\z", "")
     base = (lines.where(stage.matches_pattern(F.col("path"), pattern))
             .select(F.lit(target).alias("target"), F.col("path").alias("file_path"),
                     "line_no", "arrived_ts", record.alias("record"), "line"))
-    parsed = compute_once(base, base.columns, [F.try_parse_json("line").alias("_doc")])
+    parsed = compute_once(base, base.columns, [parsed_with_end(F.col("line")).alias("_list")])
     kind_col = (F.when(F.col("line").rlike(_BLANK), F.lit(BLANK))
-                .when(F.col("_doc").isNotNull() & closes_its_value(F.col("line")),
-                      F.lit(ACCEPTED))
+                .when(holds_one_value(F.col("_list")), F.lit(ACCEPTED))
                 .otherwise(F.lit(REJECTED)))
     kinds = compute_once(parsed, ["target", "file_path", "line_no", "arrived_ts", "record",
-                                  "line", "_doc"], [kind_col.alias("kind")])
+                                  "line"],
+                         [F.try_variant_get("_list", "$[0]", "variant").alias("_doc"),
+                          kind_col.alias("kind")])
     accepted = F.col("kind") == ACCEPTED
     return kinds.select(
         "target", "file_path", "line_no", "arrived_ts", "record", "kind",

@@ -75,11 +75,21 @@ def read_landing(store: TableStore, target: str) -> DataFrame:
     return store.read_appended(target, LANDING_SCHEMAS[target])
 
 
+def latest_load_id(store: TableStore) -> int:
+    """The id of the newest load that landed or rejected anything; 0 if there is none."""
+    rejects = store.read_appended(REJECTS_TABLE, REJECTS_SCHEMA).select("load_id")
+    return rejects.union(read_history(store).select("load_id")).agg(F.max("load_id")).first()[0] or 0
+
+
+def next_load_id(store: TableStore) -> int:
+    """Ids of all loads, refreshes and ingests form one ascending sequence."""
+    return latest_load_id(store) + 1
+
+
 def latest_rejects(store: TableStore) -> DataFrame:
-    """Rejected lines of the newest load that recorded any."""
+    """Rejected lines of the newest load: none if it rejected nothing."""
     rejects = store.read_appended(REJECTS_TABLE, REJECTS_SCHEMA)
-    newest = rejects.agg(F.max("load_id").alias("load_id"))
-    return rejects.join(newest, "load_id", "left_semi").drop("load_id")
+    return rejects.where(F.col("load_id") == latest_load_id(store)).drop("load_id")
 
 
 def staged_table(target: str) -> str:

@@ -8,7 +8,7 @@ view without one:
   staging name and renamed into place, so readers only ever see complete
   versions and always read the newest one.
 * **day-partitioned** tables (the daily rollup) replace only the days a
-  batch touches.  Each day's rows live in ``<table>/day=<d>/v-<n>``, and a
+  batch touches.  Each day's rows live in ``<table>/day=<d>/<write>``, and a
   small versioned manifest ``<table>/_manifest`` maps every day to its
   current folder; readers follow the newest manifest.
 * **append** tables (landing tables, curated readings and work orders) grow
@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 _VERSION_PREFIX = "v-"
 _BATCH_PREFIX = "batch-"
 _STAGING = "_staging"
+_KEY_PREFIX = "_by-"
 
 
 class TableStore:
@@ -64,12 +65,12 @@ class TableStore:
             return []
         return sorted(st.getPath().getParent().getName() for st in found)
 
-    def _write_then_rename(self, df: DataFrame, final: str, table: str, partition_by=None) -> None:
+    def _write_then_rename(self, df: DataFrame, final: str, table: str,
+                           key: str | None = None) -> None:
         staging = f"{self.root}/{table}/{_STAGING}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
+        df.write.mode("errorifexists").parquet(staging)
+        if key is not None:
+            self.mark(staging, f"{_KEY_PREFIX}{key}")
         fs, dst = self._fs(final)
         fs.mkdirs(dst.getParent())
         if not fs.rename(self._Path(staging), dst):
@@ -98,14 +99,30 @@ class TableStore:
     def version_path(self, table: str, version: int) -> str:
         return f"{self.path(table)}/{_VERSION_PREFIX}{version:012d}"
 
-    def write_version(self, table: str, df: DataFrame, version: int | None = None) -> int:
-        """Write `df` as a complete new version; an existing version is kept."""
+    def keyed_version(self, table: str, key: str) -> int | None:
+        """The version that was written under `key`, if there is one."""
+        fs, p = self._fs(f"{self.path(table)}/{_VERSION_PREFIX}*/{_KEY_PREFIX}{key}")
+        found = fs.globStatus(p) or []
+        return max((int(st.getPath().getParent().getName()[len(_VERSION_PREFIX):])
+                    for st in found), default=None)
+
+    def write_version(self, table: str, df: DataFrame, version: int | None = None,
+                      key: str | None = None) -> int:
+        """Write `df` as a complete new version, numbered after the newest one.
+
+        `key` names the writer and its batch: a repeated write under the same
+        key changes nothing, while other writers never take its number.  An
+        explicit `version` is for tables with a single writer; one that
+        exists is kept.
+        """
+        if key is not None and (done := self.keyed_version(table, key)) is not None:
+            return done
         if version is None:
             latest = self.latest_version(table)
             version = 0 if latest is None else latest + 1
         final = self.version_path(table, version)
         if not self._complete(final):
-            self._write_then_rename(df, final, table)
+            self._write_then_rename(df, final, table, key)
         return version
 
     def read_version(self, table: str, schema: T.StructType,
@@ -178,20 +195,22 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace_days(self, table: str, df: DataFrame, day_col: str, version: int) -> int:
+    def replace_days(self, table: str, df: DataFrame, day_col: str, key: str) -> int:
         """Write the days present in `df` as new versions of those days.
 
         Days are named by the text of `day_col` (``null`` for NULL).  Days
-        not in `df` keep their current folders.  A version that already
-        exists is left as it is.
+        not in `df` keep their current folders.  A repeated write under the
+        same `key` changes nothing.
         """
         from pyspark.sql import functions as F
         manifest_table = self._manifest_table(table)
-        if version in self.versions(manifest_table):
-            return version
-        staging = f"{self.root}/{table}/{_STAGING}/{uuid.uuid4().hex}"
+        if (done := self.keyed_version(manifest_table, key)) is not None:
+            return done
+        write = uuid.uuid4().hex
+        staging = f"{self.root}/{table}/{_STAGING}/{write}"
         day = F.coalesce(F.col(day_col).cast("string"), F.lit("null"))
-        df.withColumn("_day", day).write.partitionBy("_day").parquet(staging)
+        # Rows of a day meet in few tasks, so a day gets few files.
+        df.withColumn("_day", day).hint("rebalance", "_day").write.partitionBy("_day").parquet(staging)
         fs, staging_path = self._fs(staging)
         written = {}
         for st in fs.listStatus(staging_path):
@@ -199,11 +218,10 @@ class TableStore:
             if st.isDirectory() and name.startswith("_day="):
                 value = name[len("_day="):]
                 value = "null" if value == "__HIVE_DEFAULT_PARTITION__" else value
-                final = f"{self.path(table)}/day={value}/{_VERSION_PREFIX}{version:012d}"
-                if not self.exists(final):
-                    fs.mkdirs(self._Path(final).getParent())
-                    if not fs.rename(st.getPath(), self._Path(final)):
-                        raise OSError(f"could not move {st.getPath()} to {final}")
+                final = f"{self.path(table)}/day={value}/{write}"
+                fs.mkdirs(self._Path(final).getParent())
+                if not fs.rename(st.getPath(), self._Path(final)):
+                    raise OSError(f"could not move {st.getPath()} to {final}")
                 written[value] = final
         current = {}
         latest = self.latest_version(manifest_table)
@@ -212,5 +230,4 @@ class TableStore:
                 current[r["day"]] = r["path"]
         current.update(written)
         manifest = self.spark.createDataFrame(sorted(current.items()), self._MANIFEST)
-        self.write_version(manifest_table, manifest.coalesce(1), version)
-        return version
+        return self.write_version(manifest_table, manifest.coalesce(1), key=key)

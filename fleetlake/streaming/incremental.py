@@ -3,7 +3,7 @@
 Each job reads a landing table as an append-only stream from its first row,
 so rows landed by bulk loads before the job started are included.  The
 stream checkpoint records consumed files only after the micro-batch has
-committed its output, and every output is keyed by the micro-batch id, so a
+committed its output, and every output is keyed by stream and micro-batch, so a
 restart or a replayed micro-batch neither loses nor duplicates rows.
 """
 
@@ -28,14 +28,13 @@ def landing_stream(spark: SparkSession, store: TableStore, target: str,
     reader = spark.readStream.schema(landing.LANDING_SCHEMAS[target])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{store.path(target)}/batch-*").withColumn(
-        "_raw_batch", tables.raw_batch_of(F.col("_metadata.file_path")))
+    return tables.with_source(reader.parquet(f"{store.path(target)}/batch-*"))
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, fn, trigger,
            store: TableStore) -> StreamingQuery:
     return (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-            .foreachBatch(runlog.logged(store, name, fn))
+            .foreachBatch(runlog.logged(store, name, checkpoint, fn))
             .trigger(**(trigger or FIVE_MINUTES)).start())
 
 
@@ -44,45 +43,43 @@ def start_telemetry_incremental(spark: SparkSession, store: TableStore, checkpoi
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Type newly landed raw documents and append them to the curated readings.
 
-    Raw batches already covered by the newest backfill are skipped, and
+    Batches that a refresh or the newest backfill has typed are skipped, and
     `since` (a load time) restricts the feed to rows landed after it.
     """
     src = landing_stream(spark, store, stage.TELEMETRY_TARGET, max_files_per_trigger)
     if since is not None:
         src = src.where(F.col("load_ts") > feeds.timestamp_literal(since))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        gen = tables.telemetry_generation(store)
-        covered = _covered(store, gen)
-        rows = batch.join(covered, batch["_raw_batch"] == covered["raw_batch"], "left_anti")
-        store.append(tables.TELEMETRY_CURATED, tel.backfill(rows),
-                     f"{tables.generation_prefix(gen)}incr-{batch_id:09d}")
+    def append(batch: DataFrame, key: str) -> None:
+        prefix = tables.generation_prefix(tables.telemetry_generation(store))
+        rows = tables.not_taken(store, tables.TELEMETRY_CURATED, batch, prefix)
+        store.append(tables.TELEMETRY_CURATED, tel.backfill(rows), f"{prefix}incr-{key}")
+        tables.record_files(store, tables.TELEMETRY_CURATED, batch, f"{prefix}incr-{key}")
 
     return _start(src, "telemetry_incremental", checkpoint, append, trigger, store)
 
 
-def _covered(store: TableStore, generation: int) -> DataFrame:
-    """Raw landing batches already typed into the given generation."""
-    name = f"g{generation:06d}"
-    if generation == 0 or not store.has_batch(tables.TELEMETRY_COVER, name):
-        return store.spark.createDataFrame([], tables.COVER_SCHEMA)
-    return store.spark.read.schema(tables.COVER_SCHEMA).parquet(
-        store.batch_path(tables.TELEMETRY_COVER, name))
-
-
 def rebuild_telemetry(store: TableStore) -> int:
     """Replace the curated readings as a whole from every landed raw document.
 
-    The rebuild starts a new generation, so readers switch to it at once and
-    never see doubled rows; it records which raw batches it covered, and the
-    incremental job skips those from then on.
+    The rebuild starts a new generation with a daily rollup of its own, so
+    readers never see doubled rows.  It lists the landed batches once and
+    records them, and the incremental jobs skip them from then on; streams
+    over the readings turn to the new generation when they are restarted.
     """
-    gen = tables.telemetry_generation(store) + 1
-    raw = landing.read_landing(store, stage.TELEMETRY_TARGET)
-    raw_batches = [b for b in store.batches(stage.TELEMETRY_TARGET)]
-    cover = store.spark.createDataFrame([(b,) for b in raw_batches], tables.COVER_SCHEMA)
-    store.append(tables.TELEMETRY_COVER, cover, f"g{gen:06d}")
-    store.append(tables.TELEMETRY_CURATED, tel.backfill(raw), f"{tables.generation_prefix(gen)}full")
+    gen = tables.next_generation(store)
+    full = f"{tables.generation_prefix(gen)}full"
+    batches = store.batches(stage.TELEMETRY_TARGET)
+    schema = landing.LANDING_SCHEMAS[stage.TELEMETRY_TARGET]
+    paths = [store.batch_path(stage.TELEMETRY_TARGET, b) for b in batches]
+    raw = (store.spark.read.schema(schema).parquet(*paths) if paths
+           else store.spark.createDataFrame([], schema))
+    tables.record_batches(store, tables.TELEMETRY_CURATED, batches, full)
+    rollup = tables.rollup_of(tables.DAILY_ROLLUP, gen)
+    readings = tel.backfill(raw)
+    tables.update_rollup(store, rollup, readings, full)
+    tables.record_batches(store, rollup, [full], full)
+    store.append(tables.TELEMETRY_CURATED, readings, full)
     return gen
 
 
@@ -92,8 +89,10 @@ def start_maintenance_incremental(spark: SparkSession, store: TableStore, checkp
     """Append newly landed work orders to the curated table, load time dropped."""
     src = landing_stream(spark, store, stage.MAINTENANCE_TARGET, max_files_per_trigger)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        store.append(tables.MAINTENANCE_CURATED, mt.curate(batch), f"incr-{batch_id:09d}")
+    def append(batch: DataFrame, key: str) -> None:
+        rows = tables.not_taken(store, tables.MAINTENANCE_CURATED, batch)
+        store.append(tables.MAINTENANCE_CURATED, mt.curate(rows), f"incr-{key}")
+        tables.record_files(store, tables.MAINTENANCE_CURATED, batch, f"incr-{key}")
 
     return _start(src, "maintenance_incremental", checkpoint, append, trigger, store)
 
@@ -109,9 +108,9 @@ def start_vehicles_incremental(spark: SparkSession, store: TableStore, checkpoin
     """
     src = landing_stream(spark, store, stage.VEHICLES_TARGET, max_files_per_trigger)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, key: str) -> None:
         arrivals = batch.withColumnRenamed("load_ts", "arrived_ts")
-        version = tables.upsert_vehicles(store, arrivals, batch_id)
+        version = tables.upsert_vehicles(store, arrivals, key)
         if on_version is not None:
             on_version(version)
 

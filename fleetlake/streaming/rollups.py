@@ -2,7 +2,7 @@
 
 Curated readings are read as a stream.  Each micro-batch is reduced to
 mergeable per vehicle-day partials (sums, counts, extremes) and merged into
-the stored rollup, written as a new version named after the micro-batch.
+the stored rollup, written as a new version keyed by the micro-batch.
 No watermark is used: a reading that arrives days late simply updates its
 own day, exactly as the batch fact counts it.  The stored rollup is the
 state, so a restart resumes from the last committed version and a replayed
@@ -27,20 +27,33 @@ def curated_stream(spark: SparkSession, store: TableStore,
     reader = spark.readStream.schema(schemas.CURATED_TELEMETRY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables.telemetry_stream_glob(store))
+    return tables.with_source(reader.parquet(tables.telemetry_stream_glob(store)))
+
+
+def _merge(store: TableStore, rollup: str, batch: DataFrame, key: str) -> list[str]:
+    """Merge readings that the rollup lacks; returns the days they touch."""
+    rows = tables.not_taken(store, rollup, batch)
+    _, days = tables.update_rollup_days(store, rollup, rows, key)
+    tables.record_files(store, rollup, batch, key)
+    return days
 
 
 def start_daily_rollup(spark: SparkSession, store: TableStore, checkpoint: str, *,
                        table: str = tables.DAILY_ROLLUP, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the per vehicle-day rollup current as curated readings stream in."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.update_rollup(store, table, batch, batch_id)
+    """Keep the per vehicle-day rollup current as curated readings stream in.
+
+    Readings that a refresh or a backfill has merged are skipped.
+    """
+    rollup = tables.rollup_of(table, tables.telemetry_generation(store))
+
+    def merge(batch: DataFrame, key: str) -> None:
+        _merge(store, rollup, batch, key)
 
     return (curated_stream(spark, store, max_files_per_trigger)
             .writeStream.queryName("telemetry_daily_stream")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(runlog.logged(store, "telemetry_daily_stream", merge))
+            .foreachBatch(runlog.logged(store, "telemetry_daily_stream", checkpoint, merge))
             .trigger(**(trigger or FIVE_MINUTES)).start())
 
 
@@ -58,15 +71,17 @@ def start_active_alerts(spark: SparkSession, store: TableStore, checkpoint: str,
     picked up at the next publish; call :func:`republish_active_alerts`
     after a vehicle version to publish at once.
     """
-    def merge_and_publish(batch: DataFrame, batch_id: int) -> None:
-        version, days = tables.update_rollup_days(store, ALERTS_ROLLUP, batch, batch_id)
-        tables.advance_alerts(store, ALERTS_ROLLUP, days, version)
-        tables.publish_alert_state(store, version)
+    rollup = tables.rollup_of(ALERTS_ROLLUP, tables.telemetry_generation(store))
+
+    def merge_and_publish(batch: DataFrame, key: str) -> None:
+        days = _merge(store, rollup, batch, key)
+        tables.advance_alerts(store, rollup, days, key)
+        tables.publish_alert_state(store, key)
 
     return (curated_stream(spark, store, max_files_per_trigger)
             .writeStream.queryName("active_alerts_stream")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(runlog.logged(store, "active_alerts_stream", merge_and_publish))
+            .foreachBatch(runlog.logged(store, "active_alerts_stream", checkpoint, merge_and_publish))
             .trigger(**(trigger or FIVE_MINUTES)).start())
 
 

@@ -14,7 +14,6 @@ from fleetlake.storage import TableStore
 
 VEHICLES_CURATED = "vehicles_curated"
 TELEMETRY_CURATED = "telemetry_curated"
-TELEMETRY_COVER = "telemetry_curated_cover"
 MAINTENANCE_CURATED = "maintenance_curated"
 DAILY_ROLLUP = "telemetry_daily_rollup"
 ACTIVE_ALERTS = "active_alerts"
@@ -35,7 +34,9 @@ ACTIVE_ALERTS_SCHEMA = T.StructType([
     T.StructField("alert_type", T.StringType()), T.StructField("event_date", T.DateType()),
 ])
 
-COVER_SCHEMA = T.StructType([T.StructField("raw_batch", T.StringType())])
+# What a table has taken from another: whole batches, or single files of them.
+COVER_SCHEMA = T.StructType([T.StructField("raw_batch", T.StringType()),
+                             T.StructField("raw_file", T.StringType())])
 
 
 def read_vehicles(store: TableStore) -> DataFrame:
@@ -44,16 +45,57 @@ def read_vehicles(store: TableStore) -> DataFrame:
         *schemas.VEHICLE_COLUMNS)
 
 
-def upsert_vehicles(store: TableStore, arrivals: DataFrame, version: int | None = None) -> int:
+def upsert_vehicles(store: TableStore, arrivals: DataFrame, key: str | None = None) -> int:
     """Write a new version of the curated vehicles with `arrivals` applied.
 
     `arrivals` carries arrived_ts, file_path, line_no and the vehicle columns.
-    A version that already exists is left as it is.
+    A repeated upsert under the same `key` changes nothing.
     """
-    if version is not None and version in store.versions(VEHICLES_CURATED):
-        return version
     current = store.read_version(VEHICLES_CURATED, VEHICLES_CURATED_SCHEMA)
-    return store.write_version(VEHICLES_CURATED, vh.apply_upsert(current, arrivals), version)
+    return store.write_version(VEHICLES_CURATED, vh.apply_upsert(current, arrivals), key=key)
+
+
+# -- what has been taken from which batch -------------------------------------------
+# Refreshes, streams and backfills all feed the same tables.  Each records the
+# batches or files it took, and skips those that another one took before.
+
+def _cover_table(table: str) -> str:
+    return f"{table}_cover"
+
+
+def not_taken(store: TableStore, table: str, rows: DataFrame, prefix: str = "") -> DataFrame:
+    """`rows` (with _raw_batch and _raw_file) without those `table` already has.
+
+    `prefix` limits the records to those of one generation.
+    """
+    cover = _cover_table(table)
+    paths = [store.batch_path(cover, b) for b in store.batches(cover) if b.startswith(prefix)]
+    if not paths:
+        return rows
+    taken = store.spark.read.schema(COVER_SCHEMA).parquet(*paths)
+    batches = taken.where("raw_file is null").select(F.col("raw_batch").alias("_raw_batch"))
+    files = taken.where("raw_file is not null").select(F.col("raw_file").alias("_raw_file"))
+    return rows.join(batches.distinct(), "_raw_batch", "left_anti").join(
+        files.distinct(), "_raw_file", "left_anti")
+
+
+def record_files(store: TableStore, table: str, rows: DataFrame, name: str) -> None:
+    """Record that `table` has all files that `rows` come from."""
+    taken = rows.select(F.col("_raw_batch").alias("raw_batch"), F.col("_raw_file").alias("raw_file"))
+    store.append(_cover_table(table), taken.distinct().coalesce(1), name)
+
+
+def record_batches(store: TableStore, table: str, batches: list[str], name: str) -> None:
+    """Record that `table` has these batches as a whole."""
+    taken = store.spark.createDataFrame([(b, None) for b in batches], COVER_SCHEMA)
+    store.append(_cover_table(table), taken.coalesce(1), name)
+
+
+def with_source(rows: DataFrame) -> DataFrame:
+    """Streamed rows with the batch and file that each comes from."""
+    path = F.col("_metadata.file_path")
+    return rows.withColumns({"_raw_batch": raw_batch_of(path),
+                             "_raw_file": F.regexp_extract(path, "/batch-([^/]+/[^/]+)$", 1)})
 
 
 # -- curated telemetry: generations of appended batches ---------------------------
@@ -65,6 +107,12 @@ def telemetry_generation(store: TableStore) -> int:
     return max(gens) if gens else 0
 
 
+def next_generation(store: TableStore) -> int:
+    """A number that no backfill has used, be it one that stopped part-way."""
+    begun = store.batches(_cover_table(TELEMETRY_CURATED)) + store.batches(TELEMETRY_CURATED)
+    return 1 + max((int(b[1:7]) for b in begun), default=0)
+
+
 def generation_prefix(generation: int) -> str:
     return f"g{generation:06d}-"
 
@@ -90,32 +138,37 @@ def read_maintenance(store: TableStore) -> DataFrame:
 
 # -- daily rollup and alerts ----------------------------------------------------------
 
-def update_rollup(store: TableStore, table: str, readings: DataFrame, version: int) -> int:
+def rollup_of(table: str, generation: int) -> str:
+    """Each generation of readings has its own rollup."""
+    return table if generation == 0 else f"{table}_{generation_prefix(generation)[:-1]}"
+
+
+def update_rollup(store: TableStore, table: str, readings: DataFrame, key: str) -> int:
     """Merge the partial aggregates of new readings into the rollup.
 
     Only the days the readings touch are read, merged and rewritten, so a
     micro-batch costs in proportion to the days it covers (late readings
     included), not to the whole history.
     """
-    return update_rollup_days(store, table, readings, version)[0]
+    return update_rollup_days(store, table, readings, key)[0]
 
 
 def update_rollup_days(store: TableStore, table: str, readings: DataFrame,
-                       version: int) -> tuple[int, list[str]]:
+                       key: str) -> tuple[int, list[str]]:
     """As :func:`update_rollup`, also returning the days the readings touched."""
     partials = tel.daily_partials(readings).cache()
     days = [("null" if r[0] is None else str(r[0]))
             for r in partials.select("event_date").distinct().collect()]
-    if version not in store.day_versions(table):
-        current = store.read_days(table, tel.PARTIALS_SCHEMA, days)
-        merged = tel.merge_partials(current, partials)
-        store.replace_days(table, merged, "event_date", version)
+    current = store.read_days(table, tel.PARTIALS_SCHEMA, days)
+    merged = tel.merge_partials(current, partials)
+    version = store.replace_days(table, merged, "event_date", key)
     partials.unpersist()
     return version, days
 
 
 def read_partials(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
-    return store.read_days(table, tel.PARTIALS_SCHEMA)
+    """The rollup of the current generation of readings."""
+    return store.read_days(rollup_of(table, telemetry_generation(store)), tel.PARTIALS_SCHEMA)
 
 
 def read_daily(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
@@ -129,7 +182,7 @@ ALERT_STATE_SCHEMA = T.StructType([
 ])
 
 
-def advance_alerts(store: TableStore, rollup_table: str, days: list[str], version: int) -> int:
+def advance_alerts(store: TableStore, rollup_table: str, days: list[str], key: str) -> int:
     """Advance the per-vehicle latest alerting day from the days a batch touched.
 
     Appending readings can only raise a day's maximum temperature and
@@ -141,8 +194,6 @@ def advance_alerts(store: TableStore, rollup_table: str, days: list[str], versio
     The state covers every vehicle id; the vehicle table is joined when the
     alerts are published, so vehicles that arrive later are picked up then.
     """
-    if version in store.versions(ALERT_STATE):
-        return version
     touched = tel.daily_from_partials(store.read_days(rollup_table, tel.PARTIALS_SCHEMA, days))
     fresh = (touched.where(F.col("vehicle_id").isNotNull())
              .select("vehicle_id", "event_date", al.alert_type().alias("alert_type"))
@@ -152,17 +203,17 @@ def advance_alerts(store: TableStore, rollup_table: str, days: list[str], versio
     latest = (state.unionByName(fresh).groupBy("vehicle_id")
               .agg(F.max_by(F.struct("event_date", "alert_type"), order).alias("a"))
               .select("vehicle_id", "a.event_date", "a.alert_type"))
-    return store.write_version(ALERT_STATE, latest, version)
+    return store.write_version(ALERT_STATE, latest, key=key)
 
 
-def publish_alert_state(store: TableStore, version: int | None = None) -> int:
+def publish_alert_state(store: TableStore, key: str | None = None) -> int:
     """Publish the active alerts of known vehicles from the alert state."""
     state = store.read_version(ALERT_STATE, ALERT_STATE_SCHEMA)
     dim = read_vehicles(store).where(F.col("vehicle_id").isNotNull()).select(
         "vehicle_id", "depot", "make", "model")
     alerts = state.join(dim, "vehicle_id", "inner").select(
         "vehicle_id", "depot", "make", "model", "alert_type", "event_date")
-    return store.write_version(ACTIVE_ALERTS, alerts, version)
+    return store.write_version(ACTIVE_ALERTS, alerts, key=key)
 
 
 def read_active_alerts(store: TableStore) -> DataFrame:
