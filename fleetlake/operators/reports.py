@@ -367,7 +367,8 @@ def telemetry_quality_by_file(classified: DataFrame, wide: DataFrame,
                  F.count_if((F.col("fuel_pct") > 100) | (F.col("engine_temp_c") > 150))
                  .alias("implausible"),
                  F.count_if(lag > max_lag_hours).alias("late")))
-    copies = (classified.where(accepted).groupBy("file_path", "data")
+    copies = (classified.where(accepted)
+              .groupBy("file_path", F.sha2(F.col("data").cast("binary"), 256))
               .agg(F.count(F.lit(1)).alias("n"))
               .groupBy("file_path").agg(F.sum(F.col("n") - 1).alias("repeated_documents")))
     out = lines.join(docs, "file_path", "left").join(copies, "file_path", "left")
@@ -392,31 +393,32 @@ def reading_pairs(curated: DataFrame, required: list[str], carried: list[str]) -
     ordered by time, then file and line.  Returns vehicle_id, event_date and
     event_ts of the current reading, its `carried` columns, and `_prev`, a
     struct of the previous reading's event_ts and `carried` columns.  Pairs
-    are formed within vehicle-day windows; a day's first reading is paired
-    with the last reading of the vehicle's previous reporting day, found in
-    a window over one summary row per vehicle-day, so no window partition
-    grows with a vehicle's total number of readings.
+    are formed within windows of one vehicle and hour; an hour's first reading
+    is paired with the last one of the vehicle's previous reporting hour, found
+    in a window over one summary row per vehicle and hour, so no window
+    partition grows with a vehicle's share of the readings.
     """
     cond = F.col("vehicle_id").isNotNull() & F.col("event_ts").isNotNull()
     for c in required:
         cond = cond & F.col(c).isNotNull()
     order = F.struct("event_ts", "file_path", "line_no")
-    rows = curated.where(cond).select("vehicle_id", F.to_date("event_ts").alias("event_date"),
+    rows = curated.where(cond).select("vehicle_id", F.date_trunc("hour", "event_ts").alias("_hour"),
                                       order.alias("o"), "event_ts", *carried)
-    within = Window.partitionBy("vehicle_id", "event_date").orderBy("o")
+    within = Window.partitionBy("vehicle_id", "_hour").orderBy("o")
     point = F.struct("event_ts", *carried)
-    rows = (rows.withColumn("_prev_in_day", F.lag(point).over(within))
-            .withColumn("_first_in_day", F.row_number().over(within) == 1))
-    days = (rows.groupBy("vehicle_id", "event_date")
-            .agg(F.max_by(point, F.col("o")).alias("_last")))
-    across = Window.partitionBy("vehicle_id").orderBy("event_date")
-    before = days.select("vehicle_id", "event_date",
-                         F.lag("_last").over(across).alias("_prev_day_last"))
-    prev = F.when(F.col("_first_in_day"), F.col("_prev_day_last")).otherwise(
-        F.col("_prev_in_day"))
-    return (rows.join(before, ["vehicle_id", "event_date"], "left")
+    rows = (rows.withColumn("_prev_in_hour", F.lag(point).over(within))
+            .withColumn("_first_in_hour", F.row_number().over(within) == 1))
+    hours = (rows.groupBy("vehicle_id", "_hour")
+             .agg(F.max_by(point, F.col("o")).alias("_last")))
+    across = Window.partitionBy("vehicle_id").orderBy("_hour")
+    before = hours.select("vehicle_id", "_hour",
+                          F.lag("_last").over(across).alias("_prev_hour_last"))
+    prev = F.when(F.col("_first_in_hour"), F.col("_prev_hour_last")).otherwise(
+        F.col("_prev_in_hour"))
+    return (rows.join(before, ["vehicle_id", "_hour"], "left")
             .withColumn("_prev", prev).where(F.col("_prev").isNotNull())
-            .select("vehicle_id", "event_date", "event_ts", *carried, "_prev"))
+            .select("vehicle_id", F.to_date("event_ts").alias("event_date"), "event_ts",
+                    *carried, "_prev"))
 
 
 def fuel_anomalies(curated: DataFrame) -> DataFrame:

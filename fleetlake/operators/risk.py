@@ -146,18 +146,17 @@ def evaluate(model: RiskModel, features: DataFrame) -> DataFrame:
     Over the held-out week: vehicles scored, vehicles that did need an
     unplanned repair the week after (and their share, the base rate), the
     area under the ROC curve, and the share of repairs among the tenth of
-    vehicles with the highest scores.
+    vehicles with the highest scores (all that tie with the last of them).
     """
     held = features.where(F.col("label").isNotNull()
                           & (F.col("week_start") == F.lit(model.holdout_week)))
     scored = model.model.transform(held).select(
         "label", vector_to_array("probability")[1].alias("score"))
-    top = scored.withColumn("_decile", F.ntile(10).over(
-        Window.orderBy(F.col("score").desc())))
-    return (top.agg(F.count(F.lit(1)).alias("vehicles"),
+    top_tenth = scored.agg(F.percentile_approx("score", 0.9, 10000)).first()[0]
+    return (scored.agg(F.count(F.lit(1)).alias("vehicles"),
                     F.sum("label").cast("bigint").alias("repairs"),
                     F.avg("label").alias("base_rate"),
-                    F.avg(F.when(F.col("_decile") == 1, F.col("label"))).alias("top_decile_rate"))
+                    F.avg(F.when(F.col("score") >= F.lit(top_tenth), F.col("label"))).alias("top_decile_rate"))
             .select(F.lit(model.holdout_week).cast("date").alias("holdout_week"), "vehicles",
                     "repairs", "base_rate", F.lit(model.holdout_auc).cast("double").alias("auc"),
                     "top_decile_rate"))

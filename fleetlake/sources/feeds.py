@@ -40,6 +40,7 @@ _FIELD_AFTER_COMMA = f",({_FIELD})"
 
 _INTEGER = "^-?[0-9]+$"
 _DECIMAL = "^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)$"
+_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
 _BLANK = "^\\s*$"
 
 
@@ -48,8 +49,10 @@ class CsvFeed:
     """A positional CSV feed: target table, file pattern and typed columns.
 
     `columns` pairs each column name with one of ``string``, ``bigint``,
-    ``double``, ``decimal(38,0)`` or ``date``.  Dates are tried against
-    `date_formats` in order; the first real date wins.
+    ``double``, ``decimal(p,s)``, ``boolean``, ``timestamp_ntz`` or ``date``.
+    Dates are tried against `date_formats` in order; the first real date wins.
+    Digits beyond a decimal's scale are rounded; a scale of 0 takes whole
+    numbers only.
     """
 
     target: str
@@ -77,26 +80,31 @@ MAINTENANCE_FEED = CsvFeed(
 )
 
 
+_COLUMN_KINDS = {
+    "int": "bigint", "integer": "bigint", "long": "bigint", "bigint": "bigint",
+    "float": "double", "real": "double", "double": "double",
+    "timestamp": "timestamp_ntz", "datetime": "timestamp_ntz", "timestamp_ntz": "timestamp_ntz",
+    "boolean": "boolean", "bool": "boolean", "string": "string", "date": "date",
+}
+
+
+def _column_kind(text: str) -> str:
+    """The type that a caller's column type stands for."""
+    kind = text.lower().replace(" ", "")
+    number = re.fullmatch(r"(?:decimal|numeric|number)(?:\(([0-9]+)(?:,([0-9]+))?\))?", kind)
+    if number:
+        return f"decimal({number[1] or 38},{number[2] or 0})"
+    if kind not in _COLUMN_KINDS:
+        raise ValueError(f"unsupported column type {text!r}")
+    return _COLUMN_KINDS[kind]
+
+
 def feed_from_ddl(target: str, pattern: str, ddl: str,
                   date_formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> CsvFeed:
-    """Build a feed from a caller's column list such as ``"id string, n bigint"``."""
-    cols = []
-    for part in ddl.split(","):
-        part = part.strip()
-        if not part:
-            continue
-        name, kind = part.split(None, 1)
-        kind = kind.strip().lower().replace(" ", "")
-        if kind in ("int", "integer", "long"):
-            kind = "bigint"
-        if kind in ("float", "real"):
-            kind = "double"
-        if kind.startswith("decimal") or kind == "number":
-            kind = "decimal(38,0)"
-        if kind not in ("string", "bigint", "double", "decimal(38,0)", "date"):
-            raise ValueError(f"unsupported column type {kind!r} for {name}")
-        cols.append((name, kind))
-    return CsvFeed(target=target, pattern=pattern, columns=tuple(cols),
+    """Build a feed from a caller's column list such as ``"id string, price decimal(10,2)"``."""
+    parts = [part.split(None, 1) for part in re.split(r",(?![^(]*\))", ddl) if part.strip()]
+    return CsvFeed(target=target, pattern=pattern,
+                   columns=tuple((name, _column_kind(kind)) for name, kind in parts),
                    date_formats=tuple(date_formats))
 
 
@@ -128,8 +136,13 @@ def _typed(raw: Column, kind: str, date_formats) -> tuple[Column, Column]:
         value = F.when(raw.rlike(_INTEGER), raw.try_cast("bigint"))
     elif kind == "double":
         value = F.when(raw.rlike(_DECIMAL), raw.try_cast("double"))
-    elif kind == "decimal(38,0)":
-        value = F.when(raw.rlike(_INTEGER), raw.try_cast("decimal(38,0)"))
+    elif kind.startswith("decimal"):
+        shape = _INTEGER if kind.endswith(",0)") else _DECIMAL
+        value = F.when(raw.rlike(shape), raw.try_cast(kind))
+    elif kind == "timestamp_ntz":
+        value = F.when(raw.rlike(_TIMESTAMP), raw.try_cast(kind))
+    elif kind == "boolean":
+        value = raw.try_cast(kind)
     elif kind == "date":
         value = F.coalesce(*[
             F.when(raw.rlike(_format_regex(fmt)),

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.sources import feeds, loads
@@ -109,3 +110,17 @@ def test_generic_loader_types_caller_columns(spark):
     assert out[0]["load_ts"] == dt.datetime(2025, 1, 3)
     assert feeds.feed_from_ddl("t", "p", "a int, b number").columns == (
         ("a", "bigint"), ("b", "decimal(38,0)"))
+
+
+def test_generic_loader_types_sales_columns(spark):
+    lines = lines_df(spark, {"pos/pos_2025.csv": [
+        "txn,price,paid,at", "T1,12.345,true,2025-01-02 10:30:00", "T2,,no,2025-01-02T10:30",
+        "T3,1.5,maybe,2025-01-02", "T4,123456789.5,true,2025-01-02", "T5,1.5,true,2025-13-02"]})
+    out = loads.load_table(lines, "pos", ".*pos.*[.]csv",
+                           "txn string, price decimal(10, 2), paid boolean, at timestamp",
+                           "2025-01-03 00:00:00").orderBy("txn").collect()
+    half_past = dt.datetime(2025, 1, 2, 10, 30)
+    assert [(r["txn"], r["price"], r["paid"], r["at"]) for r in out] == [
+        ("T1", Decimal("12.35"), True, half_past), ("T2", None, False, half_past)]
+    with pytest.raises(ValueError):
+        feeds.feed_from_ddl("t", "p", "a map<string,string>")
