@@ -13,7 +13,7 @@ with the number of executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # File-name patterns of the three feeds, matched against the whole
@@ -64,47 +64,54 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def files_to_lines(files: DataFrame, root: str | None = None) -> DataFrame:
-    """Split whole-file rows into line rows.
+def blocks_of(files: DataFrame) -> DataFrame:
+    """The lines of text files as Spark reads them: path, arrived_ts, block and line.
 
-    `files` has `path`, `content` (the whole text) and `arrived_ts`.  The
-    line number is the 1-based position of the line in its file; the final
-    empty piece after a closing newline is not a line.  When `root` is given
-    it is cut from the front of each path so that patterns see stage-relative
-    paths.
+    `block` is where the split that holds the line begins in its file.  A
+    file's arrival time is its modification time in the store.
     """
-    path = F.col("path")
-    if root is not None:
-        prefix = root.rstrip("/") + "/"
-        path = F.when(F.startswith(path, F.lit(prefix)),
-                      F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-    pieces = F.split(F.col("content"), "\n")
-    # A file that ends with a newline yields one trailing empty piece.
-    pieces = F.when(F.endswith(F.col("content"), F.lit("\n")),
-                    F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return (files
-            .select(path.alias("path"), F.col("arrived_ts"),
-                    F.posexplode(pieces).alias("pos", "line"))
-            .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    "line", "arrived_ts"))
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_ts"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def number_lines(blocks: DataFrame, root: str) -> DataFrame:
+    """Lines with their 1-based number in the file, from :func:`blocks_of`.
+
+    The lines of one block stand together in one partition, so a line's number
+    is its distance from the first line of its block plus the lines of the
+    blocks before.  Only the blocks are counted and summed per file; a file of
+    any size is read in parallel.  `root` is cut from the front of each path
+    so that patterns see stage-relative paths.  Empty files have no lines.
+    """
+    placed = blocks.withColumn("_at", F.monotonically_increasing_id())
+    counted = placed.groupBy("path", "block").agg(F.min("_at").alias("_first"),
+                                                  F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.select("path", "block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                                               - F.col("_first") + 1).alias("_offset"))
+    return (placed.join(offsets, ["path", "block"])
+            .select(_below(root, "path").alias("path"),
+                    (F.col("_at") + F.col("_offset")).alias("line_no"), "line", "arrived_ts"))
 
 
 def read_stage_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file under a stage folder as lines.
+    """Read every file under a stage folder as numbered lines.
 
-    A file's arrival time is its modification time in the store.  Each file
-    is read whole (feed files are small compared to a task), which is what
-    gives exact line numbers.  Like every Spark file source, the listing
-    skips names that start with ``_`` or ``.``; no feed pattern matches such
-    names, so loads are unaffected.
+    Like every Spark file source, the listing skips names that start with
+    ``_`` or ``.``; no feed pattern matches such names, so loads are unaffected.
     """
-    files = (spark.read.format("text").option("wholetext", "true")
-             .option("recursiveFileLookup", "true").load(root)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.col("value").alias("content"),
-                     F.col("_metadata.file_modification_time")
-                     .cast("timestamp_ntz").alias("arrived_ts")))
-    return files_to_lines(files, _qualified_root(spark, root))
+    files = (spark.read.format("text").option("lineSep", "\n")
+             .option("recursiveFileLookup", "true").load(root))
+    return number_lines(blocks_of(files), _qualified_root(spark, root))
+
+
+def _below(root: str, path: str) -> Column:
+    """A path without the root folder in front."""
+    prefix = root.rstrip("/") + "/"
+    return F.when(F.startswith(path, F.lit(prefix)),
+                  F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(F.col(path))
 
 
 def _qualified_root(spark: SparkSession, root: str) -> str:
@@ -142,12 +149,9 @@ def list_stage(spark: SparkSession, root: str) -> DataFrame:
     when it is not selected), so listing a large stage is cheap.  Names that
     start with ``_`` or ``.`` are hidden from Spark's file listing.
     """
-    prefix = _qualified_root(spark, root).rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "modificationTime", "length"))
     return files.select(
-        F.when(F.startswith("path", F.lit(prefix)),
-               F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
-        .alias("file_path"),
+        _below(_qualified_root(spark, root), "path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_ts"),
         F.col("length").alias("size_bytes"))
