@@ -52,14 +52,17 @@ def has_key(doc: Column, key: str) -> Column:
     return field(doc, f"$.{key}").isNotNull()
 
 
-def field_lookups(doc: Column) -> list[Column]:
-    """One path lookup per value the typing rules need.
+def field_lookups(doc: Column, fields: tuple[str, ...] = ()) -> list[Column]:
+    """One path lookup per value the typing rules need, for some reading columns or all.
 
     ``_j_<name>`` is the field as JSON text (strings keep their quotes) and
     ``_s_<name>`` the field cast to text.
     """
+    needed = {*fields, "timestamp"} if "event_ts" in fields else set(fields)
     out = []
     for name, path, kind in READING_FIELDS:
+        if needed and name not in needed:
+            continue
         if kind in ("string", "time", "boolean"):
             out.append(F.to_json(field(doc, path)).alias(f"_j_{name}"))
         if kind in ("string", "time", "number", "whole"):
@@ -91,23 +94,23 @@ def time_text(text: Column) -> Column:
                   F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
 
 
-def typed_fields() -> list[Column]:
-    """The eleven wide reading columns from the lookups of :func:`field_lookups`.
+def typed_fields(fields: tuple[str, ...] = ()) -> list[Column]:
+    """The eleven wide reading columns, or some, from the lookups of :func:`field_lookups`.
 
     event_ts comes from key event_ts when that yields a time, else from key
     timestamp; rpm is rounded half away from zero.
     """
-    return [
-        _string("vehicle_id").alias("vehicle_id"),
-        F.coalesce(time_text(_string("event_ts")), time_text(_string("timestamp")))
-        .alias("event_ts"),
-        _number("gps_lat").alias("gps_lat"),
-        _number("gps_lon").alias("gps_lon"),
-        _number("speed_kmph").alias("speed_kmph"),
-        _number("engine_temp_c").alias("engine_temp_c"),
-        F.round(_number("rpm"), 0).try_cast("bigint").alias("rpm"),
-        _number("fuel_pct").alias("fuel_pct"),
-        _boolean("coolant_ok").alias("coolant_ok"),
-        F.col("_a_dtc_codes").alias("dtc_codes"),
-        _boolean("harsh_braking").alias("harsh_braking"),
-    ]
+    typed = {
+        "vehicle_id": _string("vehicle_id"),
+        "event_ts": F.coalesce(time_text(_string("event_ts")), time_text(_string("timestamp"))),
+        "gps_lat": _number("gps_lat"),
+        "gps_lon": _number("gps_lon"),
+        "speed_kmph": _number("speed_kmph"),
+        "engine_temp_c": _number("engine_temp_c"),
+        "rpm": F.round(_number("rpm"), 0).try_cast("bigint"),
+        "fuel_pct": _number("fuel_pct"),
+        "coolant_ok": _boolean("coolant_ok"),
+        "dtc_codes": F.col("_a_dtc_codes"),
+        "harsh_braking": _boolean("harsh_braking"),
+    }
+    return [typed[name].alias(name) for name in fields or typed]

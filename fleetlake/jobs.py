@@ -195,7 +195,7 @@ def duplicate_readings(spark, tables_dir) -> DataFrame:
 
 def telemetry_freshness(spark, tables_dir) -> DataFrame:
     """The newest reading time."""
-    return rp.telemetry_freshness(model(spark, tables_dir).telemetry)
+    return rp.telemetry_freshness(model(spark, tables_dir).telemetry_fields("event_ts"))
 
 
 def reporting_gaps(spark, tables_dir) -> DataFrame:

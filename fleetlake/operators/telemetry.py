@@ -20,15 +20,17 @@ LOW_FUEL_PCT = 15.0
 HARSH_BRAKING_EVENTS = 4
 
 
-def flatten_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_docs(docs: DataFrame, keep: tuple[str, ...] = (),
+                 fields: tuple[str, ...] = ()) -> DataFrame:
     """Parsed documents (file_path, line_no, `_doc` variant) to wide readings.
 
     Field lookups are computed once per document; the typing rules then
-    work on those values.  Columns named in `keep` are carried along.
+    work on those values.  Columns named in `keep` are carried along; `fields`
+    names the reading columns to look up and return, all of them by default.
     """
     base = ["file_path", "line_no", *keep]
-    looked_up = compute_once(docs, base, J.field_lookups(F.col("_doc")))
-    return looked_up.select("file_path", "line_no", *J.typed_fields(), *keep)
+    looked_up = compute_once(docs, base, J.field_lookups(F.col("_doc"), fields))
+    return looked_up.select("file_path", "line_no", *J.typed_fields(fields), *keep)
 
 
 def flatten(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -90,9 +90,13 @@ class FleetModel:
     @cached_property
     def telemetry_wide(self) -> DataFrame:
         """Wide readings with their file's arrival time carried along."""
+        return self.telemetry_fields()
+
+    def telemetry_fields(self, *fields: str) -> DataFrame:
+        """Readings with only the given columns looked up, or all of them."""
         docs = (self.telemetry_classified.where(F.col("kind") == feeds.ACCEPTED)
                 .select("file_path", "line_no", "_doc", "arrived_ts"))
-        return tel.flatten_docs(docs, keep=("arrived_ts",))
+        return tel.flatten_docs(docs, keep=("arrived_ts",), fields=fields)
 
     @cached_property
     def telemetry(self) -> DataFrame:

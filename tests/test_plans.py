@@ -41,3 +41,9 @@ def test_scans_read_only_needed_columns(spark, data_root):
     flat_plan = flat._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(path)]" in flat_plan
     assert lines.columns == ["path", "line_no", "line", "arrived_ts"]
+
+
+def test_freshness_looks_up_only_the_time_keys(spark, data_root):
+    plan = _plan(jobs.telemetry_freshness(spark, os.path.join(data_root, "sf0.001")))
+    assert "$.timestamp" in plan
+    assert "$.rpm" not in plan and "$.fuel_pct" not in plan
