@@ -9,6 +9,8 @@ reproducible.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from fleetlake.operators import vehicles as vh
 from fleetlake.plans.model import FleetModel
 from fleetlake.sources import feeds, loads, stage
 
+log = logging.getLogger(__name__)
+
 DEFAULT_ROLE = "analyst"
 DEFAULT_AS_OF = "2025-06-01 00:00:00"
 DEFAULT_SNAPSHOTS = ("20250601", "20250615")
@@ -36,6 +40,18 @@ def telemetry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage.read_lines(spark, f"{tables_dir}/telemetry_lines.parquet")
 
 
+def pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the fuel-card sales stage (CSV files, strays)."""
+    return stage.read_lines(spark, f"{tables_dir}/pos_lines.parquet")
+
+
+def task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of the scheduled tasks, times without a zone."""
+    runs = spark.read.parquet(f"{tables_dir}/task_runs.parquet")
+    return runs.withColumns({c: F.col(c).cast("timestamp_ntz")
+                             for c in ("scheduled_ts", "started_ts", "finished_ts")})
+
+
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files loaded by earlier runs, one row per file and run."""
     return spark.read.parquet(f"{tables_dir}/load_history.parquet").select(
@@ -60,30 +76,51 @@ def latest_arrival(lines: DataFrame):
 
 # ---- loads ----------------------------------------------------------------------
 
-def load_vehicles(spark, tables_dir, load_ts=None) -> DataFrame:
-    """Vehicle landing rows of every snapshot file, one per accepted line."""
-    lines = stage_lines(spark, tables_dir)
+def _landed(spark, lines: DataFrame, target: str, load_ts=None) -> DataFrame:
+    """Land a feed's files in a new store and log the counts; returns the landed rows."""
+    from fleetlake.sources import landing
+    store = _store(spark, f"load-{target}")
     ts = latest_arrival(lines) if load_ts is None else load_ts
-    return loads.load_vehicles(lines, ts)
+    rows = landing.land(store, lines, target, batch="load-000000001", load_id=1, load_ts=ts)
+    log.info("%s: %d rows landed, %d lines rejected", target, rows.count(),
+             landing.latest_rejects(store).count())
+    return rows
+
+
+def load_vehicles(spark, tables_dir, load_ts=None) -> DataFrame:
+    """Lands every vehicle snapshot file; one row per accepted line."""
+    return _landed(spark, stage_lines(spark, tables_dir), stage.VEHICLES_TARGET, load_ts)
 
 
 def load_maintenance(spark, tables_dir, load_ts=None) -> DataFrame:
-    """Work-order landing rows of every maintenance file, one per accepted line."""
-    lines = stage_lines(spark, tables_dir)
-    ts = latest_arrival(lines) if load_ts is None else load_ts
-    return loads.load_maintenance(lines, ts)
+    """Lands every maintenance file; one work-order row per accepted line."""
+    return _landed(spark, stage_lines(spark, tables_dir), stage.MAINTENANCE_TARGET, load_ts)
 
 
 def load_telemetry_raw(spark, tables_dir, load_ts=None) -> DataFrame:
-    """Raw telemetry documents, one per accepted line, unparsed."""
-    lines = telemetry_lines(spark, tables_dir)
-    ts = latest_arrival(lines) if load_ts is None else load_ts
-    return loads.load_telemetry_raw(lines, ts)
+    """Lands every telemetry file; one unparsed document per accepted line."""
+    return _landed(spark, telemetry_lines(spark, tables_dir), stage.TELEMETRY_TARGET, load_ts)
+
+
+def load_pos_transactions(spark, tables_dir, load_ts=None) -> DataFrame:
+    """Lands every fuel-card sales file; one sale per accepted line."""
+    return _landed(spark, pos_lines(spark, tables_dir), stage.SALES_TARGET, load_ts)
 
 
 def load_rejects(spark, tables_dir) -> DataFrame:
-    """Every rejected line of the three feeds with a short reason."""
-    return loads.load_rejects(stage_lines(spark, tables_dir), telemetry_lines(spark, tables_dir))
+    """Lands the three feeds and returns every line that this load rejected, with a short reason."""
+    from fleetlake.sources import landing
+    store = _store(spark, "load-rejects")
+    _bulk_land(store, spark, tables_dir, stage.FEED_PATTERNS)
+    return landing.latest_rejects(store)
+
+
+def reject_repair(spark, tables_dir) -> DataFrame:
+    """Rejected vehicle and maintenance lines, and the fields of those that a repair let land."""
+    from fleetlake.sources import repair
+    store = _store(spark, "reject-repair")
+    _bulk_land(store, spark, tables_dir, [stage.VEHICLES_TARGET, stage.MAINTENANCE_TARGET])
+    return repair.repair_rejects(store, latest_arrival(stage_lines(spark, tables_dir)))
 
 
 def file_load_summary(spark, tables_dir) -> DataFrame:
@@ -99,9 +136,13 @@ def stage_listing(spark, tables_dir) -> DataFrame:
 
 
 def load_new_files(spark, tables_dir) -> DataFrame:
-    """Feed files that the load history does not record for their target."""
-    return loads.new_files(stage_lines(spark, tables_dir), telemetry_lines(spark, tables_dir),
-                           load_history(spark, tables_dir))
+    """Lands the feed files that the load history lacks for their target, and returns them."""
+    from fleetlake.sources import landing
+    store = _store(spark, "new-files")
+    history = load_history(spark, tables_dir)
+    store.append(landing.HISTORY_TABLE, history, "earlier")
+    _bulk_land(store, spark, tables_dir, stage.FEED_PATTERNS, load_id=landing.next_load_id(store))
+    return loads.new_files(stage_lines(spark, tables_dir), telemetry_lines(spark, tables_dir), history)
 
 
 def recent_runs(spark, tables_dir) -> DataFrame:
@@ -145,14 +186,40 @@ def row_counts(spark, tables_dir) -> DataFrame:
 # ---- telemetry ----------------------------------------------------------------
 
 def telemetry_flatten(spark, tables_dir) -> DataFrame:
-    """Wide typed readings, one per accepted document."""
-    return model(spark, tables_dir).telemetry_wide.select(
+    """Writes the wide table of typed readings, one per accepted document, and returns it."""
+    wide = model(spark, tables_dir).telemetry_wide.select(
         *schemas.SOURCE_COLUMNS, *schemas.WIDE_TELEMETRY_COLUMNS)
+    store = _store(spark, "telemetry-wide")
+    store.write_version("telemetry_wide", wide)
+    return store.read_version("telemetry_wide", wide.schema)
 
 
 def telemetry_backfill(spark, tables_dir) -> DataFrame:
-    """Curated seven-column readings, one per accepted document."""
-    return model(spark, tables_dir).telemetry
+    """Lands all documents, rebuilds the curated readings from them and returns these."""
+    from fleetlake.streaming import incremental, tables
+    store = _store(spark, "telemetry-backfill")
+    _bulk_land(store, spark, tables_dir, [stage.TELEMETRY_TARGET])
+    incremental.rebuild_telemetry(store)
+    return tables.read_telemetry(store)
+
+
+def telemetry_clean(spark, tables_dir) -> DataFrame:
+    """Writes each usable reading once, and those set aside to a quarantine table; returns the clean ones."""
+    store = _store(spark, "telemetry-clean")
+    readings = tel.judged(model(spark, tables_dir).telemetry)
+    store.write_version("telemetry_judged", readings)
+    judged = store.read_version("telemetry_judged", readings.schema)
+    store.write_version("telemetry_quarantine", judged.where("reason is not null"))
+    clean = tel.clean(judged)
+    store.write_version("telemetry_clean", clean)
+    return store.read_version("telemetry_clean", clean.schema)
+
+
+def vehicle_trips(spark, tables_dir, gap_minutes: int = 15) -> DataFrame:
+    """Each vehicle's trips with duration, distance, top speed and harsh brakings."""
+    from fleetlake.operators.trips import vehicle_trips as trips
+    fields = ("vehicle_id", "event_ts", "gps_lat", "gps_lon", "speed_kmph", "harsh_braking")
+    return trips(model(spark, tables_dir).telemetry_fields(*fields), gap_minutes)
 
 
 def time_key_audit(spark, tables_dir) -> DataFrame:
@@ -265,8 +332,11 @@ def engine_temp_quantiles_approx(spark, tables_dir) -> DataFrame:
 # ---- vehicles -------------------------------------------------------------------
 
 def vehicle_upsert(spark, tables_dir) -> DataFrame:
-    """Curated vehicles: the last landed version of each vehicle."""
-    return model(spark, tables_dir).vehicles
+    """Upserts all landed vehicle rows into the curated table and returns it."""
+    from fleetlake.streaming import tables
+    store = _store(spark, "vehicle-upsert")
+    tables.upsert_vehicles(store, model(spark, tables_dir).vehicles_arrivals)
+    return tables.read_vehicles(store)
 
 
 def vehicles_as_of(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -286,7 +356,9 @@ def vehicle_change_log(spark, tables_dir) -> DataFrame:
 
 def masked_read(spark, tables_dir, role: str | None = DEFAULT_ROLE, load_ts=None) -> DataFrame:
     """Vehicle landing rows as `role` sees them."""
-    return vh.masked_read(load_vehicles(spark, tables_dir, load_ts), role)
+    lines = stage_lines(spark, tables_dir)
+    ts = latest_arrival(lines) if load_ts is None else load_ts
+    return vh.masked_read(loads.load_vehicles(lines, ts), role)
 
 
 def dim_vehicle(spark, tables_dir, role: str | None = DEFAULT_ROLE) -> DataFrame:
@@ -328,6 +400,13 @@ def maintenance_by_depot_month(spark, tables_dir) -> DataFrame:
     return mt.by_depot_month(m.fct_maintenance, m.vehicles)
 
 
+def depot_chargeback(spark, tables_dir) -> DataFrame:
+    """Work, cost and downtime per month and the depot that held the vehicle at the time."""
+    m = model(spark, tables_dir)
+    orders = m.maintenance_classified.where(F.col("kind") == feeds.ACCEPTED)
+    return mt.depot_chargeback(orders, m.vehicles_arrivals)
+
+
 def maintenance_by_work_type(spark, tables_dir) -> DataFrame:
     """Orders, mean hours and total parts cost per kind of work."""
     return mt.by_work_type(model(spark, tables_dir).fct_maintenance)
@@ -418,13 +497,13 @@ def _store(spark: SparkSession, name: str):
     return TableStore(spark, work_dir(spark, name))
 
 
-def _bulk_land(store, spark, tables_dir, targets, load_ts=None):
+def _bulk_land(store, spark, tables_dir, targets, load_ts=None, load_id=1):
     """Land every file of the given feeds, each file stamped with its arrival."""
     from fleetlake.sources import landing
     for target in targets:
         lines = (telemetry_lines(spark, tables_dir) if target == stage.TELEMETRY_TARGET
                  else stage_lines(spark, tables_dir))
-        landing.land(store, lines, target, batch="bulk-000000001", load_id=1, load_ts=load_ts)
+        landing.land(store, lines, target, batch=f"bulk-{load_id:09d}", load_id=load_id, load_ts=load_ts)
 
 
 def _run(query) -> None:
@@ -572,3 +651,48 @@ def depot_service_backlog(spark, tables_dir) -> DataFrame:
     """Per depot and week: alerts serviced within a week and the backlog."""
     m = model(spark, tables_dir)
     return al.depot_service_backlog(m.alert_history, m.fct_maintenance)
+
+
+# ---- fuel-card sales, scheduled tasks, breakdowns -------------------------------------
+
+def _sales(spark, tables_dir) -> DataFrame:
+    """Accepted fuel-card sales."""
+    classified = feeds.classify_csv_lines(pos_lines(spark, tables_dir), feeds.SALES_FEED)
+    return classified.where(F.col("kind") == feeds.ACCEPTED)
+
+
+def fuel_card_audit(spark, tables_dir, window_minutes: int = 30, min_km: float = 50.0) -> DataFrame:
+    """Fuel-card sales at stations far from where the vehicle was at the time."""
+    from fleetlake.operators import sales
+    wide = model(spark, tables_dir).telemetry_fields("vehicle_id", "event_ts", "gps_lat", "gps_lon")
+    return sales.fuel_card_audit(_sales(spark, tables_dir), wide, window_minutes, min_km)
+
+
+def service_distance(spark, tables_dir) -> DataFrame:
+    """Days and kilometres between consecutive services of a vehicle of the same kind."""
+    from fleetlake.operators import sales
+    return sales.service_distance(_sales(spark, tables_dir), model(spark, tables_dir).fct_maintenance)
+
+
+def task_history(spark, tables_dir) -> DataFrame:
+    """The 20 task runs scheduled last, in any state, with their duration."""
+    from fleetlake.operators import tasks
+    return tasks.task_history(task_runs(spark, tables_dir))
+
+
+def curation_delay(spark, tables_dir) -> DataFrame:
+    """Per loaded file: when its rows were curated, after how long and how many failed runs."""
+    from fleetlake.operators import tasks
+    return tasks.curation_delay(load_history(spark, tables_dir), task_runs(spark, tables_dir))
+
+
+def breakdown_diagnosis(spark, tables_dir, cutoff="2025-06-15 00:00:00") -> DataFrame:
+    """Which system failed in each breakdown since `cutoff`, learnt from earlier ones."""
+    from fleetlake.operators import diagnosis
+    breakdowns = spark.read.parquet(f"{tables_dir}/breakdowns.parquet").withColumn(
+        "reported_ts", F.col("reported_ts").cast("timestamp_ntz"))
+    wide = model(spark, tables_dir).telemetry_fields(
+        "vehicle_id", "event_ts", "engine_temp_c", "fuel_pct", "harsh_braking", "coolant_ok", "dtc_codes")
+    predicted = diagnosis.diagnose(breakdowns, wide, cutoff)
+    log.info("breakdown causes: %s", diagnosis.accuracy(predicted).first())
+    return predicted.drop("cause")

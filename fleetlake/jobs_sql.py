@@ -4,7 +4,8 @@ Each constant states what one job in :mod:`fleetlake.jobs` returns, as an
 independent formulation: CSV fields are split with RE2 expressions and JSON
 is read with DuckDB's JSON functions, so agreement between the two engines
 checks the Spark code rather than mirroring it.  The tables are expected as
-views named ``stage_lines``, ``telemetry_lines`` and ``load_history``.
+views named ``stage_lines``, ``telemetry_lines``, ``pos_lines``,
+``load_history`` and ``task_runs``.
 
 Known differences: DuckDB accepts JSON objects with a repeated key, which
 the Spark load rejects, and rounds midpoints of doubles differently.
@@ -694,10 +695,163 @@ LEFT JOIN down d ON d.depot IS NOT DISTINCT FROM b.depot AND d.week_start = b.we
 """.replace("\n, base AS", ", base AS", 1))
 
 
+TASK_HISTORY_SQL = """
+SELECT *, date_diff('microsecond', started_ts, finished_ts) / 1e6 AS duration_s
+FROM task_runs ORDER BY scheduled_ts DESC NULLS LAST, run_id DESC NULLS LAST LIMIT 20
+"""
+
+CURATION_DELAY_SQL = """
+WITH loads AS (
+  SELECT *, row_number() OVER () AS row_id,
+         CASE target WHEN 'vehicles' THEN 'vehicles_task' WHEN 'maintenance' THEN 'maintenance_task'
+                     WHEN 'telemetry_raw' THEN 'telemetry_task' END AS task
+  FROM load_history
+), first_run AS (
+  SELECT row_id, min({'started_ts': started_ts, 'run_id': run_id, 'finished_ts': finished_ts}) AS run
+  FROM loads JOIN task_runs ON task = task_name AND started_ts >= loaded_ts
+  WHERE state = 'SUCCEEDED' AND finished_ts IS NOT NULL GROUP BY 1
+), failures AS (
+  SELECT l.row_id, count(*) AS n
+  FROM loads l LEFT JOIN first_run f ON l.row_id = f.row_id
+  JOIN task_runs t ON task = task_name AND t.started_ts >= loaded_ts
+    AND (run IS NULL OR t.started_ts < run.started_ts)
+  WHERE state IN ('FAILED', 'CANCELLED') GROUP BY 1
+)
+SELECT load_id, path, target, loaded_ts, run.finished_ts AS curated_ts,
+       date_diff('microsecond', loaded_ts, run.finished_ts) / 6e7 AS delay_minutes,
+       coalesce(n, 0) AS failed_runs
+FROM loads LEFT JOIN first_run USING (row_id) LEFT JOIN failures USING (row_id)
+"""
+
+TELEMETRY_CLEAN_SQL = FLEET_MODEL_CTES + """
+SELECT DISTINCT nullif(upper(trim(vehicle_id, ' ')), '') AS vehicle_id, event_ts, speed_kmph,
+       engine_temp_c, rpm, fuel_pct, harsh_braking
+FROM curated
+WHERE nullif(trim(vehicle_id, ' '), '') IS NOT NULL AND event_ts IS NOT NULL
+  AND coalesce(fuel_pct, 0) <= 100 AND coalesce(engine_temp_c, 0) <= 150
+"""
+
+DEPOT_CHARGEBACK_SQL = FLEET_MODEL_CTES + """
+, orders AS (
+  SELECT *, row_number() OVER () AS order_id FROM mnt_class WHERE kind = 'accepted'
+  QUALIFY work_order_id IS NULL OR row_number() OVER (
+    PARTITION BY work_order_id ORDER BY arrived_ts DESC, file_path DESC, line_no DESC) = 1
+), held AS (
+  SELECT order_id, arg_max({'name': v.depot}, {'a': v.arrived_ts, 'f': v.file_path, 'l': v.line_no}) AS depot
+  FROM orders o JOIN veh_arrivals v ON v.vehicle_id = o.vehicle_id
+    AND v.arrived_ts < o.service_date + INTERVAL 1 DAY GROUP BY 1
+)
+SELECT depot.name AS depot, CAST(date_trunc('month', service_date) AS DATE) AS month,
+       count(*) AS work_orders, sum(labour_hours) AS labour_hours,
+       CAST(sum(parts_cost_inr) AS DECIMAL(38,0)) AS parts_cost_inr, sum(downtime_hours) AS downtime_hours
+FROM orders LEFT JOIN held USING (order_id) GROUP BY 1, 2
+"""
+
+_KM = ("2 * 6371 * asin(sqrt(least(1, sin(radians({2} - {0}) / 2) ** 2 + cos(radians({0})) * cos(radians({2})) "
+       "* sin(radians({3} - {1}) / 2) ** 2)))")
+
+VEHICLE_TRIPS_SQL = FLEET_MODEL_CTES + f"""
+, ordered AS (
+  SELECT *, lag(event_ts) OVER (PARTITION BY vehicle_id ORDER BY event_ts, file_path, line_no) AS before
+  FROM tel_wide WHERE vehicle_id IS NOT NULL AND event_ts IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (before IS NULL OR event_ts > before + INTERVAL 15 MINUTE)
+    OVER (PARTITION BY vehicle_id ORDER BY event_ts, file_path, line_no) AS trip FROM ordered
+), places AS (
+  SELECT * FROM numbered WHERE gps_lat IS NOT NULL AND gps_lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_ts ORDER BY file_path, line_no) = 1
+), steps AS (
+  SELECT *, lag(gps_lat) OVER w AS from_lat, lag(gps_lon) OVER w AS from_lon
+  FROM places WINDOW w AS (PARTITION BY vehicle_id, trip ORDER BY event_ts)
+), distances AS (
+  SELECT vehicle_id, trip, sum({_KM.format('from_lat', 'from_lon', 'gps_lat', 'gps_lon')}) AS km
+  FROM steps WHERE from_lat IS NOT NULL GROUP BY 1, 2
+)
+SELECT vehicle_id, min(event_ts) AS trip_start, max(event_ts) AS trip_end, count(*) AS readings,
+       coalesce(any_value(km), 0) AS distance_km, max(speed_kmph) AS max_speed_kmph,
+       count(*) FILTER (harsh_braking) AS harsh_braking_events
+FROM numbered LEFT JOIN distances USING (vehicle_id, trip) GROUP BY vehicle_id, trip
+"""
+
+_TRUE, _FALSE = "('true', 'yes', '1')", "('false', 'no', '0')"
+_SALES_NUMBER = "-?[0-9]+([.][0-9]+)?"
+
+# Accepted fuel-card sales, as further CTEs.
+SALES_CTES = f"""
+sale_fields AS (
+  SELECT path AS file_path, line_no, record,
+         list_transform(regexp_extract_all(',' || record, ',({_FIELD})', 1),
+           lambda f: nullif(CASE WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                            ELSE f END, '')) AS fs
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS record FROM pos_lines)
+  WHERE regexp_full_match(path, '.*pos.*[.]csv') AND line_no > 1 AND NOT regexp_full_match(record, '\\s*')
+    AND regexp_full_match(record, '{_FIELD}(?:,{_FIELD})*')
+), sale_values AS (
+  SELECT *, fs[1] AS transaction_id, fs[2] AS vehicle_id,
+         CASE WHEN regexp_full_match(fs[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN TRY_CAST(fs[3] AS TIMESTAMP) END AS sold_at, fs[4] AS station,
+         CASE WHEN regexp_full_match(fs[5], '{_SALES_NUMBER}') THEN TRY_CAST(fs[5] AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(fs[6], '{_SALES_NUMBER}') THEN TRY_CAST(fs[6] AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(fs[7], '{_SALES_NUMBER}') THEN TRY_CAST(fs[7] AS DECIMAL(10,2)) END AS litres,
+         CASE WHEN regexp_full_match(fs[8], '{_SALES_NUMBER}') THEN TRY_CAST(fs[8] AS DECIMAL(12,2)) END AS amount_inr,
+         CASE WHEN regexp_full_match(fs[9], '-?[0-9]+') THEN TRY_CAST(fs[9] AS BIGINT) END AS odometer_km,
+         CASE WHEN lower(fs[10]) IN {_TRUE} THEN true WHEN lower(fs[10]) IN {_FALSE} THEN false END AS pin_entered
+  FROM sale_fields WHERE len(fs) = 10
+), sales AS (
+  SELECT * FROM sale_values
+  WHERE (fs[3] IS NULL OR sold_at IS NOT NULL) AND (fs[5] IS NULL OR lat IS NOT NULL)
+    AND (fs[6] IS NULL OR lon IS NOT NULL) AND (fs[7] IS NULL OR litres IS NOT NULL)
+    AND (fs[8] IS NULL OR amount_inr IS NOT NULL) AND (fs[9] IS NULL OR odometer_km IS NOT NULL)
+    AND (fs[10] IS NULL OR pin_entered IS NOT NULL)
+)"""
+
+LOAD_POS_TRANSACTIONS_SQL = f"""WITH {SALES_CTES}
+SELECT file_path, line_no, transaction_id, vehicle_id, sold_at, station, lat, lon, litres, amount_inr,
+       odometer_km, pin_entered, (SELECT max(arrived_ts) FROM pos_lines) AS load_ts
+FROM sales
+"""
+
+FUEL_CARD_AUDIT_SQL = f"""{FLEET_MODEL_CTES}, {SALES_CTES}
+SELECT s.file_path, s.line_no, transaction_id, s.vehicle_id, sold_at, count(*) AS readings,
+       min({_KM.format('lat', 'lon', 'gps_lat', 'gps_lon')}) AS nearest_km
+FROM sales s JOIN tel_wide t ON s.vehicle_id = t.vehicle_id
+  AND t.event_ts BETWEEN sold_at - INTERVAL 30 MINUTE AND sold_at + INTERVAL 30 MINUTE
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND gps_lat IS NOT NULL AND gps_lon IS NOT NULL
+GROUP BY ALL HAVING nearest_km > 50
+"""
+
+SERVICE_DISTANCE_SQL = f"""{FLEET_MODEL_CTES}, {SALES_CTES}
+, read AS (
+  SELECT vehicle_id, sold_at AS read_at, max(odometer_km) AS km FROM sales
+  WHERE vehicle_id IS NOT NULL AND sold_at IS NOT NULL AND odometer_km IS NOT NULL GROUP BY 1, 2
+), kept AS (
+  SELECT * FROM read QUALIFY km >= max(km) OVER (PARTITION BY vehicle_id ORDER BY read_at)
+), services AS (
+  SELECT DISTINCT vehicle_id, work_type, service_date FROM fct_maint
+  WHERE vehicle_id IS NOT NULL AND work_type IS NOT NULL AND service_date IS NOT NULL
+), around AS (
+  SELECT s.*, (SELECT max({{'read_at': read_at, 'km': km}}) FROM kept k
+               WHERE k.vehicle_id = s.vehicle_id AND read_at < service_date) AS a,
+         (SELECT min({{'read_at': read_at, 'km': km}}) FROM kept k
+          WHERE k.vehicle_id = s.vehicle_id AND read_at >= service_date) AS b
+  FROM services s
+), known AS (
+  SELECT *, CASE WHEN b.read_at = service_date THEN b.km
+                 ELSE a.km + (b.km - a.km) * (date_diff('microsecond', a.read_at, CAST(service_date AS TIMESTAMP))
+                                              / date_diff('microsecond', a.read_at, b.read_at)) END AS km
+  FROM around
+)
+SELECT vehicle_id, work_type, service_date, lag(service_date) OVER w AS previous_date,
+       service_date - lag(service_date) OVER w AS days, km - lag(km) OVER w AS km
+FROM known WINDOW w AS (PARTITION BY vehicle_id, work_type ORDER BY service_date)
+QUALIFY previous_date IS NOT NULL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}
     for name, value in globals().items():
-        if name.endswith("_SQL") and name != "FLEET_MODEL_CTES" and isinstance(value, str):
+        if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return out

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from fleetlake import schemas
 from fleetlake.functions.calendar import month_start
+from fleetlake.operators.vehicles import ARRIVAL_ORDER, latest_per_key
 
 FCT_MAINTENANCE_COLUMNS = ["work_order_id", "vehicle_id", "service_date", "work_type",
                            "technician", "labour_hours", "downtime_hours", "parts_cost_inr",
@@ -47,6 +48,34 @@ def by_depot_month(fact: DataFrame, vehicles: DataFrame) -> DataFrame:
                  F.sum("downtime_hours").alias("downtime_hours")))
 
 
+def depot_chargeback(orders: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Work, cost and downtime per month and depot that held the vehicle on the service date.
+
+    Both sides are landed rows with their arrival.  Of a work order that came
+    several times only the last version counts.  The depot is that of the last
+    vehicle row from a file that had arrived by the end of the service date, so
+    later vehicle files change no earlier charge.  Orders are summed and vehicle
+    rows reduced per vehicle and day before they are compared over time.
+    """
+    values = ["vehicle_id", "service_date", "labour_hours", "parts_cost_inr", "downtime_hours"]
+    sums = [F.sum(c).alias(c) for c in values[2:]]
+    charged = (latest_per_key(orders, "work_order_id", ARRIVAL_ORDER, values)
+               .groupBy("vehicle_id", F.col("service_date").alias("day"))
+               .agg(F.count(F.lit(1)).alias("work_orders"), *sums))
+    held = (vehicles.where("vehicle_id is not null and arrived_ts is not null")
+            .groupBy("vehicle_id", F.to_date("arrived_ts").alias("day"))
+            .agg(F.struct(F.max_by("depot", F.struct(*ARRIVAL_ORDER)).alias("name")).alias("depot")))
+    so_far = Window.partitionBy("vehicle_id").orderBy("day").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    dated = charged.unionByName(held, allowMissingColumns=True).withColumn(
+        "depot", F.last("depot", ignorenulls=True).over(so_far))
+    return (dated.where("work_orders is not null")
+            .groupBy(F.col("depot.name").alias("depot"), month_start(F.col("day")).alias("month"))
+            .agg(F.sum("work_orders").alias("work_orders"), F.sum("labour_hours").alias("labour_hours"),
+                 F.sum("parts_cost_inr").cast("decimal(38,0)").alias("parts_cost_inr"),
+                 F.sum("downtime_hours").alias("downtime_hours")))
+
+
 def by_work_type(fact: DataFrame) -> DataFrame:
     """Orders, mean labour and downtime hours, and total parts cost per kind of work."""
     return (fact.groupBy("work_type")

@@ -50,6 +50,21 @@ def backfill(raw: DataFrame) -> DataFrame:
     return curate(flatten(raw))
 
 
+def judged(curated: DataFrame) -> DataFrame:
+    """Readings with vehicle ids in one spelling and, if they are set aside, the `reason`."""
+    vehicle = F.nullif(F.upper(F.trim("vehicle_id")), F.lit(""))
+    reason = (F.when(F.col("vehicle_id").isNull(), "no vehicle")
+              .when(F.col("event_ts").isNull(), "no time")
+              .when(F.col("fuel_pct") > 100, "fuel above 100")
+              .when(F.col("engine_temp_c") > 150, "temperature above 150"))
+    return curated.withColumn("vehicle_id", vehicle).withColumn("reason", reason)
+
+
+def clean(readings: DataFrame) -> DataFrame:
+    """Each usable reading of :func:`judged` once, however often and in how many files it was sent."""
+    return readings.where("reason is null").select(*schemas.CURATED_TELEMETRY_COLUMNS).distinct()
+
+
 def high_temp(temp) -> F.Column:
     return temp > F.lit(HIGH_TEMP_C)
 

@@ -54,9 +54,18 @@ MAINTENANCE_TYPES = {
     "notes": "string",
 }
 
+# Fuel-card sales, in file order.
+SALES_TYPES = {
+    "transaction_id": "string", "vehicle_id": "string", "sold_at": "timestamp_ntz",
+    "station": "string", "lat": "double", "lon": "double", "litres": "decimal(10,2)",
+    "amount_inr": "decimal(12,2)", "odometer_km": "bigint", "pin_entered": "boolean",
+}
+
 _TYPES = {
     "string": T.StringType(), "bigint": T.LongType(), "date": T.DateType(),
     "double": T.DoubleType(), "decimal(38,0)": T.DecimalType(38, 0),
+    "decimal(10,2)": T.DecimalType(10, 2), "decimal(12,2)": T.DecimalType(12, 2),
+    "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType(),
 }
 
 
@@ -77,6 +86,12 @@ MAINTENANCE_LANDING_SCHEMA = T.StructType(
     + [T.StructField("load_ts", T.TimestampNTZType())]
 )
 
+SALES_LANDING_SCHEMA = T.StructType(
+    [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(c, spark_type(t)) for c, t in SALES_TYPES.items()]
+    + [T.StructField("load_ts", T.TimestampNTZType())]
+)
+
 TELEMETRY_RAW_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("line_no", T.LongType()),

@@ -41,6 +41,7 @@ _FIELD_AFTER_COMMA = f",({_FIELD})"
 _INTEGER = "^-?[0-9]+$"
 _DECIMAL = "^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)$"
 _TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
+_BOOLEAN = "^(?i:true|yes|1|false|no|0)$"
 _BLANK = "^\\s*$"
 
 
@@ -52,13 +53,16 @@ class CsvFeed:
     ``double``, ``decimal(p,s)``, ``boolean``, ``timestamp_ntz`` or ``date``.
     Dates are tried against `date_formats` in order; the first real date wins.
     Digits beyond a decimal's scale are rounded; a scale of 0 takes whole
-    numbers only.
+    numbers only.  `number` and `time` are the shapes that numbers with a
+    fraction and times must have.
     """
 
     target: str
     pattern: str
     columns: tuple[tuple[str, str], ...]
     date_formats: tuple[str, ...] = ("yyyy-MM-dd",)
+    number: str = _DECIMAL
+    time: str = _TIMESTAMP
 
     @property
     def names(self) -> list[str]:
@@ -79,6 +83,15 @@ MAINTENANCE_FEED = CsvFeed(
     date_formats=("yyyy-MM-dd", "dd-MM-yyyy"),
 )
 
+# Fuel-card sales as the tills export them.
+SALES_FEED = CsvFeed(
+    target=stage.SALES_TARGET,
+    pattern=stage.SALES_PATTERN,
+    columns=tuple(schemas.SALES_TYPES.items()),
+    number="^-?[0-9]+(?:[.][0-9]+)?$",
+    time="^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+)
+
 
 _COLUMN_KINDS = {
     "int": "bigint", "integer": "bigint", "long": "bigint", "bigint": "bigint",
@@ -128,31 +141,42 @@ def _unquote(field: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _typed(raw: Column, kind: str, date_formats) -> tuple[Column, Column]:
+def typed(raw: Column, kind: str, feed: CsvFeed) -> tuple[Column, Column]:
     """(typed value, ok flag) of one raw text field."""
     if kind == "string":
         return raw, F.lit(True)
     if kind == "bigint":
         value = F.when(raw.rlike(_INTEGER), raw.try_cast("bigint"))
     elif kind == "double":
-        value = F.when(raw.rlike(_DECIMAL), raw.try_cast("double"))
+        value = F.when(raw.rlike(feed.number), raw.try_cast("double"))
     elif kind.startswith("decimal"):
-        shape = _INTEGER if kind.endswith(",0)") else _DECIMAL
+        shape = _INTEGER if kind.endswith(",0)") else feed.number
         value = F.when(raw.rlike(shape), raw.try_cast(kind))
     elif kind == "timestamp_ntz":
-        value = F.when(raw.rlike(_TIMESTAMP), raw.try_cast(kind))
+        value = F.when(raw.rlike(feed.time), raw.try_cast(kind))
     elif kind == "boolean":
-        value = raw.try_cast(kind)
+        value = F.when(raw.rlike(_BOOLEAN), raw.try_cast(kind))
     elif kind == "date":
         value = F.coalesce(*[
             F.when(raw.rlike(_format_regex(fmt)),
                    F.call_function("try_to_date", raw, F.lit(fmt)))
-            for fmt in date_formats])
+            for fmt in feed.date_formats])
     else:
         raise ValueError(kind)
     return value, raw.isNull() | value.isNotNull()
 
 
+def csv_fields(record: Column) -> Column:
+    """The fields of a well-formed line as text, NULL where empty."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.transform(raw, _unquote)
+
+
+def well_formed(record: Column) -> Column:
+    """True when a line's quotes are balanced and enclose whole fields."""
+    return record.rlike(_WELL_FORMED)
+
+
 def classify_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
     """Sort the lines of a feed's files into header, blank, accepted, rejected.
 
@@ -163,12 +187,10 @@ def classify_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
     base = (lines.where(stage.matches_pattern(F.col("path"), feed.pattern))
             .select(F.col("path").alias("file_path"), "line_no", "arrived_ts",
                     record.alias("record")))
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")),
-                                      F.lit(_FIELD_AFTER_COMMA), 1)
     keep = ["file_path", "line_no", "arrived_ts", "record"]
     with_fields = compute_once(base, keep, [
-        F.transform(raw_fields, _unquote).alias("_fields"),
-        F.col("record").rlike(_WELL_FORMED).alias("_well_formed")])
+        csv_fields(F.col("record")).alias("_fields"),
+        well_formed(F.col("record")).alias("_well_formed")])
     fields = F.col("_fields")
     n = len(feed.columns)
     checks = [
@@ -176,14 +198,14 @@ def classify_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
         F.when(F.size(fields) != n,
                F.concat(F.lit(f"expected {n} fields, found "), F.size(fields).cast("string"))),
     ]
-    typed = []
+    values = []
     for i, (name, kind) in enumerate(feed.columns):
         raw = F.get(fields, i)
-        value, ok = _typed(raw, kind, feed.date_formats)
-        typed.append(value.alias(name))
+        value, ok = typed(raw, kind, feed)
+        values.append(value.alias(name))
         if kind != "string":
             checks.append(F.when(~ok, F.concat(F.lit(f"bad {name}: "), raw)))
-    checked = compute_once(with_fields, keep, [F.coalesce(*checks).alias("_error"), *typed])
+    checked = compute_once(with_fields, keep, [F.coalesce(*checks).alias("_error"), *values])
     error = F.col("_error")
     kind_col = (F.when(F.col("line_no") == 1, F.lit(HEADER))
                 .when(F.col("record").rlike(_BLANK), F.lit(BLANK))

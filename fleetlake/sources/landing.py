@@ -47,21 +47,23 @@ LANDING_SCHEMAS = {
     stage.VEHICLES_TARGET: schemas.VEHICLE_LANDING_SCHEMA,
     stage.MAINTENANCE_TARGET: schemas.MAINTENANCE_LANDING_SCHEMA,
     stage.TELEMETRY_TARGET: schemas.TELEMETRY_RAW_SCHEMA,
+    stage.SALES_TARGET: schemas.SALES_LANDING_SCHEMA,
 }
 
 LANDING_COLUMNS = {
     stage.VEHICLES_TARGET: schemas.VEHICLE_COLUMNS,
     stage.MAINTENANCE_TARGET: schemas.MAINTENANCE_COLUMNS,
     stage.TELEMETRY_TARGET: ["data"],
+    stage.SALES_TARGET: list(schemas.SALES_TYPES),
 }
 
+CSV_FEEDS = {feed.target: feed for feed in (feeds.VEHICLES_FEED, feeds.MAINTENANCE_FEED, feeds.SALES_FEED)}
+
 
 def classify(lines: DataFrame, target: str) -> DataFrame:
     """Classified lines of one feed, carrying the typed columns."""
-    if target == stage.VEHICLES_TARGET:
-        return feeds.classify_csv_lines(lines, feeds.VEHICLES_FEED)
-    if target == stage.MAINTENANCE_TARGET:
-        return feeds.classify_csv_lines(lines, feeds.MAINTENANCE_FEED)
+    if target in CSV_FEEDS:
+        return feeds.classify_csv_lines(lines, CSV_FEEDS[target])
     if target == stage.TELEMETRY_TARGET:
         return feeds.classify_json_lines(lines)
     raise ValueError(f"unknown target {target!r}")
@@ -104,7 +106,8 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
     Rows are stamped with `load_ts`, or with their file's arrival when it is
     None (each file counted as loaded the moment it landed).  The staged
     classification is named after the batch, so a replayed batch finds its
-    work already done.
+    work already done; `keep_staged` leaves it, with typed readings, for
+    :func:`arrivals` and :func:`landed_readings`.
     """
     if on_error not in (CONTINUE, SKIP_FILE):
         raise ValueError(f"on_error must be {CONTINUE!r} or {SKIP_FILE!r}")
@@ -114,7 +117,7 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
     loaded = read_history(store).where(F.col("target") == target).select("path").distinct()
     new_paths = lines.select("path").distinct().join(loaded, "path", "left_anti")
     classified = classify(lines.join(new_paths, "path", "left_semi"), target)
-    if target == stage.TELEMETRY_TARGET:
+    if target == stage.TELEMETRY_TARGET and keep_staged:
         # Type the readings from the document parsed for classification, so
         # curating them later needs no second parse.
         from fleetlake.operators import telemetry as tel

@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 VEHICLES_PATTERN = ".*vehicles_master.*[.]csv"
 MAINTENANCE_PATTERN = ".*maintenance_log.*[.]csv"
 TELEMETRY_PATTERN = ".*telemetry_batch.*[.]json"
+# Fuel-card sales, which have a stage and a loader call of their own.
+SALES_PATTERN = ".*pos.*[.]csv"
 
 # Landing table names, used as the `target` of loads and load history rows.
 VEHICLES_TARGET = "vehicles"
 MAINTENANCE_TARGET = "maintenance"
 TELEMETRY_TARGET = "telemetry_raw"
+SALES_TARGET = "pos_transactions"
 
 FEED_PATTERNS = {
     VEHICLES_TARGET: VEHICLES_PATTERN,
