@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake import jobs, jobs_sql
 from fleetlake.plans.refresh import refresh
 from fleetlake.sources import landing, stage
 from fleetlake.storage import TableStore
-from fleetlake.streaming import incremental, rollups, tables
+from fleetlake.streaming import incremental, rollups, runlog, tables
 from frames import rows_match
 from lines import lines_df, reading
 
@@ -198,3 +199,22 @@ def test_standing_jobs_log_each_micro_batch_once(spark, scratch, data_root):
     assert runs and all(r["job"] == "maintenance_incremental" for r in runs)
     assert len({r["batch_id"] for r in runs}) == len(runs)
     assert all(r["finished_ts"] >= r["started_ts"] for r in runs)
+
+
+def test_failed_micro_batches_are_logged_with_their_error(spark, scratch):
+    store = TableStore(spark, scratch)
+    os.makedirs(f"{scratch}/checkpoint")
+    with open(f"{scratch}/checkpoint/metadata", "w") as file:
+        file.write('{"id": "made-up-stream"}')
+
+    def fails(batch, key):
+        raise OSError("disk full")
+
+    run = runlog.logged(store, "job", f"{scratch}/checkpoint", fails)
+    for _ in range(2):
+        with pytest.raises(OSError):
+            run(spark.range(1), 7)
+    runlog.logged(store, "job", f"{scratch}/checkpoint", lambda batch, key: None)(spark.range(1), 7)
+    runs = runlog.recent_stream_runs(store).collect()
+    assert [(r["batch_id"], r["state"], r["error"]) for r in runs] == [
+        (7, "SUCCEEDED", None), (7, "FAILED", "disk full"), (7, "FAILED", "disk full")]
