@@ -152,7 +152,9 @@ def train_quality(
         )
 
     own = docs.select(F.col(id_col).alias("id"), utf8(text).alias("text"), F.col(recorded_length).alias("length"))
-    rows = own.join(chosen, "id").select("id", "label", extract("text", F.col("length").cast("double")).alias("own"))
+    # Of rows that repeat an id one counts, so that what is collected stays bounded.
+    single = own.join(chosen, "id").groupBy("id", "label").agg(F.min(F.struct("text", "length")).alias("own"))
+    rows = single.select("id", "label", extract("own.text", F.col("own.length").cast("double")).alias("own"))
     found = sorted(rows.select("id", "label", "own.places", "own.weights").collect())
     pairs = [(np.array(r["places"], np.int32), np.array(r["weights"], np.float32)) for r in found]
     model = FactorisationMachine.fit(pairs, np.array([r["label"] for r in found]))

@@ -110,26 +110,36 @@ def _parse(record: bytes) -> tuple:
     )
 
 
-def _complete(record: bytes) -> bool:
-    """Whether all of a record's payload is there; a payload may hold the text that starts records."""
-    head, found, rest = record.partition(b"\r\n\r\n")
+def _record_size(record: bytes) -> int | None:
+    """Bytes of a record with its END, by its header; None if the header isn't complete yet."""
+    head, found, _ = record.partition(b"\r\n\r\n")
+    if not found:
+        return None
     length = next(int(line[15:]) for line in head.split(b"\r\n") if line.startswith(b"Content-Length:"))
-    return bool(found) and len(rest) >= length + len(END)
+    return len(head) + len(found) + length + len(END)
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Records from the pieces between version lines, which arrive in the order of the file."""
+    """Records from the pieces between version lines, which arrive in the order of the file.
+
+    Addresses and payloads may hold the text of a version line, so a record
+    ends where its header says and not at the next piece.
+    """
+    version = VERSION.encode()
     parts: list[bytes] = []
+    size, whole_size = 0, None
     for batch in batches:
         rows = []
         for piece in batch["value"]:
             if not parts and not piece:
                 continue  # what stands before the first record of a file
+            size += len(piece) + (len(version) if parts else 0)
             parts.append(bytes(piece))
-            whole = VERSION.encode().join(parts)
-            if _complete(whole):
-                rows.append(_parse(whole))
-                parts = []
+            if whole_size is None:
+                whole_size = _record_size(version.join(parts))
+            if whole_size is not None and size >= whole_size:
+                rows.append(_parse(version.join(parts)))
+                parts, size, whole_size = [], 0, None
         yield pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"])
 
 
