@@ -37,7 +37,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<load_id:bigint>" in text or "struct<load_id:bigint>" in text
     lines = jobs.telemetry_lines(spark, os.path.join(data_root, "sf0.001"))
-    flat = jobs.telemetry_flatten(spark, os.path.join(data_root, "sf0.001"))
+    flat = jobs.model(spark, os.path.join(data_root, "sf0.001")).telemetry_wide
     flat_plan = flat._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(path)]" in flat_plan
     assert lines.columns == ["path", "line_no", "line", "arrived_ts"]
