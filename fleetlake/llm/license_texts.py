@@ -7,14 +7,34 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Licence notices by label: the wording, and key phrases that must be in it.
+#: Other short ways to refer to a licence.
+REFERENCES = {
+    "apache license 2 0": "apache-2",
+    "under the bsd license": "bsd",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "under the gnu general public license": "gpl",
+    "under the terms of the gnu general public license": "gpl",
+    "under the gnu gpl": "gpl",
+    "under the gpl": "gpl",
+    "mozilla public license 2 0": "mpl-2",
+    "mozilla public license v 2 0": "mpl-2",
+    "mozilla public license version 2 0": "mpl-2",
+    "under the isc license": "isc",
+    "creative commons attribution 4 0": "cc-by",
+    "cc by 4 0": "cc-by",
+    "creative commons attribution sharealike 4 0": "cc-by-sa",
+    "cc by sa 4 0": "cc-by-sa",
+}
+
+#: Licence notices by label: the wording, and key phrases of which one must be in it.
 NOTICES = {
     "mit": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
         "associated documentation files the software to deal in the software without restriction including "
         "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
         "copies of the software",
-        ["free of charge", "without restriction"],
+        ["free of charge to any person obtaining a copy", "deal in the software without restriction"],
     ),
     "apache-2": (
         "you may not use this file except in compliance with the license you may obtain a copy of the license at "

@@ -1,9 +1,10 @@
-"""Finds licence phrases and notices through their rarest words.
+"""Finds licence phrases, references and notices through their rarest words.
 
-Document frequencies over the whole corpus tell which words of a template are
-rare. A text is searched for those words only; each one found proposes where
-the template would begin, and places that several words agree on are verified:
-a phrase word by word, a notice by its key phrases.
+Document frequencies over the whole corpus tell which words are rare. A text is
+searched for the rarest word of each phrase whose words it all has; each one
+found proposes a place, which is verified word by word. Where a key phrase of a
+notice stands, the rarest of the notice's words that are present there
+must stand in the notice's wording, so shortened notices are found too.
 """
 
 from __future__ import annotations
@@ -11,18 +12,22 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.license_texts import NOTICES, PHRASES
+from fleetlake.llm.license_texts import NOTICES, PHRASES, REFERENCES
 from fleetlake.llm.words import letter_words, utf8
 
-#: Rare words that stand for a notice, and the share of them that must agree on a place.
-RARE_WORDS, AGREEMENT = 12, 0.6
-#: Words by which a notice may be longer or shorter than its template.
-DRIFT = 4
+#: How many of a notice's rarest words present in a place are looked at, the share of them that must stand in its
+#: wording, and how many at least.
+RARE_WORDS, AGREEMENT, LEAST_WORDS = 12, 0.6, 6
+#: Words in a row that count as the notice's wording.
+RUN = 3
+#: Words by which a notice may be longer than its template.
+DRIFT = 8
 
 RESULT = (
     "n_words bigint, phrase_starts array<int>, phrase_labels array<string>, labels array<string>, score double"
@@ -33,15 +38,19 @@ RESULT = (
 class Template:
     label: str
     words: tuple[bytes, ...]
-    #: Phrases that a notice must hold; none: the template is a phrase itself.
+    #: Phrases of a notice, one of which it must hold; none: the template is a phrase itself.
     keys: tuple[tuple[bytes, ...], ...] = ()
+    #: Whether the places of a phrase are reported.
+    placed: bool = False
 
 
 def templates() -> list[Template]:
-    """All phrases, then all notices."""
+    """All phrases, then all references, then all notices."""
     split = lambda text: tuple(text.encode().split())
-    return [Template(label, split(phrase)) for phrase, label in PHRASES.items()] + [
-        Template(label, split(notice), tuple(map(split, keys))) for label, (notice, keys) in NOTICES.items()
+    return [
+        *(Template(label, split(phrase), placed=True) for phrase, label in PHRASES.items()),
+        *(Template(label, split(phrase)) for phrase, label in REFERENCES.items()),
+        *(Template(label, split(notice), tuple(map(split, keys))) for label, (notice, keys) in NOTICES.items()),
     ]
 
 
@@ -58,43 +67,42 @@ def word_frequencies(docs: DataFrame, text: str = "text") -> dict[bytes, int]:
 
 
 class LicenseIndex:
-    """Where each rare word stands in the templates that it represents."""
+    """Where the rarest word of each phrase stands in it, and how rare all template words are."""
 
     def __init__(self, frequencies: dict[bytes, int], known: Iterable[Template]):
-        self.templates = list(known)
-        self.rare: list[int] = []
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, template in enumerate(self.templates):
-            order = sorted(range(len(template.words)), key=lambda i: (frequencies.get(template.words[i], 0), i))
-            places = order[: RARE_WORDS if template.keys else 1]
-            self.rare.append(len(places))
-            for place in places:
-                self.postings[template.words[place]].append((number, place))
+        self.frequencies = frequencies
+        self.postings: dict[bytes, list[tuple[int, tuple[bytes, ...], Template]]] = defaultdict(list)
+        for template in known:
+            for phrase in template.keys or (template.words,):
+                # A phrase with a word that no text has is in no text.
+                if all(word in frequencies for word in phrase):
+                    place = min(range(len(phrase)), key=lambda i: frequencies[phrase[i]])
+                    self.postings[phrase[place]].append((place, phrase, template))
 
     def scan(self, words: list[bytes]) -> tuple[int, list[int], list[str], list[str], float]:
         """Word count, starts and labels of phrases, all labels, and the best match's score."""
         phrases: list[tuple[int, str]] = []
-        starts: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        postings = self.postings
-        for at, word in enumerate(words):
-            if word in postings:
-                for number, place in postings[word]:
-                    template = self.templates[number]
+        scores: dict[str, float] = {}
+        present = set(words)
+        wanted = {
+            word: own
+            for word in self.postings.keys() & present
+            if (own := [posting for posting in self.postings[word] if present.issuperset(posting[1])])
+        }
+        for at, word in enumerate(words if wanted else ()):
+            if word in wanted:
+                for place, phrase, template in wanted[word]:
                     start = at - place
-                    if template.keys:
-                        starts[number][start // DRIFT].add(place)
-                    elif start >= 0 and tuple(words[start : start + len(template.words)]) == template.words:
+                    if start < 0 or tuple(words[start : start + len(phrase)]) != phrase:
+                        continue
+                    if template.placed:
                         phrases.append((start, template.label))
-        scores = {label: 1.0 for _, label in phrases}
-        for number, found in starts.items():
-            template = self.templates[number]
-            for bucket, places in found.items():
-                share = len(places | found.get(bucket + 1, set())) / self.rare[number]
-                if share >= AGREEMENT and share > scores.get(template.label, 0):
-                    first = max(0, (bucket - 1) * DRIFT)
-                    span = words[first : (bucket + 3) * DRIFT + len(template.words)]
-                    if all(_holds(span, key) for key in template.keys):
-                        scores[template.label] = share
+                    if not template.keys:
+                        scores[template.label] = 1.0
+                    elif scores.get(template.label, 0) < 1:
+                        share = self._agreement(words, start, phrase, template.words)
+                        if share >= AGREEMENT:
+                            scores[template.label] = max(share, scores.get(template.label, 0))
         phrases.sort()
         return (
             len(words),
@@ -104,17 +112,28 @@ class LicenseIndex:
             max(scores.values(), default=0.0),
         )
 
-
-def _holds(words: list[bytes], phrase: tuple[bytes, ...]) -> bool:
-    return any(tuple(words[i : i + len(phrase)]) == phrase for i, word in enumerate(words) if word == phrase[0])
+    def _agreement(self, words: list[bytes], at: int, key: tuple[bytes, ...], notice: tuple[bytes, ...]) -> float:
+        """Share of the notice's rarest words near its key phrase at `at` that stand in its wording."""
+        before = next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
+        around = words[max(0, at - before - DRIFT) : at - before + len(notice) + DRIFT]
+        blocks = SequenceMatcher(None, notice, around, autojunk=False).get_matching_blocks()
+        runs = [run for run in blocks if run.size >= RUN]
+        if not runs:
+            return 0.0
+        own = around[runs[0].b : runs[-1].b + runs[-1].size]
+        rare = sorted(set(notice).intersection(own), key=lambda word: (self.frequencies[word], word))[:RARE_WORDS]
+        worded = {word for run in runs for word in notice[run.a : run.a + run.size]}
+        agreed = len(worded.intersection(rare))
+        return agreed / len(rare) if agreed >= LEAST_WORDS else 0.0
 
 
 def licenses(docs: DataFrame, text: str = "text") -> Column:
     """A struct column with what each text of `docs` says about licences.
 
     n_words; phrase_starts and phrase_labels, one entry per place of a phrase,
-    by place; labels, sorted and distinct, of phrases and notices; score, 1 for
-    a phrase, else the share of rare words found of the best notice, else 0.
+    by place; labels, sorted and distinct, of phrases, references and notices;
+    score, 1 for a phrase or reference, else the share of the best notice's rare
+    words that stand in its wording, else 0.
     Null and empty texts have no words and no labels.
     """
     index = docs.sparkSession.sparkContext.broadcast(LicenseIndex(word_frequencies(docs, text), templates()))
