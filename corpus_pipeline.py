@@ -37,7 +37,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of each document piece in the training sequences."""
+    """Token ids of each document piece and their place in the training sequences."""
     return packing.pack_documents(docs).withColumnRenamed("id", "doc_id")
 
 

@@ -107,7 +107,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of each document piece in sequences of 2048 tokens."""
     packed = packing.pack_documents(_table(spark, tables_dir, "documents"))
     return packed.select(
-        F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
 
 

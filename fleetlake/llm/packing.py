@@ -113,15 +113,13 @@ def pack_documents(
     capacity: int = CAPACITY,
     tokenizer: str | None = None,
 ) -> DataFrame:
-    """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
+    """One row per piece: id, piece, start, length, ids, sequence_id, offset.
 
     Sequences have no gaps and at most `capacity` tokens. Null and empty texts
     are packed as their end token alone; rows with equal or null ids are packed
-    one by one. The checksum is that of the piece's ids as little-endian
-    unsigned 32-bit numbers; `document_pieces` gives the ids themselves. The
-    pieces' lengths are kept in the shared working folder.
+    one by one. ids are the piece's tokens as little-endian unsigned 32-bit
+    numbers. The pieces are kept in the shared working folder.
     """
     path = work_dir(docs.sparkSession, "pieces")
-    pieces = document_pieces(docs, id_col, text, capacity, tokenizer=tokenizer)
-    pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(path)
+    document_pieces(docs, id_col, text, capacity, tokenizer=tokenizer).write.parquet(path)
     return assign_sequences(docs.sparkSession.read.parquet(path), capacity)
