@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.spans import Kind, find_spans, let
+from fleetlake.llm.spans import Kind, find_spans
 
 BASE = ("email", "ip", "card", "phone")
 MINIMUM_SCORE = 0.5
@@ -26,6 +26,32 @@ CONTEXT = {
     "account": "account|passport|customer|social security|tax id|licen[cs]e no",
 }
 
+#: Length of an IBAN by country.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_FORMS = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+
 
 def _near(kind: str, before: Column) -> Column:
     return F.lower(before).rlike(CONTEXT[kind])
@@ -71,8 +97,7 @@ def mod_97(iban: Column) -> Column:
 
 def _iban(value: Column, before: Column) -> Column:
     plain = F.replace(value, F.lit(" "))
-    valid = let(plain, lambda v: F.length(v).between(15, 34) & (mod_97(v) == 1))
-    return _scored("iban", valid, before, 0.9, 1.0)
+    return _scored("iban", mod_97(plain) == 1, before, 0.9, 1.0)
 
 
 def _account(value: Column, before: Column) -> Column:
@@ -89,7 +114,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", _ip),
     Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", _card),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _iban),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN_FORMS})(?![A-Za-z0-9])", _iban),
     Kind("account", r"(?<![A-Za-z0-9.+-])[0-9]{6,12}+(?![A-Za-z0-9-]|\.[0-9])", _account),
 ]
 
