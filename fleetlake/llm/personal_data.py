@@ -2,7 +2,7 @@
 
 Emails, IP addresses, payment cards (Luhn) and phone numbers are always
 reported. Bank account numbers (IBAN) need a valid mod-97 checksum, and plain
-account numbers need a word such as "passport" or "account" just before them.
+account numbers need a word such as "passport" or "account" near them.
 Runs in Spark's own functions only.
 """
 
@@ -53,34 +53,34 @@ _IBAN_FORMS = "|".join(
 )
 
 
-def _near(kind: str, before: Column) -> Column:
-    return F.lower(before).rlike(CONTEXT[kind])
+def _near(kind: str, around: Column) -> Column:
+    return F.lower(around).rlike(CONTEXT[kind])
 
 
-def _scored(kind: str, valid: Column, before: Column, alone: float, near: float) -> Column:
-    return F.when(valid, F.when(_near(kind, before), near).otherwise(alone))
+def _scored(kind: str, valid: Column, around: Column, alone: float, near: float) -> Column:
+    return F.when(valid, F.when(_near(kind, around), near).otherwise(alone))
 
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _email(value: Column, before: Column) -> Column:
-    return _scored("email", F.lit(True), before, 0.9, 1.0)
+def _email(value: Column, around: Column) -> Column:
+    return _scored("email", F.lit(True), around, 0.9, 1.0)
 
 
-def _ip(value: Column, before: Column) -> Column:
+def _ip(value: Column, around: Column) -> Column:
     part = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
-    return _scored("ip", value.rlike(rf"^{part}(?:\.{part}){{3}}$"), before, 0.7, 0.9)
+    return _scored("ip", value.rlike(rf"^{part}(?:\.{part}){{3}}$"), around, 0.7, 0.9)
 
 
-def _card(value: Column, before: Column) -> Column:
+def _card(value: Column, around: Column) -> Column:
     valid = F.length(_digits(value)).between(13, 19) & F.call_function("luhn_check", _digits(value))
-    return _scored("card", valid, before, 0.8, 1.0)
+    return _scored("card", valid, around, 0.8, 1.0)
 
 
-def _phone(value: Column, before: Column) -> Column:
-    return _scored("phone", F.length(_digits(value)).between(9, 15), before, 0.6, 0.9)
+def _phone(value: Column, around: Column) -> Column:
+    return _scored("phone", F.length(_digits(value)).between(9, 15), around, 0.6, 0.9)
 
 
 def mod_97(iban: Column) -> Column:
@@ -95,13 +95,13 @@ def mod_97(iban: Column) -> Column:
     )
 
 
-def _iban(value: Column, before: Column) -> Column:
+def _iban(value: Column, around: Column) -> Column:
     plain = F.replace(value, F.lit(" "))
-    return _scored("iban", mod_97(plain) == 1, before, 0.9, 1.0)
+    return _scored("iban", mod_97(plain) == 1, around, 0.9, 1.0)
 
 
-def _account(value: Column, before: Column) -> Column:
-    return _scored("account", F.lit(True), before, 0.2, 0.7)
+def _account(value: Column, around: Column) -> Column:
+    return _scored("account", F.lit(True), around, 0.2, 0.7)
 
 
 KINDS = [

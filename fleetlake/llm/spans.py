@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from fleetlake.functions.once import compute_once
 
 BLOCK = 256
+#: Characters of context on either side of a span, and the fewest that a match of any kind has.
+CONTEXT, SHORTEST = 40, 5
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string,score:double>>"
 
 
@@ -25,7 +27,8 @@ SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string,score:doub
 class Kind:
     """A kind of span: what proposes it, and what it scores (null: no span).
 
-    `score` takes the matched string and up to 40 characters before it.
+    `score` takes the matched string and its context: up to 40 characters
+    before it and up to 40 behind it, with a line break between them.
     """
 
     name: str
@@ -71,6 +74,29 @@ def running_totals(steps: Column) -> Column:
     return let(blocks, joined)
 
 
+def _context(values: Column, gaps: Column, i: Column) -> Column:
+    """The text around match `i`, across other matches.
+
+    Put together from the nearest matches and gaps, as cutting it out of the
+    text would read the text from its start for each match.
+    """
+    most, near = F.lit(CONTEXT), CONTEXT // SHORTEST
+    first = F.greatest(i - near, F.lit(0))
+    before = F.transform(
+        F.slice(values, first + 1, i - first),
+        lambda v, j: F.concat(F.right(gaps[first + j], most), F.right(v, most)),
+    )
+    behind = F.transform(
+        F.slice(values, i + 2, F.lit(near)),
+        lambda v, j: F.concat(F.left(v, most), F.left(gaps[i + j + 2], most)),
+    )
+    return F.concat(
+        F.right(F.concat(F.array_join(before, ""), F.right(gaps[i], most)), most),
+        F.lit("\n"),
+        F.left(F.concat(F.left(gaps[i + 1], most), F.array_join(behind, "")), most),
+    )
+
+
 def _located(kind: Kind, values: Column, gaps: Column) -> Column:
     """Spans of one kind that have a score."""
     steps = F.transform(values, lambda v, i: (F.char_length(v) + F.char_length(gaps[i])).cast("bigint"))
@@ -83,7 +109,7 @@ def _located(kind: Kind, values: Column, gaps: Column) -> Column:
                 start.alias("start"),
                 (start + F.char_length(value)).alias("end"),
                 value.alias("value"),
-                kind.score(value, F.right(gaps[i], F.lit(40))).cast("double").alias("score"),
+                kind.score(value, _context(values, gaps, i)).cast("double").alias("score"),
             )
 
         return F.filter(F.transform(values, span), lambda s: s["score"].isNotNull())
