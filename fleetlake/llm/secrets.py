@@ -28,14 +28,14 @@ THRESHOLD = 0.5
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rows: int = 2000) -> DataFrame:
     """Strings to train on: (value, is_random).
 
-    Ordinary identifiers are the words of the `rows` documents with the
-    smallest ids, alone and joined by an underscore; random strings are base64
-    digests of as many numbers. `rows` bounds the sample.
+    Ordinary identifiers are the words of `rows` documents, spread over all by
+    a hash of their id, alone and joined by an underscore; random strings are
+    base64 digests of as many numbers. `rows` bounds the sample.
     """
-    own = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    last = own.select("id").where("id is not null").orderBy("id").limit(rows).agg(F.max("id")).first()[0]
+    own = docs.where(F.col(id_col).isNotNull()).select(F.xxhash64(id_col).alias("place"), F.col(text).alias("text"))
+    last = own.select("place").orderBy("place").limit(rows).agg(F.max("place")).first()[0]
     words = (
-        own.where(F.col("id") <= F.lit(last))
+        own.where(F.col("place") <= F.lit(last))
         .limit(rows)
         .select(F.regexp_extract_all("text", F.lit("[A-Za-z]+"), F.lit(0)).alias("words"))
     )
