@@ -34,11 +34,13 @@ class WindowSearch:
         self.shifts: dict[bytes, int] = {}
         self.windows: dict[bytes, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
 
-    def add(self, window: list[bytes], item: str) -> None:
+    def add(self, window: list[bytes], item: str | None) -> None:
         for end in range(self.block, self.size + 1):
             block = b" ".join(window[end - self.block : end])
             self.shifts[block] = min(self.shifts.get(block, self.size), self.size - end)
-        self.windows[b" ".join(window[-self.block :])][b" ".join(window)].add(item)
+        items = self.windows[b" ".join(window[-self.block :])][b" ".join(window)]
+        if item is not None:
+            items.add(item)
 
     def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """End and items of each window that occurs."""
@@ -48,13 +50,14 @@ class WindowSearch:
             block = words[end - 2] + b" " + words[end - 1] if pair else words[end - 1]
             step = shifts.get(block, furthest)
             if not step:
-                if items := self.windows[block].get(b" ".join(words[end - size : end])):
+                items = self.windows[block].get(b" ".join(words[end - size : end]))
+                if items is not None:
                     yield end, items
                 step = 1
             end += step
 
 
-def search_tables(items: Iterable[tuple[str, bytes]], window_words: int = WINDOW_WORDS) -> list[WindowSearch]:
+def search_tables(items: Iterable[tuple[str | None, bytes]], window_words: int = WINDOW_WORDS) -> list[WindowSearch]:
     """Tables for items (id, text); an item shorter than a window is one window of its own length."""
     searches: dict[int, WindowSearch] = {}
     for item, text in items:
@@ -97,7 +100,7 @@ def benchmark_passes(
     context = benchmark.sparkSession.sparkContext
     items, size = [], 0
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), utf8(text).alias("text"))
-    for row in rows.where("item is not null and text is not null").toLocalIterator():
+    for row in rows.where("text is not null").toLocalIterator():
         words = len(letter_words(row["text"]))
         if items and size + words > pass_words:
             yield context.broadcast(search_tables(items))
@@ -151,7 +154,7 @@ def find_contamination(
 
     found holds n_words, spans (ranges of words inside occurring windows) and
     items (their ids as strings, sorted and distinct). Null texts have no
-    words; benchmark rows without an id or a text are left out.
+    words; benchmark rows without an id are searched but add nothing to items.
     """
     result = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     for number, tables in enumerate(benchmark_passes(benchmark, pass_words=pass_words)):
@@ -166,4 +169,4 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """`docs` without the documents that hold a benchmark passage; all columns stay."""
-    return find_contamination(docs, benchmark, text).where(F.size("found.items") == 0).select("row.*")
+    return find_contamination(docs, benchmark, text).where(F.size("found.spans") == 0).select("row.*")
