@@ -13,6 +13,7 @@ from fleetlake.llm import (
     contamination,
     exact_duplicates as exact,
     licenses,
+    mixture,
     near_duplicates as near,
     packing,
     personal_data,
@@ -153,3 +154,11 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path)
     found = token_files.read_token_files(spark, path)
     return found.select(F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document gives to a mixture of all sources, repeats counted."""
+    found = mixture.mix_sources(_table(spark, tables_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
