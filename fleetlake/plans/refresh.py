@@ -64,6 +64,13 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
         new = store.read_version(LOAD_RUNS, RUN_FILES_SCHEMA, load_id)
     batch = f"load-{load_id:09d}"
     paths = new.select(F.col("file_path").alias("path"))
+    gen = tables.telemetry_generation(store)
+    readings_batch = f"{tables.generation_prefix(gen)}{batch}"
+    rollup = tables.rollup_of(tables.DAILY_ROLLUP, gen)
+    # Claimed before they are landed, so that no standing job takes them too.
+    tables.claim_batches(store, tables.TELEMETRY_CURATED, [batch], batch, tables.generation_prefix(gen))
+    tables.claim_batches(store, tables.MAINTENANCE_CURATED, [batch], batch)
+    tables.claim_batches(store, rollup, [readings_batch], batch)
     landed, staged_here = {}, []
     for target, lines in ((stage.VEHICLES_TARGET, stage_lines),
                           (stage.MAINTENANCE_TARGET, stage_lines),
@@ -76,19 +83,11 @@ def refresh(store: TableStore, stage_lines: DataFrame, telemetry_lines: DataFram
 
     tables.upsert_vehicles(store, landing.arrivals(store, stage.VEHICLES_TARGET, batch),
                            batch)
-    gen = tables.telemetry_generation(store)
-    store.append(tables.TELEMETRY_CURATED, landing.landed_readings(store, batch),
-                 f"{tables.generation_prefix(gen)}{batch}")
-    tables.record_batches(store, tables.TELEMETRY_CURATED, [batch],
-                          f"{tables.generation_prefix(gen)}{batch}")
+    store.append(tables.TELEMETRY_CURATED, landing.landed_readings(store, batch), readings_batch)
     store.append(tables.MAINTENANCE_CURATED, mt.curate(landed[stage.MAINTENANCE_TARGET]), batch)
-    tables.record_batches(store, tables.MAINTENANCE_CURATED, [batch], batch)
 
-    new_readings = spark.read.parquet(store.batch_path(
-        tables.TELEMETRY_CURATED, f"{tables.generation_prefix(gen)}{batch}"))
-    rollup = tables.rollup_of(tables.DAILY_ROLLUP, gen)
+    new_readings = spark.read.parquet(store.batch_path(tables.TELEMETRY_CURATED, readings_batch))
     _, days = tables.update_rollup_days(store, rollup, new_readings, batch)
-    tables.record_batches(store, rollup, [f"{tables.generation_prefix(gen)}{batch}"], batch)
     tables.advance_alerts(store, rollup, days, batch)
     _publish_dim_date(store, days, landed[stage.MAINTENANCE_TARGET], load_id)
     tables.publish_alert_state(store, batch)

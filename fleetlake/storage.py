@@ -16,17 +16,26 @@ view without one:
   the same way.  Writing a batch that already exists does nothing, which
   makes replays of a load or a micro-batch harmless.
 
-The rename is atomic on HDFS and local file systems; on object stores it is
-a copy, and readers may briefly see a batch appear file by file.  Paths are
+Writers may overlap.  A folder is only ever moved to a name that is free, so of
+two writers that want the same version number one is refused; it then builds
+its rows again from the version that got there first, and no update is lost.
+
+The rename is atomic on HDFS and, within one process, on local file systems; on
+object stores it is a copy: run one writer of a table at a time there, and expect
+readers to see a batch appear file by file.  Paths are
 any Hadoop-compatible URI; the file system is reached through Spark's Hadoop
 configuration, so credentials and connectors come from the cluster.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v-"
@@ -34,6 +43,9 @@ _BATCH_PREFIX = "batch-"
 _STAGING = "_staging"
 _KEY_PREFIX = "_by-"
 
+# Local file systems look for the new name and rename in two steps.
+_moving = threading.Lock()
+
 
 class TableStore:
     """A folder of tables under one root path."""
@@ -65,16 +77,36 @@ class TableStore:
             return []
         return sorted(st.getPath().getParent().getName() for st in found)
 
-    def _write_then_rename(self, df: DataFrame, final: str, table: str,
-                           key: str | None = None) -> None:
+    def _move(self, source: str, target: str) -> bool:
+        """Move a folder to a name that must be free; False if another writer has taken it."""
+        fs, src = self._fs(source)
+        dst = self._Path(target)
+        fs.mkdirs(dst.getParent())
+        gateway = self.spark.sparkContext._gateway
+        hadoop = gateway.jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(fs.getUri(), self._conf)
+        never_over_another = gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        with _moving:
+            try:
+                context.rename(src, dst, never_over_another)
+            except Py4JJavaError as error:
+                if "FileAlreadyExists" in error.java_exception.getClass().getName() or fs.exists(dst):
+                    return False
+                raise
+        return True
+
+    def _write_then_move(self, df: DataFrame, final: str, table: str,
+                         key: str | None = None) -> bool:
+        """Write a complete folder and give it its name; False if the name was taken meanwhile."""
         staging = f"{self.root}/{table}/{_STAGING}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(staging)
         if key is not None:
             self.mark(staging, f"{_KEY_PREFIX}{key}")
-        fs, dst = self._fs(final)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(self._Path(staging), dst):
-            raise OSError(f"could not move {staging} to {final}")
+        if self._move(staging, final):
+            return True
+        fs, p = self._fs(staging)
+        fs.delete(p, True)
+        return False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -106,24 +138,36 @@ class TableStore:
         return max((int(st.getPath().getParent().getName()[len(_VERSION_PREFIX):])
                     for st in found), default=None)
 
-    def write_version(self, table: str, df: DataFrame, version: int | None = None,
-                      key: str | None = None) -> int:
-        """Write `df` as a complete new version, numbered after the newest one.
-
-        `key` names the writer and its batch: a repeated write under the same
-        key changes nothing, while other writers never take its number.  An
-        explicit `version` is for tables with a single writer; one that
-        exists is kept.
+    def keys(self, table: str) -> list[str]:
+        """The keys under which versions of a table were written."""
+        fs, p = self._fs(f"{self.path(table)}/{_VERSION_PREFIX}*/{_KEY_PREFIX}*")
+        return [st.getPath().getName()[len(_KEY_PREFIX):] for st in fs.globStatus(p) or []]
+
+    def write_version(self, table: str, rows: DataFrame | Callable[[int | None], DataFrame],
+                      version: int | None = None, key: str | None = None) -> int:
+        """Write a complete new version, numbered after the newest one.
+
+        `rows` is its content, or a function that makes it from the number of
+        the newest version (None if there is none).  The function is called again
+        if another writer adds a version meanwhile, so updates by overlapping
+        writers all survive.  `key` names the writer and its batch: a repeated
+        write under the same key changes nothing.  An explicit `version` is for
+        tables with a single writer; one that exists is kept.
         """
-        if key is not None and (done := self.keyed_version(table, key)) is not None:
-            return done
-        if version is None:
+        while True:
+            if key is not None and (done := self.keyed_version(table, key)) is not None:
+                return done
             latest = self.latest_version(table)
-            version = 0 if latest is None else latest + 1
-        final = self.version_path(table, version)
-        if not self._complete(final):
-            self._write_then_rename(df, final, table, key)
-        return version
+            number = version
+            if number is None:
+                number = 0 if latest is None else latest + 1
+            final = self.version_path(table, number)
+            if self._complete(final):
+                if version is not None:
+                    return number
+                continue
+            if self._write_then_move(rows(latest) if callable(rows) else rows, final, table, key):
+                return number
 
     def read_version(self, table: str, schema: T.StructType,
                      version: int | None = None) -> DataFrame:
@@ -148,8 +192,7 @@ class TableStore:
             return False
         if self.exists(final):
             raise OSError(f"incomplete batch {final}")
-        self._write_then_rename(df, final, table)
-        return True
+        return self._write_then_move(df, final, table)
 
     def remove_batch(self, table: str, batch: str) -> None:
         """Delete one batch folder.  Callers remove only batches they wrote
@@ -178,34 +221,29 @@ class TableStore:
     def day_versions(self, table: str) -> list[int]:
         return self.versions(self._manifest_table(table))
 
+    def _days(self, table: str, version: int | None) -> dict[str, str]:
+        """The folder of each day in a version of the manifest."""
+        if version is None:
+            return {}
+        manifest = self.read_version(self._manifest_table(table), self._MANIFEST, version)
+        return {r["day"]: r["path"] for r in manifest.collect()}
+
     def day_paths(self, table: str, days: list[str] | None = None) -> list[str]:
         """Current folders of the table's days (all days, or the given ones)."""
-        latest = self.latest_version(self._manifest_table(table))
-        if latest is None:
-            return []
-        manifest = self.read_version(self._manifest_table(table), self._MANIFEST, latest)
-        if days is not None:
-            manifest = manifest.where(manifest["day"].isin(days))
-        return [r["path"] for r in manifest.collect()]
+        current = self._days(table, self.latest_version(self._manifest_table(table)))
+        return [path for day, path in current.items() if days is None or day in days]
 
-    def read_days(self, table: str, schema: T.StructType,
-                  days: list[str] | None = None) -> DataFrame:
-        paths = self.day_paths(table, days)
+    def _read_folders(self, paths: list[str], schema: T.StructType) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace_days(self, table: str, df: DataFrame, day_col: str, key: str) -> int:
-        """Write the days present in `df` as new versions of those days.
+    def read_days(self, table: str, schema: T.StructType,
+                  days: list[str] | None = None) -> DataFrame:
+        return self._read_folders(self.day_paths(table, days), schema)
 
-        Days are named by the text of `day_col` (``null`` for NULL).  Days
-        not in `df` keep their current folders.  A repeated write under the
-        same `key` changes nothing.
-        """
-        from pyspark.sql import functions as F
-        manifest_table = self._manifest_table(table)
-        if (done := self.keyed_version(manifest_table, key)) is not None:
-            return done
+    def _write_days(self, table: str, df: DataFrame, day_col: str) -> dict[str, str]:
+        """Write each day's rows into a new folder; returns the folders by day."""
         write = uuid.uuid4().hex
         staging = f"{self.root}/{table}/{_STAGING}/{write}"
         day = F.coalesce(F.col(day_col).cast("string"), F.lit("null"))
@@ -219,15 +257,33 @@ class TableStore:
                 value = name[len("_day="):]
                 value = "null" if value == "__HIVE_DEFAULT_PARTITION__" else value
                 final = f"{self.path(table)}/day={value}/{write}"
-                fs.mkdirs(self._Path(final).getParent())
-                if not fs.rename(st.getPath(), self._Path(final)):
+                if not self._move(st.getPath().toString(), final):
                     raise OSError(f"could not move {st.getPath()} to {final}")
                 written[value] = final
-        current = {}
-        latest = self.latest_version(manifest_table)
-        if latest is not None:
-            for r in self.read_version(manifest_table, self._MANIFEST, latest).collect():
-                current[r["day"]] = r["path"]
-        current.update(written)
-        manifest = self.spark.createDataFrame(sorted(current.items()), self._MANIFEST)
-        return self.write_version(manifest_table, manifest.coalesce(1), key=key)
+        return written
+
+    def replace_days(self, table: str, days: list[str], merge: Callable[[DataFrame], DataFrame],
+                     schema: T.StructType, day_col: str, key: str) -> int:
+        """Give some days new rows, which `merge` makes from their present ones.
+
+        Days are named by the text of `day_col` (``null`` for NULL).  All other
+        days keep their folders.  Where another writer changes one of these days
+        meanwhile, they are merged again; changes of other days are taken over.
+        A repeated write under the same `key` changes nothing.
+        """
+        manifest_table = self._manifest_table(table)
+        used, written = None, {}
+        while True:
+            if (done := self.keyed_version(manifest_table, key)) is not None:
+                return done
+            latest = self.latest_version(manifest_table)
+            current = self._days(table, latest)
+            present = [current[day] for day in days if day in current]
+            if present != used:
+                used = present
+                written = self._write_days(table, merge(self._read_folders(present, schema)), day_col)
+            manifest = self.spark.createDataFrame(sorted((current | written).items()), self._MANIFEST)
+            number = 0 if latest is None else latest + 1
+            if self._write_then_move(manifest.coalesce(1), self.version_path(manifest_table, number),
+                                     manifest_table, key):
+                return number

@@ -43,7 +43,7 @@ def start_telemetry_incremental(spark: SparkSession, store: TableStore, checkpoi
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Type newly landed raw documents and append them to the curated readings.
 
-    Batches that a refresh or the newest backfill has typed are skipped, and
+    Batches that a refresh or the newest backfill has claimed are skipped, and
     `since` (a load time) restricts the feed to rows landed after it.
     """
     src = landing_stream(spark, store, stage.TELEMETRY_TARGET, max_files_per_trigger)
@@ -51,36 +51,46 @@ def start_telemetry_incremental(spark: SparkSession, store: TableStore, checkpoi
         src = src.where(F.col("load_ts") > feeds.timestamp_literal(since))
 
     def append(batch: DataFrame, key: str) -> None:
-        prefix = tables.generation_prefix(tables.telemetry_generation(store))
-        rows = tables.not_taken(store, tables.TELEMETRY_CURATED, batch, prefix)
+        generation = tables.telemetry_generation(store)
+        prefix = tables.generation_prefix(generation)
+        rows = tables.take(store, tables.TELEMETRY_CURATED, batch, f"incr-{key}", prefix)
         store.append(tables.TELEMETRY_CURATED, tel.backfill(rows), f"{prefix}incr-{key}")
-        tables.record_files(store, tables.TELEMETRY_CURATED, batch, f"{prefix}incr-{key}")
+        # A backfill that ended meanwhile may have missed these rows.
+        while (now := tables.telemetry_generation(store)) != generation:
+            generation = now
+            rows = tables.take(store, tables.TELEMETRY_CURATED, batch, f"incr-{key}", tables.generation_prefix(now))
+            tables.add_readings(store, now, tel.backfill(rows), f"incr-{key}")
 
     return _start(src, "telemetry_incremental", checkpoint, append, trigger, store)
 
 
+def _landed_documents(store: TableStore, batches: list[str]) -> DataFrame:
+    """Raw documents of some landed batches, with the batch and file of each."""
+    schema = landing.LANDING_SCHEMAS[stage.TELEMETRY_TARGET]
+    paths = [store.batch_path(stage.TELEMETRY_TARGET, b) for b in batches]
+    raw = store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
+    return tables.with_source(raw) if paths else raw
+
+
 def rebuild_telemetry(store: TableStore) -> int:
     """Replace the curated readings as a whole from every landed raw document.
 
     The rebuild starts a new generation with a daily rollup of its own, so
-    readers never see doubled rows.  It lists the landed batches once and
-    records them, and the incremental jobs skip them from then on; streams
-    over the readings turn to the new generation when they are restarted.
+    readers never see doubled rows.  It claims the batches landed so far; those
+    that land while it runs go to the generation before it and, once the new one
+    is there, to the new one too.  Streams over the readings turn to the new
+    generation when they are restarted.
     """
-    gen = tables.next_generation(store)
-    full = f"{tables.generation_prefix(gen)}full"
+    generation = tables.next_generation(store)
+    prefix = tables.generation_prefix(generation)
     batches = store.batches(stage.TELEMETRY_TARGET)
-    schema = landing.LANDING_SCHEMAS[stage.TELEMETRY_TARGET]
-    paths = [store.batch_path(stage.TELEMETRY_TARGET, b) for b in batches]
-    raw = (store.spark.read.schema(schema).parquet(*paths) if paths
-           else store.spark.createDataFrame([], schema))
-    tables.record_batches(store, tables.TELEMETRY_CURATED, batches, full)
-    rollup = tables.rollup_of(tables.DAILY_ROLLUP, gen)
-    readings = tel.backfill(raw)
-    tables.update_rollup(store, rollup, readings, full)
-    tables.record_batches(store, rollup, [full], full)
-    store.append(tables.TELEMETRY_CURATED, readings, full)
-    return gen
+    tables.claim_batches(store, tables.TELEMETRY_CURATED, batches, "full", prefix)
+    tables.add_readings(store, generation, tel.backfill(_landed_documents(store, batches)), "full")
+    later = sorted(set(store.batches(stage.TELEMETRY_TARGET)) - set(batches))
+    if later:
+        rows = tables.take(store, tables.TELEMETRY_CURATED, _landed_documents(store, later), "later", prefix)
+        tables.add_readings(store, generation, tel.backfill(rows), "later")
+    return generation
 
 
 def start_maintenance_incremental(spark: SparkSession, store: TableStore, checkpoint: str, *,
@@ -90,9 +100,8 @@ def start_maintenance_incremental(spark: SparkSession, store: TableStore, checkp
     src = landing_stream(spark, store, stage.MAINTENANCE_TARGET, max_files_per_trigger)
 
     def append(batch: DataFrame, key: str) -> None:
-        rows = tables.not_taken(store, tables.MAINTENANCE_CURATED, batch)
+        rows = tables.take(store, tables.MAINTENANCE_CURATED, batch, f"incr-{key}")
         store.append(tables.MAINTENANCE_CURATED, mt.curate(rows), f"incr-{key}")
-        tables.record_files(store, tables.MAINTENANCE_CURATED, batch, f"incr-{key}")
 
     return _start(src, "maintenance_incremental", checkpoint, append, trigger, store)
 

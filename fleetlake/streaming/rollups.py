@@ -32,10 +32,8 @@ def curated_stream(spark: SparkSession, store: TableStore,
 
 def _merge(store: TableStore, rollup: str, batch: DataFrame, key: str) -> list[str]:
     """Merge readings that the rollup lacks; returns the days they touch."""
-    rows = tables.not_taken(store, rollup, batch)
-    _, days = tables.update_rollup_days(store, rollup, rows, key)
-    tables.record_files(store, rollup, batch, key)
-    return days
+    rows = tables.take(store, rollup, batch, key)
+    return tables.update_rollup_days(store, rollup, rows, key)[1]
 
 
 def start_daily_rollup(spark: SparkSession, store: TableStore, checkpoint: str, *,

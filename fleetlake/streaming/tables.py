@@ -35,7 +35,8 @@ ACTIVE_ALERTS_SCHEMA = T.StructType([
 ])
 
 # What a table has taken from another: whole batches, or single files of them.
-COVER_SCHEMA = T.StructType([T.StructField("raw_batch", T.StringType()),
+COVER_SCHEMA = T.StructType([T.StructField("scope", T.StringType()),
+                             T.StructField("raw_batch", T.StringType()),
                              T.StructField("raw_file", T.StringType())])
 
 
@@ -51,44 +52,57 @@ def upsert_vehicles(store: TableStore, arrivals: DataFrame, key: str | None = No
     `arrivals` carries arrived_ts, file_path, line_no and the vehicle columns.
     A repeated upsert under the same `key` changes nothing.
     """
-    current = store.read_version(VEHICLES_CURATED, VEHICLES_CURATED_SCHEMA)
-    return store.write_version(VEHICLES_CURATED, vh.apply_upsert(current, arrivals), key=key)
+    def applied(latest: int | None) -> DataFrame:
+        current = store.read_version(VEHICLES_CURATED, VEHICLES_CURATED_SCHEMA, latest)
+        return vh.apply_upsert(current, arrivals)
+
+    return store.write_version(VEHICLES_CURATED, applied, key=key)
 
 
 # -- what has been taken from which batch -------------------------------------------
-# Refreshes, streams and backfills all feed the same tables.  Each records the
-# batches or files it took, and skips those that another one took before.
+# Refreshes, streams and backfills all feed the same tables.  Each first claims the
+# batches or files it is going to take: claims are numbered versions, of which two
+# writers can't write the same, so whoever comes second sees the claim of the first.
 
 def _cover_table(table: str) -> str:
     return f"{table}_cover"
 
 
-def not_taken(store: TableStore, table: str, rows: DataFrame, prefix: str = "") -> DataFrame:
-    """`rows` (with _raw_batch and _raw_file) without those `table` already has.
-
-    `prefix` limits the records to those of one generation.
-    """
+def _claims(store: TableStore, table: str, scope: str) -> DataFrame | None:
     cover = _cover_table(table)
-    paths = [store.batch_path(cover, b) for b in store.batches(cover) if b.startswith(prefix)]
+    paths = [store.version_path(cover, version) for version in store.versions(cover)]
     if not paths:
-        return rows
-    taken = store.spark.read.schema(COVER_SCHEMA).parquet(*paths)
-    batches = taken.where("raw_file is null").select(F.col("raw_batch").alias("_raw_batch"))
-    files = taken.where("raw_file is not null").select(F.col("raw_file").alias("_raw_file"))
-    return rows.join(batches.distinct(), "_raw_batch", "left_anti").join(
-        files.distinct(), "_raw_file", "left_anti")
+        return None
+    return store.spark.read.schema(COVER_SCHEMA).parquet(*paths).where(F.col("scope") == scope)
+
+
+def take(store: TableStore, table: str, rows: DataFrame, key: str, scope: str = "") -> DataFrame:
+    """Those of `rows` (with _raw_batch and _raw_file) that `table` lacks, claimed for the caller.
+
+    No other writer gets them from then on.  The same `key` always gets the same
+    rows, so a writer that stopped after its claim finishes its work when it is
+    repeated.  `scope` keeps the claims of one generation apart.
+    """
+    files = rows.select(F.col("_raw_batch").alias("raw_batch"), F.col("_raw_file").alias("raw_file")).distinct()
 
+    def lacking(latest: int | None) -> DataFrame:
+        left, claims = files, _claims(store, table, scope)
+        if claims is not None:
+            whole = claims.where("raw_file is null").select("raw_batch").distinct()
+            single = claims.where("raw_file is not null").select("raw_file").distinct()
+            left = left.join(whole, "raw_batch", "left_anti").join(single, "raw_file", "left_anti")
+        return left.select(F.lit(scope).alias("scope"), "raw_batch", "raw_file").coalesce(1)
 
-def record_files(store: TableStore, table: str, rows: DataFrame, name: str) -> None:
-    """Record that `table` has all files that `rows` come from."""
-    taken = rows.select(F.col("_raw_batch").alias("raw_batch"), F.col("_raw_file").alias("raw_file"))
-    store.append(_cover_table(table), taken.distinct().coalesce(1), name)
+    cover = _cover_table(table)
+    claim = store.write_version(cover, lacking, key=f"{scope}{key}")
+    own = store.read_version(cover, COVER_SCHEMA, claim).select(F.col("raw_file").alias("_raw_file"))
+    return rows.join(own, "_raw_file", "left_semi")
 
 
-def record_batches(store: TableStore, table: str, batches: list[str], name: str) -> None:
-    """Record that `table` has these batches as a whole."""
-    taken = store.spark.createDataFrame([(b, None) for b in batches], COVER_SCHEMA)
-    store.append(_cover_table(table), taken.coalesce(1), name)
+def claim_batches(store: TableStore, table: str, batches: list[str], key: str, scope: str = "") -> None:
+    """Claim whole batches that no other writer can have seen yet, or that a new generation starts with."""
+    claimed = store.spark.createDataFrame([(scope, b, None) for b in batches], COVER_SCHEMA)
+    store.write_version(_cover_table(table), claimed.coalesce(1), key=f"{scope}{key}")
 
 
 def with_source(rows: DataFrame) -> DataFrame:
@@ -109,7 +123,7 @@ def telemetry_generation(store: TableStore) -> int:
 
 def next_generation(store: TableStore) -> int:
     """A number that no backfill has used, be it one that stopped part-way."""
-    begun = store.batches(_cover_table(TELEMETRY_CURATED)) + store.batches(TELEMETRY_CURATED)
+    begun = store.keys(_cover_table(TELEMETRY_CURATED)) + store.batches(TELEMETRY_CURATED)
     return 1 + max((int(b[1:7]) for b in begun), default=0)
 
 
@@ -159,13 +173,21 @@ def update_rollup_days(store: TableStore, table: str, readings: DataFrame,
     partials = tel.daily_partials(readings).cache()
     days = [("null" if r[0] is None else str(r[0]))
             for r in partials.select("event_date").distinct().collect()]
-    current = store.read_days(table, tel.PARTIALS_SCHEMA, days)
-    merged = tel.merge_partials(current, partials)
-    version = store.replace_days(table, merged, "event_date", key)
+    version = store.replace_days(table, days, lambda current: tel.merge_partials(current, partials),
+                                 tel.PARTIALS_SCHEMA, "event_date", key)
     partials.unpersist()
     return version, days
 
 
+def add_readings(store: TableStore, generation: int, readings: DataFrame, name: str) -> None:
+    """Add a batch of readings to a generation and to its daily rollup."""
+    batch = f"{generation_prefix(generation)}{name}"
+    rollup = rollup_of(DAILY_ROLLUP, generation)
+    claim_batches(store, rollup, [batch], batch)
+    update_rollup(store, rollup, readings, batch)
+    store.append(TELEMETRY_CURATED, readings, batch)
+
+
 def read_partials(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
     """The rollup of the current generation of readings."""
     return store.read_days(rollup_of(table, telemetry_generation(store)), tel.PARTIALS_SCHEMA)
@@ -198,22 +220,27 @@ def advance_alerts(store: TableStore, rollup_table: str, days: list[str], key: s
     fresh = (touched.where(F.col("vehicle_id").isNotNull())
              .select("vehicle_id", "event_date", al.alert_type().alias("alert_type"))
              .where(F.col("alert_type").isNotNull()).withColumn("_fresh", F.lit(1)))
-    state = store.read_version(ALERT_STATE, ALERT_STATE_SCHEMA).withColumn("_fresh", F.lit(0))
     order = F.struct(F.col("event_date").isNull(), F.col("event_date"), F.col("_fresh"))
-    latest = (state.unionByName(fresh).groupBy("vehicle_id")
-              .agg(F.max_by(F.struct("event_date", "alert_type"), order).alias("a"))
-              .select("vehicle_id", "a.event_date", "a.alert_type"))
-    return store.write_version(ALERT_STATE, latest, key=key)
+
+    def advanced(version: int | None) -> DataFrame:
+        state = store.read_version(ALERT_STATE, ALERT_STATE_SCHEMA, version).withColumn("_fresh", F.lit(0))
+        return (state.unionByName(fresh).groupBy("vehicle_id")
+                .agg(F.max_by(F.struct("event_date", "alert_type"), order).alias("a"))
+                .select("vehicle_id", "a.event_date", "a.alert_type"))
+
+    return store.write_version(ALERT_STATE, advanced, key=key)
 
 
 def publish_alert_state(store: TableStore, key: str | None = None) -> int:
     """Publish the active alerts of known vehicles from the alert state."""
-    state = store.read_version(ALERT_STATE, ALERT_STATE_SCHEMA)
-    dim = read_vehicles(store).where(F.col("vehicle_id").isNotNull()).select(
-        "vehicle_id", "depot", "make", "model")
-    alerts = state.join(dim, "vehicle_id", "inner").select(
-        "vehicle_id", "depot", "make", "model", "alert_type", "event_date")
-    return store.write_version(ACTIVE_ALERTS, alerts, key=key)
+    def published(latest: int | None) -> DataFrame:
+        state = store.read_version(ALERT_STATE, ALERT_STATE_SCHEMA)
+        dim = read_vehicles(store).where(F.col("vehicle_id").isNotNull()).select(
+            "vehicle_id", "depot", "make", "model")
+        return state.join(dim, "vehicle_id", "inner").select(
+            "vehicle_id", "depot", "make", "model", "alert_type", "event_date")
+
+    return store.write_version(ACTIVE_ALERTS, published, key=key)
 
 
 def read_active_alerts(store: TableStore) -> DataFrame:
