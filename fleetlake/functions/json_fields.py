@@ -18,12 +18,12 @@ Keys are case-sensitive and a missing key or JSON null gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMBER_TEXT = "^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_NUMBER_TEXT = "^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
 _TIME_TEXT = ("^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]"
-              "([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?$")
+              "([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?\\z")
 
 # (name, JSON path, kind) of the wide reading, in output order.
 READING_FIELDS = [
@@ -42,6 +42,14 @@ READING_FIELDS = [
 ]
 
 
+def accept_repeated_keys(rows: DataFrame) -> None:
+    """Let the session of `rows` parse objects that repeat a key; the last value counts.
+
+    JSON allows them and some devices send them.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def field(doc: Column, path: str) -> Column:
     """The variant at a JSON path, NULL when absent."""
     return F.try_variant_get(doc, path, "variant")

@@ -76,12 +76,12 @@ def latest_arrival(lines: DataFrame):
 
 # ---- loads ----------------------------------------------------------------------
 
-def _landed(spark, lines: DataFrame, target: str, load_ts=None) -> DataFrame:
+def _landed(spark, lines: DataFrame, target: str, load_ts=None, feed: feeds.CsvFeed | None = None) -> DataFrame:
     """Land a feed's files in a new store and log the counts; returns the landed rows."""
     from fleetlake.sources import landing
     store = _store(spark, f"load-{target}")
     ts = latest_arrival(lines) if load_ts is None else load_ts
-    rows = landing.land(store, lines, target, batch="load-000000001", load_id=1, load_ts=ts)
+    rows = landing.land(store, lines, target, batch="load-000000001", load_id=1, load_ts=ts, feed=feed)
     log.info("%s: %d rows landed, %d lines rejected", target, rows.count(),
              landing.latest_rejects(store).count())
     return rows
@@ -102,9 +102,17 @@ def load_telemetry_raw(spark, tables_dir, load_ts=None) -> DataFrame:
     return _landed(spark, telemetry_lines(spark, tables_dir), stage.TELEMETRY_TARGET, load_ts)
 
 
-def load_pos_transactions(spark, tables_dir, load_ts=None) -> DataFrame:
-    """Lands every fuel-card sales file; one sale per accepted line."""
-    return _landed(spark, pos_lines(spark, tables_dir), stage.SALES_TARGET, load_ts)
+def column_list(types: dict[str, str]) -> str:
+    """Columns as a caller of the generic loader writes them."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
+def load_pos_transactions(spark, tables_dir, pattern: str = stage.SALES_PATTERN,
+                          columns: str = column_list(schemas.SALES_TYPES), load_ts=None) -> DataFrame:
+    """Lands every fuel-card sales file through the generic loader; one sale per accepted line."""
+    feed = feeds.feed_from_ddl(stage.SALES_TARGET, pattern, columns,
+                               number=feeds.SALES_FEED.number, time=feeds.SALES_FEED.time)
+    return _landed(spark, pos_lines(spark, tables_dir), feed.target, load_ts, feed)
 
 
 def load_rejects(spark, tables_dir) -> DataFrame:
@@ -152,12 +160,10 @@ def recent_runs(spark, tables_dir) -> DataFrame:
 
 def load_table(spark, tables_dir, target: str = "vehicles",
                pattern: str = stage.VEHICLES_PATTERN,
-               columns: str = ", ".join(f"{c} {t}" for c, t in schemas.VEHICLE_TYPES.items()),
-               load_ts=None) -> DataFrame:
-    """Generic CSV load of the fleet stage by pattern and column list."""
-    lines = stage_lines(spark, tables_dir)
-    ts = latest_arrival(lines) if load_ts is None else load_ts
-    return loads.load_table(lines, target, pattern, columns, ts)
+               columns: str = column_list(schemas.VEHICLE_TYPES), load_ts=None) -> DataFrame:
+    """Lands any CSV feed of the fleet stage in a table of its own, by pattern and column list."""
+    feed = feeds.feed_from_ddl(target, pattern, columns)
+    return _landed(spark, stage_lines(spark, tables_dir), target, load_ts, feed)
 
 
 def row_counts(spark, tables_dir) -> DataFrame:
@@ -696,3 +702,29 @@ def breakdown_diagnosis(spark, tables_dir, cutoff="2025-06-15 00:00:00") -> Data
     predicted = diagnosis.diagnose(breakdowns, wide, cutoff)
     log.info("breakdown causes: %s", diagnosis.accuracy(predicted).first())
     return predicted.drop("cause")
+
+
+def _breakdowns(spark, tables_dir) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/breakdowns.parquet").withColumn(
+        "reported_ts", F.col("reported_ts").cast("timestamp_ntz"))
+
+
+def sensor_drift(spark, tables_dir, min_readings: int = 30, min_shift: float = 5.0) -> DataFrame:
+    """When the level of each vehicle's engine temperature sensor changed most, and by how much."""
+    from fleetlake.operators import drift
+    return drift.level_shifts(telemetry_clean(spark, tables_dir), min_readings, min_shift)
+
+
+def vehicle_identity(spark, tables_dir) -> DataFrame:
+    """Which vehicle ids of all feeds name the same vehicle."""
+    from fleetlake.operators import identity
+    m = model(spark, tables_dir)
+    feeds_with_ids = (m.vehicles_landing, m.maintenance_landing, _sales(spark, tables_dir),
+                      m.telemetry_fields("vehicle_id"), _breakdowns(spark, tables_dir))
+    return identity.same_vehicles(m.vehicles, [rows.select("vehicle_id") for rows in feeds_with_ids])
+
+
+def time_to_failure(spark, tables_dir, until: str = "2025-07-01") -> DataFrame:
+    """Per kind of service: how long vehicles run afterwards without a breakdown."""
+    from fleetlake.operators import survival
+    return survival.time_to_failure(model(spark, tables_dir).fct_maintenance, _breakdowns(spark, tables_dir), until)

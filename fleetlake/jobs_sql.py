@@ -5,10 +5,9 @@ independent formulation: CSV fields are split with RE2 expressions and JSON
 is read with DuckDB's JSON functions, so agreement between the two engines
 checks the Spark code rather than mirroring it.  The tables are expected as
 views named ``stage_lines``, ``telemetry_lines``, ``pos_lines``,
-``load_history`` and ``task_runs``.
+``load_history``, ``task_runs`` and ``breakdowns``.
 
-Known differences: DuckDB accepts JSON objects with a repeated key, which
-the Spark load rejects, and rounds midpoints of doubles differently.
+Known difference: DuckDB rounds midpoints of doubles differently.
 """
 
 from __future__ import annotations
@@ -848,6 +847,49 @@ QUALIFY previous_date IS NOT NULL
 """
 
 
+SENSOR_DRIFT_SQL = f"""WITH clean AS ({TELEMETRY_CLEAN_SQL}), readings AS (
+  SELECT vehicle_id, event_ts, engine_temp_c AS t, CAST(round(engine_temp_c * 1000000) AS HUGEINT) AS m
+  FROM clean WHERE engine_temp_c IS NOT NULL
+), sides AS (
+  SELECT vehicle_id, event_ts, count(*) OVER whole AS n, sum(m) OVER whole AS s,
+         min(t) OVER whole < max(t) OVER whole AS varies,
+         count(*) OVER earlier AS n1, coalesce(sum(m) OVER earlier, 0) AS s1
+  FROM readings WINDOW whole AS (PARTITION BY vehicle_id), earlier AS (
+    PARTITION BY vehicle_id ORDER BY event_ts
+    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+), best AS (
+  SELECT * FROM sides WHERE varies AND n1 >= 30 AND n - n1 >= 30
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY
+    CAST(s1 * n - s * n1 AS DOUBLE) * CAST(s1 * n - s * n1 AS DOUBLE) / n1 / (n - n1) DESC, event_ts) = 1
+)
+SELECT vehicle_id, event_ts AS split_at, s1 / n1 / 1000000 AS mean_before,
+       (s - s1) / (n - n1) / 1000000 AS mean_after, n AS readings,
+       abs((s - s1) / (n - n1) - s1 / n1) > 5000000 AS shifted
+FROM best
+"""
+
+TIME_TO_FAILURE_SQL = FLEET_MODEL_CTES + """
+, services AS (
+  SELECT DISTINCT vehicle_id, work_type, service_date AS d FROM fct_maint
+  WHERE vehicle_id IS NOT NULL AND work_type IS NOT NULL AND service_date < DATE '2025-07-01'
+), ends AS (
+  SELECT *, least(lead(d) OVER (PARTITION BY vehicle_id, work_type ORDER BY d), DATE '2025-07-01') AS stop,
+    (SELECT min(CAST(reported_ts AS DATE)) FROM breakdowns b WHERE b.vehicle_id = services.vehicle_id
+       AND CAST(reported_ts AS DATE) > services.d AND reported_ts < DATE '2025-07-01') AS failed
+  FROM services
+), spells AS (
+  SELECT work_type, coalesce(failed <= stop, false) AS fails,
+         date_diff('day', d, CASE WHEN failed <= stop THEN failed ELSE stop END) AS days FROM ends
+), points AS (
+  SELECT work_type, days, count(*) FILTER (fails) AS failures,
+         (SELECT count(*) FROM spells o WHERE o.work_type = s.work_type AND o.days >= s.days) AS at_risk
+  FROM spells s GROUP BY work_type, days
+)
+SELECT work_type, days, at_risk, failures, product(1 - failures / at_risk) OVER (PARTITION BY work_type ORDER BY days) AS survival
+FROM points WHERE failures > 0
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

@@ -35,6 +35,7 @@ def flatten_docs(docs: DataFrame, keep: tuple[str, ...] = (),
 
 def flatten(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw landed documents (file_path, line_no, data) to wide readings."""
+    J.accept_repeated_keys(raw)
     parsed = compute_once(raw, ["file_path", "line_no", *keep],
                           [F.try_parse_json("data").alias("_doc")])
     return flatten_docs(parsed, keep)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
+from fleetlake.functions.json_fields import accept_repeated_keys
 from fleetlake.functions.once import compute_once
 from fleetlake.sources import stage
 
@@ -33,16 +34,17 @@ HEADER, BLANK, ACCEPTED, REJECTED = "header", "blank", "accepted", "rejected"
 # One CSV field: a quoted field with doubled quotes inside, or plain text
 # without commas or quotes.  Possessive quantifiers keep matching linear.
 _FIELD = '(?:"(?:[^"]|"")*+"|[^,"]*+)'
-_WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
+_WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # Every field is preceded by a comma once the line is prefixed with one, so
 # no match is empty (an empty first field would otherwise be skipped).
 _FIELD_AFTER_COMMA = f",({_FIELD})"
 
-_INTEGER = "^-?[0-9]+$"
-_DECIMAL = "^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)$"
-_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
-_BOOLEAN = "^(?i:true|yes|1|false|no|0)$"
-_BLANK = "^\\s*$"
+# Patterns end with \\z: a dollar sign would let a line break through at the end.
+_INTEGER = "^-?[0-9]+\\z"
+_DECIMAL = "^[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)\\z"
+_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?\\z"
+_BOOLEAN = "^(?i:true|yes|1|false|no|0)\\z"
+_BLANK = "^\\s*\\z"
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,8 @@ SALES_FEED = CsvFeed(
     target=stage.SALES_TARGET,
     pattern=stage.SALES_PATTERN,
     columns=tuple(schemas.SALES_TYPES.items()),
-    number="^-?[0-9]+(?:[.][0-9]+)?$",
-    time="^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    number="^-?[0-9]+(?:[.][0-9]+)?\\z",
+    time="^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z",
 )
 
 
@@ -113,12 +115,15 @@ def _column_kind(text: str) -> str:
 
 
 def feed_from_ddl(target: str, pattern: str, ddl: str,
-                  date_formats: tuple[str, ...] = ("yyyy-MM-dd",)) -> CsvFeed:
-    """Build a feed from a caller's column list such as ``"id string, price decimal(10,2)"``."""
+                  date_formats: tuple[str, ...] = ("yyyy-MM-dd",), **shapes: str) -> CsvFeed:
+    """Build a feed from a caller's column list such as ``"id string, price decimal(10,2)"``.
+
+    `shapes` may give other patterns for `number` and `time`.
+    """
     parts = [part.split(None, 1) for part in re.split(r",(?![^(]*\))", ddl) if part.strip()]
     return CsvFeed(target=target, pattern=pattern,
                    columns=tuple((name, _column_kind(kind)) for name, kind in parts),
-                   date_formats=tuple(date_formats))
+                   date_formats=tuple(date_formats), **shapes)
 
 
 def timestamp_literal(value) -> Column:
@@ -132,7 +137,7 @@ def timestamp_literal(value) -> Column:
 
 def _format_regex(fmt: str) -> str:
     """Shape of a fixed-width date pattern: letters become digits."""
-    return "^" + "".join("[0-9]" if ch.isalpha() else re.escape(ch) for ch in fmt) + "$"
+    return "^" + "".join("[0-9]" if ch.isalpha() else re.escape(ch) for ch in fmt) + "\\z"
 
 
 def _unquote(field: Column) -> Column:
@@ -244,6 +249,7 @@ def classify_json_lines(lines: DataFrame, pattern: str = stage.TELEMETRY_PATTERN
     data, _doc``; `data` is the line's text unchanged and `_doc` its parsed
     variant, both set for accepted documents only.  Each line is parsed once.
     """
+    accept_repeated_keys(lines)
     record = F.regexp_replace(F.col("line"), "\r\\z", "")
     base = (lines.where(stage.matches_pattern(F.col("path"), pattern))
             .select(F.lit(target).alias("target"), F.col("path").alias("file_path"),

@@ -100,9 +100,11 @@ def staged_table(target: str) -> str:
 
 def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_id: int,
          load_ts: dt.datetime | None = None, on_error: str = CONTINUE,
-         keep_staged: bool = False) -> DataFrame:
+         keep_staged: bool = False, feed: feeds.CsvFeed | None = None) -> DataFrame:
     """Land one batch of lines of a feed; returns the landed rows as stored.
 
+    `target` names a known feed; any other CSV feed is described by `feed`.
+
     Rows are stamped with `load_ts`, or with their file's arrival when it is
     None (each file counted as loaded the moment it landed).  The staged
     classification is named after the batch, so a replayed batch finds its
@@ -116,7 +118,8 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
     # lines then meet only the new files, usually few enough to broadcast.
     loaded = read_history(store).where(F.col("target") == target).select("path").distinct()
     new_paths = lines.select("path").distinct().join(loaded, "path", "left_anti")
-    classified = classify(lines.join(new_paths, "path", "left_semi"), target)
+    fresh_lines = lines.join(new_paths, "path", "left_semi")
+    classified = feeds.classify_csv_lines(fresh_lines, feed) if feed else classify(fresh_lines, target)
     if target == stage.TELEMETRY_TARGET and keep_staged:
         # Type the readings from the document parsed for classification, so
         # curating them later needs no second parse.
@@ -148,7 +151,7 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
         landed_files = staged.groupBy("file_path").agg(F.max("arrived_ts").alias("arrived_ts"))
 
     ts = F.col("arrived_ts") if load_ts is None else feeds.timestamp_literal(load_ts)
-    rows = accepted.select("file_path", "line_no", *LANDING_COLUMNS[target], ts.alias("load_ts"))
+    rows = accepted.select("file_path", "line_no", *(feed.names if feed else LANDING_COLUMNS[target]), ts.alias("load_ts"))
     store.append(target, rows, batch)
     store.append(REJECTS_TABLE, rejected.select(
         F.lit(load_id).cast("bigint").alias("load_id"), "target", "file_path", "line_no",
@@ -158,7 +161,7 @@ def land(store: TableStore, lines: DataFrame, target: str, *, batch: str, load_i
         F.lit(target).alias("target"), ts.alias("loaded_ts")), f"{target}-{batch}")
     if made and not keep_staged:
         store.remove_batch(staged_table(target), batch)
-    return store.spark.read.schema(LANDING_SCHEMAS[target]).parquet(
+    return store.spark.read.schema(rows.schema if feed else LANDING_SCHEMAS[target]).parquet(
         store.batch_path(target, batch))
 
 

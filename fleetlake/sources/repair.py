@@ -57,7 +57,9 @@ def repair_rejects(store: TableStore, load_ts: dt.datetime | None = None) -> Dat
     """Land what can be repaired of the rejected lines; returns all repairs and the quarantine.
 
     Each load's rejects are judged once, so a second run lands nothing again;
-    a run that stopped part-way is finished by the next one.
+    a run that stopped part-way is finished by the next one.  A repaired row has
+    the load time of its file, so it never counts as newer than later files;
+    `load_ts` (default: now) is for files of which nothing has landed.
     """
     load_ts = load_ts or dt.datetime.now()
     done = max((int(name) for name in store.batches(REPAIRS_TABLE)), default=0)
@@ -69,13 +71,16 @@ def repair_rejects(store: TableStore, load_ts: dt.datetime | None = None) -> Dat
         for other in others:
             first = first.unionByName(other)
         store.append(REPAIRS_TABLE, first, f"{newest:09d}")
+    loaded = landing.read_history(store).groupBy("target", F.col("path").alias("file_path")).agg(
+        F.max("loaded_ts").alias("loaded_ts"))
+    stamp = F.coalesce("loaded_ts", feeds.timestamp_literal(load_ts)).alias("load_ts")
     for name in store.batches(REPAIRS_TABLE):
         rows = store.spark.read.schema(REPAIRS_SCHEMA).parquet(store.batch_path(REPAIRS_TABLE, name))
         for feed in FEEDS:
             if not store.has_batch(feed.target, f"repair-{name}"):
                 typed = [feeds.typed(F.get("fields", i), kind, feed)[0].alias(column)
                          for i, (column, kind) in enumerate(feed.columns)]
-                store.append(feed.target, rows.where(F.col("repaired") & (F.col("target") == feed.target)).select(
-                    "file_path", "line_no", *typed, feeds.timestamp_literal(load_ts).alias("load_ts")),
-                    f"repair-{name}")
+                repaired = rows.where(F.col("repaired") & (F.col("target") == feed.target))
+                store.append(feed.target, repaired.join(loaded, ["target", "file_path"], "left").select(
+                    "file_path", "line_no", *typed, stamp), f"repair-{name}")
     return store.read_appended(REPAIRS_TABLE, REPAIRS_SCHEMA)

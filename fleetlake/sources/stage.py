@@ -39,7 +39,7 @@ FEED_PATTERNS = {
 
 def matches_pattern(path: Column, pattern: str) -> Column:
     """True when the whole path matches the regex (anchored at both ends)."""
-    return path.rlike(f"^(?:{pattern})$")
+    return path.rlike(f"^(?:{pattern})\\z")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ NAMES = sorted(n for n in jobs_sql.reference_sql() if n not in STANDING)
 
 def _duck(folder):
     con = duckdb.connect()
-    for t in ("stage_lines", "telemetry_lines", "pos_lines", "load_history", "task_runs"):
+    for t in ("stage_lines", "telemetry_lines", "pos_lines", "load_history", "task_runs", "breakdowns"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
