@@ -1,18 +1,19 @@
 """Finds licence phrases, references and notices through their rarest words.
 
-Document frequencies over the whole corpus tell which words are rare. A text is
-searched for the rarest word of each phrase whose words it all has; each one
-found proposes a place, which is verified word by word. Where a key phrase of a
-notice stands, the rarest of the notice's words that are present there
-must stand in the notice's wording, so shortened notices are found too.
+Document frequencies over the whole corpus tell which words are rare. An index
+holds every place of every word of the templates. A text's own rarest licence
+words are looked up in it: each says where a template would start, and where
+enough of them agree, a template is proposed. Phrases are then verified word by
+word, notices by a key phrase that must stand there. A shortened notice is found
+by the words that it still has.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from difflib import SequenceMatcher
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 from fleetlake.llm.license_texts import NOTICES, PHRASES, REFERENCES
 from fleetlake.llm.words import letter_words, utf8
 
-#: How many of a notice's rarest words present in a place are looked at, the share of them that must stand in its
-#: wording, and how many at least.
-RARE_WORDS, AGREEMENT, LEAST_WORDS = 12, 0.6, 6
-#: Words in a row that count as the notice's wording.
-RUN = 3
-#: Words by which a notice may be longer than its template.
+#: How many of a text's rarest words of a notice are looked up, how many must agree on its place, and the share that
+#: these are of the looked-up words that stand there.
+RARE_WORDS, LEAST_WORDS, AGREEMENT = 24, 6, 0.6
+#: Words by which parts of a notice may be moved against its template.
 DRIFT = 8
 
 RESULT = (
@@ -43,6 +42,14 @@ class Template:
     #: Whether the places of a phrase are reported.
     placed: bool = False
 
+    @cached_property
+    def postings(self) -> dict[bytes, list[int]]:
+        """The places of each word."""
+        found = defaultdict(list)
+        for place, word in enumerate(self.words):
+            found[word].append(place)
+        return dict(found)
+
 
 def templates() -> list[Template]:
     """All phrases, then all references, then all notices."""
@@ -67,64 +74,81 @@ def word_frequencies(docs: DataFrame, text: str = "text") -> dict[bytes, int]:
 
 
 class LicenseIndex:
-    """Where the rarest word of each phrase stands in it, and how rare all template words are."""
+    """All words of the templates with their places, and how rare each is."""
 
     def __init__(self, frequencies: dict[bytes, int], known: Iterable[Template]):
         self.frequencies = frequencies
-        self.postings: dict[bytes, list[tuple[int, tuple[bytes, ...], Template]]] = defaultdict(list)
+        self.notices: list[Template] = []
+        self.phrases: dict[bytes, list[tuple[int, Template]]] = defaultdict(list)
         for template in known:
-            for phrase in template.keys or (template.words,):
-                # A phrase with a word that no text has is in no text.
-                if all(word in frequencies for word in phrase):
-                    place = min(range(len(phrase)), key=lambda i: frequencies[phrase[i]])
-                    self.postings[phrase[place]].append((place, phrase, template))
+            if template.keys:
+                self.notices.append(template)
+            # A phrase with a word that no text has is in no text.
+            elif all(word in frequencies for word in template.words):
+                place = min(range(len(template.words)), key=lambda i: frequencies[template.words[i]])
+                self.phrases[template.words[place]].append((place, template))
 
     def scan(self, words: list[bytes]) -> tuple[int, list[int], list[str], list[str], float]:
         """Word count, starts and labels of phrases, all labels, and the best match's score."""
-        phrases: list[tuple[int, str]] = []
-        scores: dict[str, float] = {}
         present = set(words)
-        wanted = {
+        phrases = {
             word: own
-            for word in self.postings.keys() & present
-            if (own := [posting for posting in self.postings[word] if present.issuperset(posting[1])])
+            for word in self.phrases.keys() & present
+            if (own := [posting for posting in self.phrases[word] if present.issuperset(posting[1].words)])
         }
+        notices = [notice for notice in self.notices if any(map(present.issuperset, notice.keys))]
+        rare = {notice.label: self._rarest(notice, present) for notice in notices}
+        wanted = phrases.keys() | {word for own in rare.values() for word in own}
+        places: dict[bytes, list[int]] = defaultdict(list)
         for at, word in enumerate(words if wanted else ()):
             if word in wanted:
-                for place, phrase, template in wanted[word]:
-                    start = at - place
-                    if start < 0 or tuple(words[start : start + len(phrase)]) != phrase:
-                        continue
-                    if template.placed:
-                        phrases.append((start, template.label))
-                    if not template.keys:
-                        scores[template.label] = 1.0
-                    elif scores.get(template.label, 0) < 1:
-                        share = self._agreement(words, start, phrase, template.words)
-                        if share >= AGREEMENT:
-                            scores[template.label] = max(share, scores.get(template.label, 0))
-        phrases.sort()
+                places[word].append(at)
+
+        found = sorted(
+            (start, template.label, template.placed)
+            for word, own in phrases.items()
+            for place, template in own
+            for at in places[word]
+            if (start := at - place) >= 0 and tuple(words[start : start + len(template.words)]) == template.words
+        )
+        scores = {notice.label: self._notice(notice, rare[notice.label], places, words) for notice in notices}
+        scores = {label: score for label, score in scores.items() if score} | {label: 1.0 for _, label, _ in found}
         return (
             len(words),
-            [start for start, _ in phrases],
-            [label for _, label in phrases],
+            [start for start, _, placed in found if placed],
+            [label for _, label, placed in found if placed],
             sorted(scores),
             max(scores.values(), default=0.0),
         )
 
-    def _agreement(self, words: list[bytes], at: int, key: tuple[bytes, ...], notice: tuple[bytes, ...]) -> float:
-        """Share of the notice's rarest words near its key phrase at `at` that stand in its wording."""
-        before = next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
-        around = words[max(0, at - before - DRIFT) : at - before + len(notice) + DRIFT]
-        blocks = SequenceMatcher(None, notice, around, autojunk=False).get_matching_blocks()
-        runs = [run for run in blocks if run.size >= RUN]
-        if not runs:
-            return 0.0
-        own = around[runs[0].b : runs[-1].b + runs[-1].size]
-        rare = sorted(set(notice).intersection(own), key=lambda word: (self.frequencies[word], word))[:RARE_WORDS]
-        worded = {word for run in runs for word in notice[run.a : run.a + run.size]}
-        agreed = len(worded.intersection(rare))
-        return agreed / len(rare) if agreed >= LEAST_WORDS else 0.0
+    def _rarest(self, notice: Template, present: set[bytes]) -> list[bytes]:
+        """The rarest words of a notice that a text has."""
+        own = notice.postings.keys() & present
+        return sorted(own, key=lambda word: (self.frequencies.get(word, 0), word))[:RARE_WORDS]
+
+    def _notice(self, notice: Template, rare: list[bytes], places: dict[bytes, list[int]], words: list[bytes]) -> float:
+        """The best share of rare words that agree where the notice starts, with a key phrase there; else 0."""
+        votes = sorted((at - place, at, word) for word in rare for at in places[word] for place in notice.postings[word])
+        agreeing, first, best = Counter(), 0, 0.0
+        for last, (start, _, word) in enumerate(votes):
+            agreeing[word] += 1
+            if last + 1 < len(votes) and votes[last + 1][0] - votes[first][0] <= DRIFT:
+                continue
+            if len(agreeing) >= LEAST_WORDS:
+                own = [at for _, at, _ in votes[first : last + 1]]
+                begin, end = max(0, min(own) - DRIFT), max(own) + DRIFT
+                there = len(set(words[min(own) : max(own) + 1]).intersection(rare))
+                if len(agreeing) / there > max(best, AGREEMENT) and self._verified(notice, words[begin:end]):
+                    best = len(agreeing) / there
+            while first <= last and last + 1 < len(votes) and votes[last + 1][0] - votes[first][0] > DRIFT:
+                agreeing -= Counter([votes[first][2]])
+                first += 1
+        return best
+
+    @staticmethod
+    def _verified(notice: Template, words: list[bytes]) -> bool:
+        """Whether one of the notice's key phrases stands among the words."""
+        return any(tuple(words[i : i + len(key)]) == key for key in notice.keys for i in range(len(words) - len(key) + 1))
 
 
 def licenses(docs: DataFrame, text: str = "text") -> Column:

@@ -54,15 +54,14 @@ def document_pieces(
                     length = len(own) // 4
                     rows.append((own_id, piece, first // 4, length, own, part, places[length]))
                     places[length] += 1
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids", "part", "place"]).astype(
-                {"id": batch["id"].dtype}
-            )
-
-    source = docs.select(F.col(id_col).alias("id"), utf8(text).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(
-        cut, f"id {kind}, piece int, start bigint, length bigint, ids binary, part int, place bigint"
+            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids", "part", "place"])
+
+    # Ids go through Python as text: pandas would turn large numbers beside a null into floating point.
+    source = docs.select(F.col(id_col).cast("string").alias("id"), utf8(text).alias("text"))
+    pieces = source.mapInPandas(
+        cut, "id string, piece int, start bigint, length bigint, ids binary, part int, place bigint"
     )
+    return pieces.withColumn("id", F.col("id").cast(docs.select(id_col).schema[0].dataType))
 
 
 def places_of(runs: list[Run]) -> tuple[np.ndarray, np.ndarray]:

@@ -16,14 +16,15 @@ from fleetlake.llm.spans import Kind, find_spans
 BASE = ("email", "ip", "card", "phone")
 MINIMUM_SCORE = 0.5
 
-#: Words that make a nearby number more likely to be of the kind.
+#: Words and phrases that make a nearby number more likely to be of the kind.
 CONTEXT = {
-    "email": "e-?mail|contact|write to|mailto",
-    "ip": "address|host|server|login|client",
-    "card": "card|visa|master|credit|debit|payment",
-    "phone": "phone|tel|call|mobile|fax|contact",
-    "iban": "iban|bank|account|transfer",
-    "account": "account|passport|customer|social security|tax id|licen[cs]e no",
+    "email": "e-?mails?|contact|write to|mailto",
+    "ip": "address|hosts?|server|login|client",
+    "card": "cards?|visa|mastercard|credit|debit|payment",
+    "phone": "(?:tele|cell)?phone|tel|call|mobile|fax|contact",
+    "iban": "iban|bank|accounts?|transfer",
+    # Not "on account of" or "accounts for".
+    "account": "accounts?(?! (?:of|for))|passports?|customer (?:no|number|id)|social security|tax id|licen[cs]e no",
 }
 
 #: Length of an IBAN by country.
@@ -54,7 +55,7 @@ _IBAN_FORMS = "|".join(
 
 
 def _near(kind: str, around: Column) -> Column:
-    return F.lower(around).rlike(CONTEXT[kind])
+    return F.lower(around).rlike(rf"\b(?:{CONTEXT[kind]})\b")
 
 
 def _scored(kind: str, valid: Column, around: Column, alone: float, near: float) -> Column:
@@ -125,8 +126,4 @@ def find_personal_data(docs: DataFrame, keep: list[str], text: str = "text") ->
     A span holds kind, start, end, value and score (0 to 1). Null and empty
     texts have no spans; repeated rows are each scanned.
     """
-    found = find_spans(docs, keep, text, KINDS)
-    return found.select(
-        *keep,
-        *[F.filter(k.name, lambda s: s["score"] >= MINIMUM_SCORE).alias(k.name) for k in KINDS],
-    )
+    return find_spans(docs, keep, text, KINDS, MINIMUM_SCORE)

@@ -19,18 +19,21 @@ from fleetlake.llm.spans import Kind, find_spans, let
 BASE = ("assign", "access", "hex")
 ASSIGN = r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Ids written in a known form, of which no part is secret.
+UUID = "(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 #: Character codes; a pair of characters is one place in the table of ratios.
 CODES = 128
 #: Natural logarithms per character above which a token counts as random.
-THRESHOLD = 0.5
+THRESHOLD = 1.5
 
 
 def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text: str = "text", rows: int = 2000) -> DataFrame:
     """Strings to train on: (value, is_random).
 
-    Ordinary identifiers are the words of `rows` documents, spread over all by
-    a hash of their id, alone and joined by an underscore; random strings are
-    base64 digests of as many numbers. `rows` bounds the sample.
+    Ordinary identifiers are made of neighbouring words of `rows` documents,
+    spread over all by a hash of their id, in the forms that code and addresses
+    use: snake and camel case, slugs, paths, versions and numbered names. Random
+    strings are base64 digests of as many numbers. `rows` bounds the sample.
     """
     own = docs.where(F.col(id_col).isNotNull()).select(F.xxhash64(id_col).alias("place"), F.col(text).alias("text"))
     last = own.select("place").orderBy("place").limit(rows).agg(F.max("place")).first()[0]
@@ -39,10 +42,20 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         .limit(rows)
         .select(F.regexp_extract_all("text", F.lit("[A-Za-z]+"), F.lit(0)).alias("words"))
     )
-    ordinary = words.select(
-        F.explode(F.transform("words", lambda w, i: F.concat_ws("_", w, F.get("words", i + 1)))).alias("value"),
-        F.lit(False).alias("is_random"),
-    )
+
+    def identifier(word: Column, i: Column) -> Column:
+        after, number = F.coalesce(F.get("words", i + 1), F.lit("")), F.pmod(F.xxhash64(word), F.lit(2100)).cast("string")
+        forms = [
+            F.concat_ws("_", word, after),
+            F.concat(F.initcap(word), F.initcap(after), F.initcap(F.coalesce(F.get("words", i + 2), F.lit("")))),
+            F.lower(F.concat_ws("-", word, after, number)),
+            F.lower(F.concat(F.lit("/"), word, F.lit("/"), after, number)),
+            F.concat(word, F.initcap(after), F.right(number, F.lit(1))),
+            F.upper(F.concat_ws("_", word, after, number)),
+        ]
+        return F.get(F.array(*forms), i % len(forms))
+
+    ordinary = words.select(F.explode(F.transform("words", identifier)).alias("value"), F.lit(False).alias("is_random"))
     digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
     random = docs.sparkSession.range(rows).select(F.base64(digest).alias("value"), F.lit(True).alias("is_random"))
     return ordinary.union(random)
@@ -112,7 +125,7 @@ def find_secrets(docs: DataFrame, keep: list[str], ratios: list[float], text: st
             "random",
             TOKEN,
             lambda v, _: let(
-                F.when(v.rlike("[0-9]") & v.rlike("[A-Za-z]"), mean_ratio(v, table)),
+                F.when(v.rlike("[0-9]") & v.rlike("[A-Za-z]") & ~v.rlike(rf"^(?:{UUID})\z"), mean_ratio(v, table)),
                 lambda r: F.when(r > THRESHOLD, 1 / (1 + F.exp(-r))),
             ),
         ),

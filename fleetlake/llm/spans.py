@@ -117,35 +117,43 @@ def _located(kind: Kind, values: Column, gaps: Column) -> Column:
     return let(steps, lambda s: let(running_totals(s), spans))
 
 
-def find_spans(docs: DataFrame, keep: list[str], text: str, kinds: list[Kind]) -> DataFrame:
+def find_spans(docs: DataFrame, keep: list[str], text: str, kinds: list[Kind], minimum: float = 0.0) -> DataFrame:
     """`docs`' `keep` columns and one array of spans per kind, named as the kind.
 
     Each pattern's matches are leftmost and do not overlap; null text has none.
-    Texts without a match of a kind are read once for it, others twice.
+    Spans below the `minimum` score are left out. Texts without a match of a kind
+    are read once for it, others twice. A kept column may be named like a kind;
+    the result then has both, the kept one first.
     """
-    source = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    own = [f"_k{i}" for i in range(len(keep))]
+    source = docs.select(
+        *[F.col(name).alias(alias) for name, alias in zip(keep, own, strict=True)],
+        F.coalesce(F.col(text), F.lit("")).alias("_text"),
+    )
     values = compute_once(
         source,
-        [*keep, "_text"],
+        [*own, "_text"],
         [F.regexp_extract_all("_text", F.lit(k.pattern), F.lit(0)).alias(f"_v{i}") for i, k in enumerate(kinds)],
     )
     names = [f"_v{i}" for i in range(len(kinds))]
     gaps = compute_once(
         values,
-        [*keep, *names],
+        [*own, *names],
         [
             F.when(F.size(n) > 0, F.split("_text", k.pattern, -1)).alias(f"_g{n[2:]}")
             for n, k in zip(names, kinds, strict=True)
         ],
     )
+
+    def found(name: str, kind: Kind) -> Column:
+        spans = _located(kind, F.col(name), F.col(f"_g{name[2:]}"))
+        if minimum:
+            spans = F.filter(spans, lambda s: s["score"] >= minimum)
+        return F.when(F.size(name) > 0, spans).otherwise(F.array().cast(SPAN)).alias(kind.name)
+
     return gaps.select(
-        *keep,
-        *[
-            F.when(F.size(n) > 0, _located(k, F.col(n), F.col(f"_g{n[2:]}")))
-            .otherwise(F.array().cast(SPAN))
-            .alias(k.name)
-            for n, k in zip(names, kinds, strict=True)
-        ],
+        *[F.col(alias).alias(name) for name, alias in zip(keep, own, strict=True)],
+        *[found(name, kind) for name, kind in zip(names, kinds, strict=True)],
     )
 
 

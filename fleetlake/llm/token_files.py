@@ -6,8 +6,7 @@ consecutive documents as one little-endian array (16 bits each if the
 vocabulary allows), their document ids, and the ends of the documents in
 Elias-Fano coding. Any document's ids are found without reading the others':
 
-    ends = EliasFano(**row["ends"].asDict())
-    ids = np.frombuffer(row["ids"], f"<u{row['width']}")[ends.select(i - 1) : ends.select(i)]
+    ids = document_ids(row, i)
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +33,13 @@ BLOCK_IDS = 1 << 20
 ENDS = "struct<count:bigint,low_bits:int,low:binary,high:binary,samples:binary>"
 
 
+def document_ids(block: Row, place: int) -> np.ndarray:
+    """The ids of the document at `place` (from 0) of a stored block, found without reading the others."""
+    ends = EliasFano(**block["ends"].asDict())
+    begin = ends.select(place - 1) if place else 0
+    return np.frombuffer(block["ids"], f"<u{block['width']}")[begin : ends.select(place)]
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -68,9 +74,9 @@ def write_token_files(
         encoder = word_ids(definition.value)
         ids, own, size, first = [], [], 0, 0
         for batch in batches:
-            for doc, content in zip(batch["id"].astype(object), batch["text"], strict=True):
+            for doc, content in zip(batch["id"], batch["text"], strict=True):
                 ids.append(encoder.encode(content) + end)
-                own.append(None if pd.isna(doc) else doc)
+                own.append(None if doc is None else int(doc))
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield pd.DataFrame([block(ids, own, first)])
@@ -79,7 +85,9 @@ def write_token_files(
             yield pd.DataFrame([block(ids, own, first)])
 
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), utf8(text).alias("text"))
-    source.repartitionByRange("id").sortWithinPartitions("id", "text").mapInPandas(
+    ordered = source.repartitionByRange("id").sortWithinPartitions("id", "text")
+    # Ids go through Python as text: pandas would turn large numbers beside a null into floating point.
+    ordered.withColumn("id", F.col("id").cast("string")).mapInPandas(
         blocks,
         f"part int, first bigint, n_ids bigint, width int, ids binary, doc_ids array<bigint>, ends {ENDS}",
     ).write.option("compression", "zstd").parquet(path)
@@ -103,11 +111,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.frombuffer(row.ids, f"<u{row.width}").astype("<u4").tobytes()
                 yield pd.DataFrame(
                     {
-                        "id": pd.array(list(row.doc_ids), dtype="Int64"),
+                        "id": list(row.doc_ids),
                         "start": starts[row.part] + row.first + begins,
                         "n_ids": ends - begins,
                         "ids": [ids[4 * a : 4 * b] for a, b in zip(begins, ends, strict=True)],
                     }
                 )
 
-    return stored.mapInPandas(documents, "id bigint, start bigint, n_ids bigint, ids binary")
+    named = stored.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    found = named.mapInPandas(documents, "id string, start bigint, n_ids bigint, ids binary")
+    return found.withColumn("id", F.col("id").cast("bigint"))
