@@ -566,6 +566,17 @@ def telemetry_daily_stream(spark, tables_dir) -> DataFrame:
     return tables.read_daily(store)
 
 
+def fault_escalation_stream(spark, tables_dir, quiet_hours: int = 24, min_reports: int = 3) -> DataFrame:
+    """Vehicles that kept reporting fault codes, after every landed document has been consumed."""
+    from fleetlake.streaming import escalations
+    store = _store(spark, "fault-escalation")
+    _bulk_land(store, spark, tables_dir, [stage.TELEMETRY_TARGET])
+    _run(escalations.start_fault_escalation(
+        spark, store, _ckpt(store, "escalation"), quiet_hours=quiet_hours, min_reports=min_reports,
+        trigger=AVAILABLE_NOW, max_files_per_trigger=2))
+    return escalations.read_escalations(store)
+
+
 def active_alerts_stream(spark, tables_dir) -> DataFrame:
     """The streamed active alerts after all readings and vehicle upserts are consumed."""
     from fleetlake.streaming import incremental, rollups, tables

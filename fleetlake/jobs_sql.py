@@ -868,6 +868,23 @@ SELECT vehicle_id, event_ts AS split_at, s1 / n1 / 1000000 AS mean_before,
 FROM best
 """
 
+FAULT_ESCALATION_STREAM_SQL = FLEET_MODEL_CTES + """
+, faults AS (
+  SELECT vehicle_id, event_ts, unnest(dtc_codes) AS code FROM tel_wide
+  WHERE vehicle_id IS NOT NULL AND event_ts IS NOT NULL
+), reports AS (
+  SELECT vehicle_id, event_ts, list(code) AS codes FROM faults WHERE code IS NOT NULL GROUP BY 1, 2
+), begun AS (
+  SELECT *, coalesce(event_ts > lag(event_ts) OVER v + INTERVAL 24 HOUR, true) AS begins
+  FROM reports WINDOW v AS (PARTITION BY vehicle_id ORDER BY event_ts)
+), numbered AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY vehicle_id ORDER BY event_ts) AS episode FROM begun
+)
+SELECT vehicle_id, min(event_ts) AS episode_start, list_sort(list(event_ts))[3] AS escalated_at,
+       max(event_ts) AS last_report, count(*) AS reports, list_sort(list_distinct(flatten(list(codes)))) AS codes
+FROM numbered GROUP BY vehicle_id, episode HAVING count(*) >= 3
+"""
+
 TIME_TO_FAILURE_SQL = FLEET_MODEL_CTES + """
 , services AS (
   SELECT DISTINCT vehicle_id, work_type, service_date AS d FROM fct_maint
