@@ -413,6 +413,13 @@ def depot_chargeback(spark, tables_dir) -> DataFrame:
     return mt.depot_chargeback(orders, m.vehicles_arrivals)
 
 
+def fleet_availability(spark, tables_dir, first_day: str = "2025-05-01", last_day: str = "2025-06-30") -> DataFrame:
+    """Per day and depot: vehicles, their hours in the workshop and the share fit for the road."""
+    m = model(spark, tables_dir)
+    orders = m.maintenance_classified.where(F.col("kind") == feeds.ACCEPTED)
+    return mt.fleet_availability(orders, m.vehicles_arrivals, first_day, last_day)
+
+
 def maintenance_by_work_type(spark, tables_dir) -> DataFrame:
     """Orders, mean hours and total parts cost per kind of work."""
     return mt.by_work_type(model(spark, tables_dir).fct_maintenance)
@@ -691,6 +698,21 @@ def service_distance(spark, tables_dir) -> DataFrame:
     return sales.service_distance(_sales(spark, tables_dir), model(spark, tables_dir).fct_maintenance)
 
 
+def running_costs(spark, tables_dir, max_daily_km: int = 1500) -> DataFrame:
+    """What each vehicle costs per month and per kilometre, in fuel and parts."""
+    from fleetlake.operators import sales
+    orders = model(spark, tables_dir).maintenance_classified.where(F.col("kind") == feeds.ACCEPTED)
+    return sales.running_costs(_sales(spark, tables_dir), orders, max_daily_km)
+
+
+def unassigned_sales(spark, tables_dir, window_minutes: int = 30, max_km: float = 10.0) -> DataFrame:
+    """The likely vehicle behind each fuel-card sale without a known vehicle id."""
+    from fleetlake.operators import sales
+    m = model(spark, tables_dir)
+    wide = m.telemetry_fields("vehicle_id", "event_ts", "gps_lat", "gps_lon")
+    return sales.unassigned_sales(_sales(spark, tables_dir), wide, m.vehicles, window_minutes, max_km)
+
+
 def task_history(spark, tables_dir) -> DataFrame:
     """The 20 task runs scheduled last, in any state, with their duration."""
     from fleetlake.operators import tasks

@@ -907,6 +907,76 @@ FROM points WHERE failures > 0
 """
 
 
+FLEET_AVAILABILITY_SQL = FLEET_MODEL_CTES + """
+, orders AS (
+  SELECT * FROM mnt_class WHERE kind = 'accepted'
+  QUALIFY work_order_id IS NULL OR row_number() OVER (
+    PARTITION BY work_order_id ORDER BY arrived_ts DESC, file_path DESC, line_no DESC) = 1
+), days AS (
+  SELECT CAST(unnest(generate_series(DATE '2025-05-01', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+), fleet AS (
+  SELECT day, vehicle_id, arg_max({'name': depot}, {'a': arrived_ts, 'f': file_path, 'l': line_no}) AS depot
+  FROM days JOIN veh_arrivals ON arrived_ts < day + INTERVAL 1 DAY WHERE vehicle_id IS NOT NULL GROUP BY 1, 2
+), downtime AS (
+  SELECT day, vehicle_id, max(least(24, downtime_hours - 24 * (day - service_date))) AS hours
+  FROM days JOIN orders ON service_date <= day AND downtime_hours > 24 * (day - service_date) GROUP BY 1, 2
+)
+SELECT day, depot.name AS depot, count(*) AS vehicles, coalesce(sum(hours), 0) AS hours_out,
+       1 - coalesce(sum(hours), 0) / (24 * count(*)) AS availability
+FROM fleet LEFT JOIN downtime USING (day, vehicle_id) GROUP BY 1, 2
+"""
+
+RUNNING_COSTS_SQL = f"""{FLEET_MODEL_CTES}, {SALES_CTES}
+, arrived AS (SELECT DISTINCT path AS file_path, line_no, arrived_ts FROM pos_lines), sold AS (
+  SELECT * FROM sales JOIN arrived USING (file_path, line_no)
+  QUALIFY transaction_id IS NULL OR row_number() OVER (
+    PARTITION BY transaction_id ORDER BY arrived_ts DESC, file_path DESC, line_no DESC) = 1
+), orders AS (
+  SELECT * FROM mnt_class WHERE kind = 'accepted'
+  QUALIFY work_order_id IS NULL OR row_number() OVER (
+    PARTITION BY work_order_id ORDER BY arrived_ts DESC, file_path DESC, line_no DESC) = 1
+), read AS (
+  SELECT vehicle_id, sold_at, max(odometer_km) AS km FROM sold
+  WHERE vehicle_id IS NOT NULL AND sold_at IS NOT NULL AND odometer_km IS NOT NULL GROUP BY 1, 2
+), kept AS (
+  SELECT * FROM read QUALIFY km >= max(km) OVER (PARTITION BY vehicle_id ORDER BY sold_at)
+), steps AS (
+  SELECT vehicle_id, sold_at, km - lag(km) OVER w AS km,
+         ceil(date_diff('microsecond', lag(sold_at) OVER w, sold_at) / 864e8) AS days
+  FROM kept WINDOW w AS (PARTITION BY vehicle_id ORDER BY sold_at)
+), amounts AS (
+  SELECT vehicle_id, CAST(date_trunc('month', sold_at) AS DATE) AS month, litres, amount_inr AS fuel_inr,
+         NULL AS parts_inr, NULL AS km FROM sold
+  UNION ALL SELECT vehicle_id, CAST(date_trunc('month', service_date) AS DATE), NULL, NULL, parts_cost_inr, NULL FROM orders
+  UNION ALL SELECT vehicle_id, CAST(date_trunc('month', sold_at) AS DATE), NULL, NULL, NULL, km
+  FROM steps WHERE km <= 1500 * days
+)
+SELECT vehicle_id, month, coalesce(sum(litres), 0) AS litres, coalesce(sum(fuel_inr), 0) AS fuel_inr,
+       coalesce(sum(parts_inr), 0) AS parts_inr, sum(km) AS km,
+       (coalesce(sum(fuel_inr), 0) + coalesce(sum(parts_inr), 0)) / nullif(CAST(sum(km) AS DOUBLE), 0) AS cost_per_km
+FROM amounts GROUP BY 1, 2
+"""
+
+UNASSIGNED_SALES_SQL = f"""{FLEET_MODEL_CTES}, {SALES_CTES}
+, known AS (SELECT DISTINCT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL), unknown AS (
+  SELECT * FROM sales WHERE vehicle_id IS NULL OR vehicle_id NOT IN (SELECT vehicle_id FROM known)
+), near AS (
+  SELECT s.file_path, s.line_no, t.vehicle_id, abs(date_diff('microsecond', sold_at, event_ts)) AS apart,
+         {_KM.format('lat', 'lon', 'gps_lat', 'gps_lon')} AS km
+  FROM unknown s JOIN tel_wide t ON t.event_ts BETWEEN sold_at - INTERVAL 30 MINUTE AND sold_at + INTERVAL 30 MINUTE
+  WHERE t.vehicle_id IN (SELECT vehicle_id FROM known)
+    AND lat IS NOT NULL AND lon IS NOT NULL AND gps_lat IS NOT NULL AND gps_lon IS NOT NULL
+), best AS (
+  SELECT file_path, line_no, count(DISTINCT vehicle_id) AS candidates,
+         min({{'km': km, 'apart': apart, 'vehicle_id': vehicle_id}}) AS nearest
+  FROM near WHERE km <= 10 GROUP BY 1, 2
+)
+SELECT file_path, line_no, transaction_id, vehicle_id, nearest.vehicle_id AS likely_vehicle_id,
+       nearest.km AS nearest_km, coalesce(candidates, 0) AS candidates
+FROM unknown LEFT JOIN best USING (file_path, line_no)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}

@@ -76,6 +76,54 @@ def depot_chargeback(orders: DataFrame, vehicles: DataFrame) -> DataFrame:
                  F.sum("downtime_hours").alias("downtime_hours")))
 
 
+def fleet_availability(orders: DataFrame, vehicles: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Share of each depot's fleet that was fit for the road, per day.
+
+    Both sides are landed rows with their arrival.  A work order keeps its vehicle
+    off the road from midnight of the service date for its downtime, into later
+    days if need be.  As every order starts at midnight, the hours that a vehicle
+    is out on a day are those of its longest order there.  A vehicle belongs to
+    the depot of its last row that had arrived by the end of the day.  The fleet
+    is counted from the days on which vehicles join and leave a depot, not from a
+    row per vehicle and day.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    arrival = F.struct(*ARRIVAL_ORDER)
+    held = (vehicles.where("vehicle_id is not null and arrived_ts is not null")
+            .groupBy("vehicle_id", F.to_date("arrived_ts").alias("day"))
+            .agg(F.struct(F.max_by("depot", arrival).alias("name")).alias("depot")))
+
+    by_day = Window.partitionBy("vehicle_id").orderBy("day")
+    moves = held.withColumn("left", F.lag("depot").over(by_day)).select("day", F.explode(F.array(
+        F.struct(F.col("depot.name").alias("depot"), F.lit(1).alias("change")),
+        F.struct(F.col("left.name").alias("depot"), F.when(F.col("left").isNotNull(), -1).alias("change")))).alias("m"))
+    changes = moves.where("m.change is not null").groupBy("m.depot", "day").agg(F.sum("m.change").alias("change"))
+    of_depot = Window.partitionBy("depot").orderBy("day")
+    fleet = (changes.withColumns({
+                 "vehicles": F.sum("change").over(of_depot), "from": F.greatest("day", first),
+                 "to": F.least(F.coalesce(F.date_sub(F.lead("day").over(of_depot), 1), last), last)})
+             .where("vehicles > 0 and from <= to")
+             .select(F.explode(F.sequence("from", "to")).alias("day"), "depot", "vehicles"))
+
+    longest = (latest_per_key(orders, "work_order_id", ARRIVAL_ORDER, ["vehicle_id", "service_date", "downtime_hours"])
+               .where("vehicle_id is not null and service_date is not null and downtime_hours > 0")
+               .groupBy("vehicle_id", "service_date").agg(F.max("downtime_hours").alias("hours")))
+    until_first = F.greatest(F.date_diff(first, "service_date"), F.lit(0))
+    until_last = F.least(F.ceil(F.col("hours") / 24) - 1, F.date_diff(last, "service_date")).cast("int")
+    out = (longest.withColumns({"skip": until_first, "span": until_last}).where("skip <= span")
+           .withColumn("n", F.explode(F.sequence("skip", "span")))
+           .groupBy("vehicle_id", F.date_add("service_date", F.col("n")).alias("day"))
+           .agg(F.max(F.least(F.lit(24.0), F.col("hours") - 24 * F.col("n"))).alias("hours_out")))
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (out.unionByName(held, allowMissingColumns=True)
+              .withColumn("depot", F.last("depot", ignorenulls=True).over(so_far))
+              .where("hours_out is not null and depot is not null")
+              .groupBy("day", F.col("depot.name").alias("depot")).agg(F.sum("hours_out").alias("hours_out")))
+    return (fleet.unionByName(placed, allowMissingColumns=True).groupBy("day", "depot")
+            .agg(F.sum("vehicles").alias("vehicles"), F.coalesce(F.sum("hours_out"), F.lit(0.0)).alias("hours_out"))
+            .withColumn("availability", 1 - F.col("hours_out") / (24 * F.col("vehicles"))))
+
+
 def by_work_type(fact: DataFrame) -> DataFrame:
     """Orders, mean labour and downtime hours, and total parts cost per kind of work."""
     return (fact.groupBy("work_type")
