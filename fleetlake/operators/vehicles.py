@@ -96,6 +96,20 @@ def fleet_status_by_depot(curated: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("vehicles")))
 
 
+def vehicle_records(curated: DataFrame, readings: DataFrame, orders: DataFrame) -> DataFrame:
+    """What the curated tables hold of each vehicle id that occurs in any of them.
+
+    Depot, status and odometer are NULL for ids that the vehicle table lacks;
+    readings and work orders are counted with their repeats.
+    """
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where("vehicle_id is not null").groupBy("vehicle_id").agg(F.count(F.lit(1)).alias(name))
+
+    return (curated.where("vehicle_id is not null").select("vehicle_id", "depot", "status", "odometer_km")
+            .join(counted(readings, "readings"), "vehicle_id", "full")
+            .join(counted(orders, "work_orders"), "vehicle_id", "full").fillna(0, ["readings", "work_orders"]))
+
+
 def _changed_columns(cur, prev) -> F.Column:
     """Names of the value columns that differ (NULL equals NULL), in file order."""
     flags = F.array(*[F.when(~cur[c].eqNullSafe(prev[c]), F.lit(c)) for c in VALUE_COLUMNS])
