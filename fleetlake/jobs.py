@@ -761,3 +761,18 @@ def time_to_failure(spark, tables_dir, until: str = "2025-07-01") -> DataFrame:
     """Per kind of service: how long vehicles run afterwards without a breakdown."""
     from fleetlake.operators import survival
     return survival.time_to_failure(model(spark, tables_dir).fct_maintenance, _breakdowns(spark, tables_dir), until)
+
+
+def workshop_load(spark, tables_dir, first_day: str = "2025-05-01", last_day: str = "2025-06-30") -> DataFrame:
+    """Per depot and month: the most vehicles in the workshop at once, and when."""
+    from fleetlake.operators import workshop
+    m = model(spark, tables_dir)
+    orders = m.maintenance_classified.where(F.col("kind") == feeds.ACCEPTED)
+    return workshop.workshop_load(orders, m.vehicles_arrivals, first_day, last_day)
+
+
+def fault_sequences(spark, tables_dir, days: int = 14, min_share: float = 0.005) -> DataFrame:
+    """Which fault codes, in which order, vehicles report before they break down."""
+    from fleetlake.operators import fault_patterns
+    wide = model(spark, tables_dir).telemetry_fields("vehicle_id", "event_ts", "dtc_codes")
+    return fault_patterns.fault_sequences(wide, _breakdowns(spark, tables_dir), days, min_share)

@@ -977,6 +977,40 @@ FROM unknown LEFT JOIN best USING (file_path, line_no)
 """
 
 
+WORKSHOP_LOAD_SQL = f"""{FLEET_MODEL_CTES}
+, orders AS (
+  SELECT * FROM mnt_class WHERE kind = 'accepted'
+  QUALIFY work_order_id IS NULL OR row_number() OVER (
+    PARTITION BY work_order_id ORDER BY arrived_ts DESC, file_path DESC, line_no DESC) = 1
+), out AS (
+  SELECT vehicle_id, service_date, CAST(service_date AS TIMESTAMP) AS start,
+         least(CAST(service_date AS TIMESTAMP) + to_minutes(CAST(ceil(least(downtime_hours, 1e6) * 60) AS BIGINT)),
+               TIMESTAMP '2025-07-01') AS stop
+  FROM orders WHERE vehicle_id IS NOT NULL AND downtime_hours > 0
+), marks AS (
+  SELECT start AS mark FROM out UNION SELECT stop FROM out UNION SELECT TIMESTAMP '2025-05-01' UNION SELECT TIMESTAMP '2025-06-01'
+), slices AS (
+  SELECT mark, lead(mark) OVER (ORDER BY mark) AS until FROM marks
+  WHERE mark BETWEEN TIMESTAMP '2025-05-01' AND TIMESTAMP '2025-07-01'
+), away AS (
+  SELECT mark, until, vehicle_id, min(service_date) AS since_day FROM slices JOIN out ON start <= mark AND mark < stop
+  WHERE until IS NOT NULL GROUP BY 1, 2, 3
+), placed AS (
+  SELECT mark, until, a.vehicle_id,
+         arg_max({{'name': depot}}, {{'a': arrived_ts, 'f': file_path, 'l': line_no}}).name AS depot
+  FROM away a LEFT JOIN veh_arrivals v ON a.vehicle_id = v.vehicle_id AND arrived_ts < since_day + INTERVAL 1 DAY
+  GROUP BY 1, 2, 3
+), levels AS (
+  SELECT depot, CAST(date_trunc('month', mark) AS DATE) AS month, mark, count(*) AS n,
+         date_diff('minute', mark, until) / 60 AS hours
+  FROM placed GROUP BY depot, mark, until
+), tops AS (SELECT *, max(n) OVER (PARTITION BY depot, month) AS top FROM levels)
+SELECT depot, month, max(n) AS most_out, min(mark) FILTER (n = top) AS since,
+       sum(hours) FILTER (n = top) AS hours_at_most, sum(n * hours) AS vehicle_hours
+FROM tops GROUP BY depot, month
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     out = {}
