@@ -7,9 +7,13 @@ a window; only where they end a window are whole windows compared.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -26,50 +30,80 @@ RESULT = "n_words bigint, spans array<struct<start:int,end:int>>, items array<st
 
 
 class WindowSearch:
-    """Search tables for windows of one length."""
-
-    def __init__(self, size: int):
-        self.size = size
-        self.block = min(2, size)
-        self.shifts: dict[bytes, int] = {}
-        self.windows: dict[bytes, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-
-    def add(self, window: list[bytes], item: str | None) -> None:
-        for end in range(self.block, self.size + 1):
-            block = b" ".join(window[end - self.block : end])
-            self.shifts[block] = min(self.shifts.get(block, self.size), self.size - end)
-        items = self.windows[b" ".join(window[-self.block :])][b" ".join(window)]
-        if item is not None:
-            items.add(item)
+    """Search tables for the windows of `size` words in `items` (id, words), held in flat arrays.
+
+    The benchmark's text is kept once; windows are places in it. A million words
+    take about 50 MB.
+    """
+
+    def __init__(self, size: int, items: list[tuple[str | None, list[bytes]]]):
+        self.size, self.block = size, min(2, size)
+        self.names = [item for item, _ in items]
+        self.text = b" ".join(word for _, words in items for word in words)
+        lengths = np.fromiter((len(word) + 1 for _, words in items for word in words), np.int64)
+        #: Where each word begins in the text, and where one more would.
+        self.places = array("q", np.concatenate([[0], np.cumsum(lengths)]).tobytes())
+        #: How far a search may move on from each block, by the block's hash; eight slots a word keep most of them free.
+        self.mask = (1 << (8 * len(lengths)).bit_length()) - 1
+        self.shifts = bytearray([size - self.block + 1]) * (self.mask + 1)
+
+        starts, blocks, hashes, owners, base = array("i"), array("I"), array("q"), array("i"), 0
+        for owner, (_, words) in enumerate(items):
+            for end in range(self.block, len(words) + 1):
+                block = crc32(b" ".join(words[end - self.block : end]))
+                # A block ends a window wherever a whole window fits before it.
+                slot = block & self.mask
+                self.shifts[slot] = min(self.shifts[slot], max(0, size - end))
+                if end >= size:
+                    starts.append(base + end - size)
+                    blocks.append(block)
+                    hashes.append(hash(self.window(starts[-1])))
+                    owners.append(owner)
+            base += len(words)
+
+        #: Distinct windows by the hash of their last block; those of window n belong to owners[first[n]:first[n + 1]].
+        self.blocks, self.starts, self.first, self.owners = array("I"), array("i"), array("i"), array("i")
+        for n in np.lexsort((owners, hashes, blocks)).tolist():
+            known = len(self.starts) > 0 and self.window(self.starts[-1]) == self.window(starts[n])
+            if not known:
+                self.blocks.append(blocks[n])
+                self.starts.append(starts[n])
+                self.first.append(len(self.owners))
+            if not known or self.owners[-1] != owners[n]:
+                self.owners.append(owners[n])
+        self.first.append(len(self.owners))
+
+    def window(self, start: int) -> bytes:
+        return self.text[self.places[start] : self.places[start + self.size] - 1]
 
     def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """End and items of each window that occurs."""
-        size, shifts, pair, furthest = self.size, self.shifts, self.block == 2, self.size - self.block + 1
+        size, shifts, mask, pair = self.size, self.shifts, self.mask, self.block == 2
         end = size
         while end <= len(words):
-            block = words[end - 2] + b" " + words[end - 1] if pair else words[end - 1]
-            step = shifts.get(block, furthest)
+            block = crc32(words[end - 2] + b" " + words[end - 1] if pair else words[end - 1])
+            step = shifts[block & mask]
             if not step:
-                items = self.windows[block].get(b" ".join(words[end - size : end]))
-                if items is not None:
-                    yield end, items
                 step = 1
+                n = bisect_left(self.blocks, block)
+                if n < len(self.blocks) and self.blocks[n] == block:
+                    passage = b" ".join(words[end - size : end])
+                    while n < len(self.blocks) and self.blocks[n] == block:
+                        if self.window(self.starts[n]) == passage:
+                            owners = self.owners[self.first[n] : self.first[n + 1]]
+                            yield end, {self.names[o] for o in owners if self.names[o] is not None}
+                        n += 1
             end += step
 
 
 def search_tables(items: Iterable[tuple[str | None, bytes]], window_words: int = WINDOW_WORDS) -> list[WindowSearch]:
     """Tables for items (id, text); an item shorter than a window is one window of its own length."""
-    searches: dict[int, WindowSearch] = {}
+    by_size: dict[int, list[tuple[str | None, list[bytes]]]] = defaultdict(list)
     for item, text in items:
         words = letter_words(text)
-        size = min(window_words, len(words))
-        if size:
-            search = searches.setdefault(size, WindowSearch(size))
-            for start in range(len(words) - size + 1):
-                search.add(words[start : start + size], item)
-    for search in searches.values():
-        search.windows = {block: dict(found) for block, found in search.windows.items()}
-    return list(searches.values())
+        if words:
+            by_size[min(window_words, len(words))].append((item, words))
+    return [WindowSearch(size, own) for size, own in by_size.items()]
 
 
 def hit_spans(words: list[bytes], searches: list[WindowSearch]) -> tuple[list[tuple[int, int]], list[str]]:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.hot_keys import join_spread
+
 #: Payloads of fewer bytes are always stored: a revisit record would save nothing.
 MINIMUM_BYTES = 1000
 VERSION, END = "WARC/1.1\r\n", "\r\n\r\n"
@@ -54,7 +56,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
         .where("pages > 1 and original is not null")
     )
-    revisits = headers.where(F.col("bytes") >= MINIMUM_BYTES).join(shared, "digest").where(
+    large = headers.where(F.col("bytes") >= MINIMUM_BYTES)
+    revisits = join_spread(large, shared, ["digest"], by=["page_id", "url"]).where(
         ~F.col("page_id").eqNullSafe(F.col("original"))
     )
     common = {"WARC-Date": now, "WARC-Target-URI": F.col("url")}
@@ -150,15 +153,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Headers of all records, with the payload size that revisits take from their originals."""
+    """Headers of all records, with the payload size that revisits take from their originals.
+
+    Only originals that some record revisits are joined, and a page that makes up
+    much of a crawl is spread over many tasks.
+    """
     headers = records.drop("payload")
+    stored = (F.col("record_type") == "response") & (F.col("payload_bytes") >= MINIMUM_BYTES)
     originals = (
-        headers.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= MINIMUM_BYTES))
-        .groupBy(F.col("payload_digest").alias("digest"), F.col("page_id").alias("original"))
-        .agg(F.max("payload_bytes").alias("full_bytes"))
+        headers.groupBy("payload_digest", F.coalesce("refers_to", "page_id").alias("refers_to"))
+        .agg(F.max(F.when(stored, F.col("payload_bytes"))).alias("full_bytes"), F.count("refers_to").alias("revisits"))
+        .where("revisits > 0 and full_bytes is not null")
+        .drop("revisits")
     )
-    same = (F.col("payload_digest") == F.col("digest")) & (F.col("refers_to") == F.col("original"))
-    return headers.join(originals, same, "left").select(
+    return join_spread(headers, originals, ["payload_digest", "refers_to"], by=["page_id"], how="left").select(
         "page_id",
         F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"),
         "payload_digest",
