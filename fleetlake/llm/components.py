@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.hot_keys import join_spread
 from fleetlake.session import work_dir
 
 
@@ -18,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round links nodes to the smallest neighbour, first those above a node,
     then those below it, until all edges of a component meet in its smallest
-    node. Edges never outnumber the links. Every round is written to the shared
+    node. Edges never outnumber the links, and those of one node are spread over
+    many tasks. Every round is written to the shared
     working folder, so a lost executor costs one round at most.
     """
     spark = links.sparkSession
@@ -29,14 +31,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         above = (
-            both.join(_smallest(both), "node")
+            join_spread(both, _smallest(both), ["node"], by=["to"])
             .where("to > node")
             .select(F.col("to").alias("node"), F.least("node", "least").alias("to"))
             .distinct()
         )
         least = _smallest(above)
         below = (
-            above.join(least, "node")
+            join_spread(above, least, ["node"], by=["to"])
             .where("to <> least")
             .select(F.col("to").alias("node"), F.col("least").alias("to"))
             .union(least)

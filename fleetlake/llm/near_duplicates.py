@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.exact_duplicates import row_key
 from fleetlake.llm.golay import nearby_indices
+from fleetlake.llm.hot_keys import join_spread
 from fleetlake.llm.words import spaced_words, utf8
 from fleetlake.session import work_dir
 
@@ -159,9 +160,12 @@ def near_duplicate_groups(prints: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "print")
     )
     first = F.struct(F.col("least").isNull().alias("missing"), F.col("least").alias("id"), "print")
-    best = labelled.groupBy("component").agg(F.min(first).alias("first"))
-    return labelled.join(best, "component").select(
-        "print", F.col("first.id").alias("component_id"), F.col("first.print").alias("keep_print")
+    shared = labelled.groupBy("component").agg(F.min(first).alias("first"), F.count("*").alias("prints")).where("prints > 1")
+    alone = F.col("first").isNull()
+    return join_spread(labelled, shared, ["component"], by=["print"], how="left").select(
+        "print",
+        F.when(alone, F.col("least")).otherwise(F.col("first.id")).alias("component_id"),
+        F.when(alone, F.col("print")).otherwise(F.col("first.print")).alias("keep_print"),
     )
 
 
