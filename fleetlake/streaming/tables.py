@@ -61,21 +61,13 @@ def upsert_vehicles(store: TableStore, arrivals: DataFrame, key: str | None = No
 
 # -- what has been taken from which batch -------------------------------------------
 # Refreshes, streams and backfills all feed the same tables.  Each first claims the
-# batches or files it is going to take: claims are numbered versions, of which two
-# writers can't write the same, so whoever comes second sees the claim of the first.
+# batches or files it is going to take: claims are numbered entries of a log, of which
+# two writers can't write the same, so whoever comes second sees the claim of the first.
 
 def _cover_table(table: str) -> str:
     return f"{table}_cover"
 
 
-def _claims(store: TableStore, table: str, scope: str) -> DataFrame | None:
-    cover = _cover_table(table)
-    paths = [store.version_path(cover, version) for version in store.versions(cover)]
-    if not paths:
-        return None
-    return store.spark.read.schema(COVER_SCHEMA).parquet(*paths).where(F.col("scope") == scope)
-
-
 def take(store: TableStore, table: str, rows: DataFrame, key: str, scope: str = "") -> DataFrame:
     """Those of `rows` (with _raw_batch and _raw_file) that `table` lacks, claimed for the caller.
 
@@ -83,18 +75,19 @@ def take(store: TableStore, table: str, rows: DataFrame, key: str, scope: str =
     rows, so a writer that stopped after its claim finishes its work when it is
     repeated.  `scope` keeps the claims of one generation apart.
     """
+    cover = _cover_table(table)
     files = rows.select(F.col("_raw_batch").alias("raw_batch"), F.col("_raw_file").alias("raw_file")).distinct()
 
-    def lacking(latest: int | None) -> DataFrame:
-        left, claims = files, _claims(store, table, scope)
-        if claims is not None:
+    def lacking(earlier: int) -> DataFrame:
+        left = files
+        if earlier:
+            claims = store.read_log(cover, COVER_SCHEMA, earlier).where(F.col("scope") == scope)
             whole = claims.where("raw_file is null").select("raw_batch").distinct()
             single = claims.where("raw_file is not null").select("raw_file").distinct()
             left = left.join(whole, "raw_batch", "left_anti").join(single, "raw_file", "left_anti")
         return left.select(F.lit(scope).alias("scope"), "raw_batch", "raw_file").coalesce(1)
 
-    cover = _cover_table(table)
-    claim = store.write_version(cover, lacking, key=f"{scope}{key}")
+    claim = store.add_entry(cover, lacking, COVER_SCHEMA, f"{scope}{key}")
     own = store.read_version(cover, COVER_SCHEMA, claim).select(F.col("raw_file").alias("_raw_file"))
     return rows.join(own, "_raw_file", "left_semi")
 
@@ -102,7 +95,7 @@ def take(store: TableStore, table: str, rows: DataFrame, key: str, scope: str =
 def claim_batches(store: TableStore, table: str, batches: list[str], key: str, scope: str = "") -> None:
     """Claim whole batches that no other writer can have seen yet, or that a new generation starts with."""
     claimed = store.spark.createDataFrame([(scope, b, None) for b in batches], COVER_SCHEMA)
-    store.write_version(_cover_table(table), claimed.coalesce(1), key=f"{scope}{key}")
+    store.add_entry(_cover_table(table), lambda _: claimed.coalesce(1), COVER_SCHEMA, f"{scope}{key}")
 
 
 def with_source(rows: DataFrame) -> DataFrame:
