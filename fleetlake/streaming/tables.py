@@ -89,7 +89,8 @@ def take(store: TableStore, table: str, rows: DataFrame, key: str, scope: str =
 
     claim = store.add_entry(cover, lacking, COVER_SCHEMA, f"{scope}{key}")
     own = store.read_version(cover, COVER_SCHEMA, claim).select(F.col("raw_file").alias("_raw_file"))
-    return rows.join(own, "_raw_file", "left_semi")
+    # A few large files are read by as few tasks; typing their documents is work for all cores.
+    return rows.join(own, "_raw_file", "left_semi").repartition(store.spark.sparkContext.defaultParallelism)
 
 
 def claim_batches(store: TableStore, table: str, batches: list[str], key: str, scope: str = "") -> None:

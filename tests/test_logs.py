@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from fleetlake.sources import landing
+from fleetlake.sources import landing, stage
 from fleetlake.storage import TableStore
+from fleetlake.streaming import tables
 
 T0 = dt.datetime(2025, 6, 1)
 
@@ -29,3 +30,11 @@ def test_a_log_is_whole_where_a_merged_copy_is_missing(spark, scratch, monkeypat
     for n in range(1, 10):
         landing.add_history(store, _history(spark, n), f"load-{n}")
     assert landing.read_history(store).count() == 9
+
+
+def test_documents_of_one_file_are_typed_by_all_cores(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(100).coalesce(1).selectExpr("id", "'b' as _raw_batch", "'b/part-0' as _raw_file")
+    taken = tables.take(store, stage.TELEMETRY_TARGET, rows, "k")
+    sizes = taken.rdd.glom().map(len).collect()
+    assert sum(sizes) == 100 and sum(size > 0 for size in sizes) == spark.sparkContext.defaultParallelism
