@@ -38,3 +38,14 @@ def test_documents_of_one_file_are_typed_by_all_cores(spark, scratch):
     taken = tables.take(store, stage.TELEMETRY_TARGET, rows, "k")
     sizes = taken.rdd.glom().map(len).collect()
     assert sum(sizes) == 100 and sum(size > 0 for size in sizes) == spark.sparkContext.defaultParallelism
+
+
+def test_a_store_from_before_the_logs_keeps_its_history_and_keys(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.append(landing.HISTORY_TABLE, _history(spark, 4), "vehicles-load-4")
+    assert [r["path"] for r in landing.read_history(store).collect()] == ["fleet/f4.csv"]
+    assert landing.next_load_id(store) == 5
+    store.write_version("claims", _history(spark, 1), key="a")
+    store.write_version("claims", _history(spark, 2), key="b")
+    for key, entry in (("b", 1), ("a", 0), ("c", 2)):
+        assert store.add_entry("claims", lambda _: _history(spark, 3), landing.HISTORY_SCHEMA, key) == entry
