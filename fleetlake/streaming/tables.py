@@ -179,7 +179,8 @@ def add_readings(store: TableStore, generation: int, readings: DataFrame, name:
     rollup = rollup_of(DAILY_ROLLUP, generation)
     claim_batches(store, rollup, [batch], batch)
     # The rollup reads what was written, so each document is typed once.
-    store.append(TELEMETRY_CURATED, readings, batch, lambda written: update_rollup(store, rollup, written, batch))
+    store.append_after(TELEMETRY_CURATED, readings, batch,
+                       lambda written: update_rollup(store, rollup, written, batch))
 
 
 def read_partials(store: TableStore, table: str = DAILY_ROLLUP) -> DataFrame:
