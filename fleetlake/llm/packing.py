@@ -47,8 +47,8 @@ def document_pieces(
         encoder, part, places = word_ids(definition.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for own_id, content in zip(batch["id"], batch["text"], strict=True):
-                ids = encoder.encode(content) + end
+            for own_id, found in zip(batch["id"], encoder.encode_all(batch["text"]), strict=True):
+                ids = found + end
                 for piece, first in enumerate(range(0, len(ids), size)):
                     own = ids[first : first + size]
                     length = len(own) // 4

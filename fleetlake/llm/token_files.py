@@ -74,8 +74,8 @@ def write_token_files(
         encoder = word_ids(definition.value)
         ids, own, size, first = [], [], 0, 0
         for batch in batches:
-            for doc, content in zip(batch["id"], batch["text"], strict=True):
-                ids.append(encoder.encode(content) + end)
+            for doc, found in zip(batch["id"], encoder.encode_all(batch["text"]), strict=True):
+                ids.append(found + end)
                 own.append(None if doc is None else int(doc))
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_IDS:
